@@ -1,0 +1,32 @@
+"""Join helpers that keep the large price table from being shuffled on a hot ticker."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (rows) that a row-level join will broadcast.  Company lists hold one
+# or two rows per ticker, so this bound covers any real market; beyond it the join falls
+# back to a shuffled join, where adaptive execution splits skewed partitions.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def fits_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Bounded row count of a lookup table: reads at most ``max_rows + 1`` rows."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(
+    fact: DataFrame,
+    lookup: DataFrame,
+    on,
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a large fact table to a small per-key lookup table.
+
+    The lookup side is broadcast only after a bounded count proves it holds at most
+    ``max_broadcast_rows`` rows, so the fact side is never shuffled and a ticker holding a
+    large share of all rows cannot overload one task.  Larger lookups use a shuffled join.
+    """
+    if fits_broadcast(lookup, max_broadcast_rows):
+        return fact.join(F.broadcast(lookup), on, how)
+    return fact.join(lookup, on, how)
