@@ -73,7 +73,7 @@ def parse_integer(text) -> Column:
 def parse_iso_date(text) -> Column:
     """Text in strict yyyy-MM-dd form to a date; impossible dates give null."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def nullify_markers(c, markers=None) -> Column:

@@ -81,3 +81,21 @@ def since_year(prices: DataFrame, min_year: int | None) -> DataFrame:
 def mean(sum_col: str, count_col: str):
     """sum / count as double, null when the count is 0."""
     return F.when(F.col(count_col) > 0, F.col(sum_col).cast("double") / F.col(count_col))
+
+
+def merge_bars(partial_bars: DataFrame) -> DataFrame:
+    """Combine partial daily bars of the same (ticker, date), for example bars computed
+    from separate delivery batches, into one bar; every bar column is a count, sum, min or
+    max, so the result equals the bar of all rows together."""
+    return partial_bars.groupBy("ticker", "date").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("quotes").alias("quotes"),
+        F.min("close_min").alias("close_min"),
+        F.max("close_max").alias("close_max"),
+        F.sum("close_sum").alias("close_sum"),
+        F.min("low_min").alias("low_min"),
+        F.max("high_max").alias("high_max"),
+        F.sum("volume_sum").alias("volume_sum"),
+        F.sum("volume_count").alias("volume_count"),
+        F.sum("volume_sum_quoted").alias("volume_sum_quoted"),
+    )

@@ -17,10 +17,12 @@ from stockyard.operators.daily import ticker_years
 GROUP = ["sector", "industry", "year"]
 
 
-def industry_ticker_years(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def industry_ticker_years(prices: DataFrame, stocks: DataFrame, years: DataFrame | None = None) -> DataFrame:
     """Per (sector, industry, year, ticker) of merged rows: the ticker-year roll-up plus
-    ``copies``, the number of company rows that repeat each price row in that industry."""
-    return ticker_years(prices).join(industry_memberships(stocks), "ticker")
+    ``copies``, the number of company rows that repeat each price row in that industry.
+    A ready roll-up (``years``) may be passed instead of the price rows."""
+    rollup = ticker_years(prices) if years is None else years
+    return rollup.join(industry_memberships(stocks), "ticker")
 
 
 def _winner(value: str):
@@ -33,8 +35,8 @@ def _winner(value: str):
     )
 
 
-def _scored(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    return industry_ticker_years(prices, stocks).select(
+def _scored(prices: DataFrame, stocks: DataFrame, years: DataFrame | None = None) -> DataFrame:
+    return industry_ticker_years(prices, stocks, years).select(
         *GROUP,
         "ticker",
         "first_close",
@@ -44,7 +46,9 @@ def _scored(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def industry_yearly_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def industry_yearly_report(
+    prices: DataFrame | None, stocks: DataFrame, years: DataFrame | None = None
+) -> DataFrame:
     """Per (sector, industry, year): price-weighted industry change (percent change from the
     sum of the members' first closes to the sum of their last closes), the top gaining
     ticker and its change, and the most traded ticker and its volume.  Ties go to the
@@ -52,7 +56,7 @@ def industry_yearly_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     best_gain = F.min(_winner("change"))
     best_volume = F.min(_winner("volume"))
     out = (
-        _scored(prices, stocks)
+        _scored(prices, stocks, years)
         .groupBy(*GROUP)
         .agg(
             F.sum("first_close").alias("first_sum"),

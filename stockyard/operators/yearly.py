@@ -57,16 +57,20 @@ def yearly_volume_and_extremes(prices: DataFrame) -> DataFrame:
     )
 
 
-def yearly_stock_stats(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def yearly_stock_stats(
+    prices: DataFrame | None, stocks: DataFrame, years: DataFrame | None = None, ordered: bool = True
+) -> DataFrame:
     """Per stock and calendar year: first-to-last percent change of close, lowest low,
     highest high and mean volume, each rounded half to even to 2 places, with the company
     name.  Tickers without a non-empty company name are dropped.  Ordered by ticker, year.
 
     Prices are aggregated to one row per ticker-year before the name lookup, so the join
-    only sees ticker-years and never the daily rows.
+    only sees ticker-years and never the daily rows.  A ready roll-up (``years``, see
+    ``stockyard.operators.daily.yearly_rollup``) may be passed instead of the price rows.
     """
-    stats = ticker_years(prices).join(ticker_names(stocks).drop("listings"), "ticker")
-    return stats.select(
+    rollup = ticker_years(prices) if years is None else years
+    stats = rollup.join(ticker_names(stocks).drop("listings"), "ticker")
+    out = stats.select(
         "ticker",
         "name",
         "year",
@@ -74,7 +78,8 @@ def yearly_stock_stats(prices: DataFrame, stocks: DataFrame) -> DataFrame:
         round_half_even("low_min", 2).alias("min_price"),
         round_half_even("high_max", 2).alias("max_price"),
         round_half_even(mean("volume_sum", "volume_count"), 2).alias("avg_volume"),
-    ).orderBy("ticker", "year")
+    )
+    return out.orderBy("ticker", "year") if ordered else out
 
 
 def yearly_range_stats(prices: DataFrame, stocks: DataFrame) -> DataFrame:
