@@ -95,6 +95,25 @@ def _price_problem(fields: Column, expected: int) -> Column:
     )
 
 
+def _parse_once(df: DataFrame, split: Column, build) -> DataFrame:
+    """Split each line once and derive every parsed column from that one split.
+
+    ``build`` maps the split fields to a struct of derived columns.  The struct is produced
+    by a generator (``inline`` over a one-element array), so the optimizer cannot copy the
+    split into each later reference: every line is split exactly once.
+    """
+    return df.select("*", F.inline(F.transform(F.array(split), build)))
+
+
+def _price_struct(fields: Column, expected: int) -> Column:
+    typed = _price_fields(fields)
+    return F.struct(
+        fields.alias("f"),
+        _price_problem(fields, expected).alias("problem"),
+        *[typed[c].alias(c) for c in schemas.PRICE_COLUMNS],
+    )
+
+
 def _data_lines(feed: DataFrame, prefix: str) -> DataFrame:
     return (
         with_text(lines_of_kind(feed, prefix))
@@ -105,17 +124,19 @@ def _data_lines(feed: DataFrame, prefix: str) -> DataFrame:
 def read_price_files(feed: DataFrame, with_line_id: bool = False) -> DataFrame:
     """Typed daily bars from ``prices_*`` files: exactly 8 fields, numbers parse (empty is
     null), volume a 64-bit integer, date a valid yyyy-MM-dd.  Other lines are dropped."""
-    parsed = _data_lines(feed, "prices_").withColumn("f", split_csv("text"))
-    valid = parsed.where(_price_problem(F.col("f"), 8).isNull())
-    typed = _price_fields(F.col("f"))
+    parsed = _parse_once(_data_lines(feed, "prices_"), split_csv("text"), lambda f: _price_struct(f, 8))
     keys = ["line_id"] if with_line_id else ["file", "line_no"]
-    return valid.select(*keys, *[typed[c].alias(c) for c in schemas.PRICE_COLUMNS])
+    return parsed.where(F.col("problem").isNull()).select(*keys, *schemas.PRICE_COLUMNS)
 
 
 def price_file_report(feed: DataFrame) -> DataFrame:
     """Per ``prices_*`` file: data lines (not blank, not header), lines kept and dropped."""
-    parsed = _data_lines(feed, "prices_").withColumn("f", split_csv("text"))
-    ok = _price_problem(F.col("f"), 8).isNull()
+    parsed = _parse_once(
+        _data_lines(feed, "prices_"),
+        split_csv("text"),
+        lambda f: F.struct(_price_problem(f, 8).alias("problem")),
+    )
+    ok = F.col("problem").isNull()
     return parsed.groupBy("file").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(ok).alias("kept"),
@@ -126,52 +147,61 @@ def price_file_report(feed: DataFrame) -> DataFrame:
 def read_stock_files(feed: DataFrame) -> DataFrame:
     """Company rows from ``stocks_*`` files: exactly 5 CSV-style fields; empty text, 'N/A'
     and 'NaN' become null in exchange, name, sector and industry; ticker kept as written."""
-    parsed = (
-        _data_lines(feed, "stocks_")
-        .withColumn("f", split_csv("text"))
-        .where(F.size("f") == 5)
-    )
-    cols = [F.get(F.col("f"), i) for i in range(5)]
-    return parsed.select(
-        "file",
-        "line_no",
-        cols[0].alias("ticker"),
-        *[nullify_markers(c).alias(n) for c, n in zip(cols[1:], schemas.STOCK_TEXT_COLUMNS)],
-    )
+
+    def build(f: Column) -> Column:
+        cols = [F.get(f, i) for i in range(5)]
+        return F.struct(
+            F.size(f).alias("n"),
+            cols[0].alias("ticker"),
+            *[nullify_markers(c).alias(n) for c, n in zip(cols[1:], schemas.STOCK_TEXT_COLUMNS)],
+        )
+
+    parsed = _parse_once(_data_lines(feed, "stocks_"), split_csv("text"), build)
+    return parsed.where(F.col("n") == 5).select("file", "line_no", *schemas.STOCK_COLUMNS)
 
 
 def read_merged_files(feed: DataFrame) -> DataFrame:
     """Typed rows from ``merged_*`` files: exactly 12 ';' fields (CSV-style quoting), close a
     number and date valid; other numbers parse or become null; empty text becomes null."""
-    parsed = (
-        with_text(lines_of_kind(feed, "merged_"))
-        .where((F.col("text") != "") & ~F.col("text").startswith("ticker;"))
-        .withColumn("f", split_csv("text", ";"))
-        .where(F.size("f") == 12)
+
+    def build(f: Column) -> Column:
+        typed = _price_fields(f)
+        text = [F.get(f, i) for i in range(8, 12)]
+        return F.struct(
+            F.size(f).alias("n"),
+            _empty_null(typed["ticker"]).alias("ticker"),
+            *[typed[c].alias(c) for c in PRICE_NUMBERS],
+            typed["volume"].alias("volume"),
+            typed["date"].alias("date"),
+            *[_empty_null(c).alias(n) for c, n in zip(text, schemas.STOCK_TEXT_COLUMNS)],
+        )
+
+    lines = with_text(lines_of_kind(feed, "merged_")).where(
+        (F.col("text") != "") & ~F.col("text").startswith("ticker;")
+    )
+    parsed = _parse_once(lines, split_csv("text", ";"), build)
+    kept = parsed.where(
+        (F.col("n") == 12) & F.col("close").isNotNull() & F.col("date").isNotNull()
     )
-    typed = _price_fields(F.col("f"))
-    kept = parsed.where(typed["close"].isNotNull() & typed["date"].isNotNull())
-    text = [F.get(F.col("f"), i) for i in range(8, 12)]
     return kept.select(
         "file",
         "line_no",
-        _empty_null(typed["ticker"]).alias("ticker"),
-        *[typed[c].alias(c) for c in PRICE_NUMBERS],
-        typed["volume"].alias("volume"),
-        typed["date"].alias("date"),
-        F.year(typed["date"]).alias("year"),
-        *[_empty_null(c).alias(n) for c, n in zip(text, schemas.STOCK_TEXT_COLUMNS)],
+        "ticker",
+        *PRICE_NUMBERS,
+        "volume",
+        "date",
+        F.year("date").alias("year"),
+        *schemas.STOCK_TEXT_COLUMNS,
     )
 
 
 def split_mixed_feed(feed: DataFrame) -> DataFrame:
     """Lines of ``mixed_*`` files split CSV-style: 5 fields are a company line, 8 a price
     line; empty lines, lines starting with 'ticker' and other field counts are dropped."""
-    parsed = (
-        with_text(lines_of_kind(feed, "mixed_"))
-        .where((F.col("text") != "") & ~F.col("text").startswith("ticker"))
-        .withColumn("fields", split_csv("text"))
+    lines = with_text(lines_of_kind(feed, "mixed_")).where(
+        (F.col("text") != "") & ~F.col("text").startswith("ticker")
     )
+    parsed = _parse_once(lines, split_csv("text"), lambda f: F.struct(f.alias("fields")))
     kind = F.when(F.size("fields") == 5, F.lit("stock")).when(F.size("fields") == 8, F.lit("price"))
     return (
         parsed.withColumn("kind", kind)
@@ -248,23 +278,29 @@ def quarantine_malformed_lines(feed: DataFrame) -> DataFrame:
     'field_count', 'bad_number' or 'bad_date'.  Company lines fail only on field count.
     Mixed files accept 5-field company lines and 8-field price lines."""
     kind = F.regexp_extract("file", r"^([a-z]+)_", 1)
-    lines = with_text(feed).where((F.col("text") != "") & ~is_header(F.col("text")))
-    lines = lines.withColumn("kind", kind).withColumn(
-        "f", F.when(F.col("kind") == "merged", split_csv("text", ";")).otherwise(split_csv("text"))
+    lines = (
+        with_text(feed)
+        .where((F.col("text") != "") & ~is_header(F.col("text")))
+        .withColumn("kind", kind)
     )
-    n = F.size("f")
-    reason = (
-        F.when(F.col("kind") == "prices", _price_problem(F.col("f"), 8))
-        .when(F.col("kind") == "stocks", F.when(n != 5, F.lit("field_count")))
-        .when(F.col("kind") == "merged", _price_problem(F.col("f"), 12))
-        .when(
-            F.col("kind") == "mixed",
-            F.when(n == 5, F.lit(None).cast("string")).otherwise(_price_problem(F.col("f"), 8)),
+    split = F.when(F.col("kind") == "merged", split_csv("text", ";")).otherwise(split_csv("text"))
+
+    def build(f: Column) -> Column:
+        n = F.size(f)
+        reason = (
+            F.when(F.col("kind") == "prices", _price_problem(f, 8))
+            .when(F.col("kind") == "stocks", F.when(n != 5, F.lit("field_count")))
+            .when(F.col("kind") == "merged", _price_problem(f, 12))
+            .when(
+                F.col("kind") == "mixed",
+                F.when(n == 5, F.lit(None).cast("string")).otherwise(_price_problem(f, 8)),
+            )
+            .otherwise(F.lit("unknown_kind"))
         )
-        .otherwise(F.lit("unknown_kind"))
-    )
+        return F.struct(reason.alias("reason"))
+
     return (
-        lines.withColumn("reason", reason)
+        _parse_once(lines, split, build)
         .where(F.col("reason").isNotNull())
         .select("line_id", "file", "line_no", "line", "reason")
     )
