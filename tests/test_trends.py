@@ -1,4 +1,5 @@
 import datetime
+import os
 
 import pytest
 
@@ -31,7 +32,9 @@ def _series(rows):
         (plans.trend_report_text, plans.TREND_REPORT_TEXT_SQL),
     ],
 )
-def test_trend_jobs_match_sql(spark, sf01, job, sql):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trend_jobs_match_sql(spark, data_root, folder, job, sql):
+    sf01 = os.path.join(data_root, folder)
     got = _norm(rows_of(job(spark, sf01)))
     want = _norm(duck(sf01).execute(sql).fetchall())
     assert len(got) > 0

@@ -1,4 +1,5 @@
 import datetime
+import os
 
 import pytest
 
@@ -17,7 +18,9 @@ from stockyard.plans import yearly as plans
         (plans.yearly_stock_stats, plans.YEARLY_STOCK_STATS_SQL),
     ],
 )
-def test_yearly_jobs_match_sql(spark, sf01, job, sql):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_yearly_jobs_match_sql(spark, data_root, folder, job, sql):
+    sf01 = os.path.join(data_root, folder)
     got = rows_of(job(spark, sf01))
     want = duck(sf01).execute(sql).fetchall()
     assert len(got) > 0
