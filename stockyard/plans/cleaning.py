@@ -93,10 +93,11 @@ def ticker_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_merged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged table: every price row joined to each classified company row of its
     ticker.  It is written as semicolon-separated text with a header in a fresh run folder
-    and returned."""
+    and returned as read back from there with the declared schema."""
     merged = cleaning.prepare_merged(read_prices(spark, data_dir), read_stocks(spark, data_dir))
-    sinks.write_merged_csv(merged, new_run_dir(spark, "merged"))
-    return merged
+    folder = new_run_dir(spark, "merged")
+    sinks.write_merged_csv(merged, folder)
+    return read_merged_csv(spark, folder)
 
 
 def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:

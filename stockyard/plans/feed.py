@@ -50,9 +50,9 @@ def mixed_feed_name_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are not valid rows of their file kind, with the reason; the quarantine
     is also stored as its own Parquet table in a fresh run folder."""
-    bad = feed.quarantine_malformed_lines(_lines(spark, data_dir))
-    bad.write.parquet(new_run_dir(spark, "quarantine"))
-    return bad
+    folder = new_run_dir(spark, "quarantine")
+    feed.quarantine_malformed_lines(_lines(spark, data_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:

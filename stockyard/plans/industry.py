@@ -182,9 +182,13 @@ def industry_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per industry-year and ticker: day-weighted industry change, peak gain and volume,
-    ordered by industry change descending and written as comma-separated text."""
+    ordered by industry change descending, written as comma-separated text without header
+    in a fresh run folder and returned as read back from it."""
     out = industry.industry_ticker_report(*_inputs(spark, data_dir)).orderBy(
         F.desc("industry_change"), "sector", "industry", "year", "ticker"
     )
-    sinks.write_csv(out, new_run_dir(spark, "industry_ticker_report"), header=False)
-    return out
+    folder = new_run_dir(spark, "industry_ticker_report")
+    sinks.write_csv(out, folder, header=False)
+    schema = "sector string, industry string, year int, ticker string, industry_change double, peak_gain double, total_volume bigint"
+    written = spark.read.schema(schema).options(quote='"', escape='"').csv(folder)
+    return written.orderBy(F.desc("industry_change"), "sector", "industry", "year", "ticker")
