@@ -1,9 +1,11 @@
 """Row-level views: every price row with figures of its ticker-year attached.
 
 The ticker-year figures come from the roll-up (one row per ticker-year) and are joined
-back to the rows.  That lookup is small and bounded by tickers times years, so it is
-broadcast after a bounded size check; the rows are never shuffled by ticker-year, so a
-ticker holding a large share of all rows cannot overload one task.
+back to the rows.  The roll-up is itself the result of a shuffle, so adaptive execution
+knows its real size before the join runs: when it is small (tickers times years) the join
+becomes a broadcast join and the rows are never shuffled; when it is not, the join stays a
+sort-merge join and adaptive skew handling splits the partition of a ticker-year holding
+many rows.  No separate pass is spent on checking the size.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.numeric import percent_change
 from stockyard.operators.daily import daily_bars, ticker_years
-from stockyard.operators.joins import join_lookup
 
 
 def daily_year_endpoints(prices: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def daily_year_endpoints(prices: DataFrame) -> DataFrame:
     (null when the ticker-year has no non-null close)."""
     ends = ticker_years(prices).select("ticker", "year", "first_close", "last_close")
     rows = prices.select("ticker", "date", "close", "volume", F.year("date").alias("year"))
-    return join_lookup(rows, ends, ["ticker", "year"], "left").select(
+    return rows.join(ends, ["ticker", "year"], "left").select(
         "ticker", "date", "close", "volume", "year", "first_close", "last_close"
     )
 
@@ -34,7 +35,7 @@ def daily_ytd_change(prices: DataFrame) -> DataFrame:
     rows = prices.where(F.col("close").isNotNull()).select(
         "ticker", "date", "close", F.year("date").alias("year")
     )
-    return join_lookup(rows, ends, ["ticker", "year"]).select(
+    return rows.join(ends, ["ticker", "year"]).select(
         "ticker",
         "date",
         "close",

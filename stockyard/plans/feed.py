@@ -18,8 +18,11 @@ def drop_repeated_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed daily bars from the delivered price files."""
-    return feed.read_price_files(_lines(spark, data_dir))
+    """Typed daily bars from the delivered price files, read with the declared schema; the
+    number of data lines kept and dropped per file is stored in a fresh run folder."""
+    lines = _lines(spark, data_dir)
+    feed.price_file_report(lines).write.parquet(new_run_dir(spark, "price_file_report"))
+    return feed.read_price_files(lines)
 
 
 def read_stock_files(spark: SparkSession, data_dir: str) -> DataFrame:

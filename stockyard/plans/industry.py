@@ -141,11 +141,17 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def industry_yearly_report(spark: SparkSession, data_dir: str, order: str = "change") -> DataFrame:
     """Per industry-year: basket change, top gainer and most traded stock, ordered by
-    industry change descending, or with ``order='sector'`` by sector then change."""
+    industry change descending, or with ``order='sector'`` by sector then change; also
+    written as tab-separated text lines with two-decimal changes."""
     out = industry.industry_yearly_report(*_inputs(spark, data_dir))
     if order == "sector":
-        return out.orderBy(F.desc("sector"), F.desc("industry_change"), "industry", "year")
-    return out.orderBy(F.desc("industry_change"), "sector", "industry", "year")
+        out = out.orderBy(F.desc("sector"), F.desc("industry_change"), "industry", "year")
+    else:
+        out = out.orderBy(F.desc("industry_change"), "sector", "industry", "year")
+    # One row per industry-year: checkpointed once, then written and returned.
+    out = out.checkpoint(eager=True)
+    sinks.write_text(report_line(out), "line", new_run_dir(spark, "industry_yearly_report"))
+    return out
 
 
 def industry_basket_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,15 @@ SQL constants state the same results in portable SQL (DuckDB dialect) over table
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.operators import yearly
+from stockyard.session import new_run_dir
+from stockyard.sources import sinks
 from stockyard.sources.tables import read_prices, read_stocks
 
+YEARLY_STATS_SCHEMA = (
+    "ticker string, name string, year int, percent_change double, min_price double, "
+    "max_price double, avg_volume double"
+)
+
 # Shared SQL pieces: per ticker-year first and last close (smallest close first and largest
 # last on a repeated date), and half-to-even rounding on the value scaled by 10**d.
 _ENDPOINTS_SQL = """
@@ -93,5 +100,11 @@ def yearly_volume_and_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_stock_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stock and year: change, extremes and mean volume with the company name."""
-    return yearly.yearly_stock_stats(read_prices(spark, data_dir), read_stocks(spark, data_dir))
+    """Per stock and year: change, extremes and mean volume with the company name, ordered
+    by ticker and year.  Written as a tab-separated report (one line per row) in a fresh
+    run folder and returned as read back from it."""
+    stats = yearly.yearly_stock_stats(read_prices(spark, data_dir), read_stocks(spark, data_dir))
+    folder = new_run_dir(spark, "yearly_stock_stats")
+    sinks.write_tsv(stats, folder)
+    written = spark.read.schema(YEARLY_STATS_SCHEMA).options(sep="\t", quote='"', escape='"').csv(folder)
+    return written.orderBy("ticker", "year")
