@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 def daily_bars(prices: DataFrame) -> DataFrame:
-    """One row per (ticker, date) summarising all price rows of that day."""
+    """One row per (ticker, date) summarising all price rows of that day.  Columns a query
+    does not use are pruned from the aggregation by the optimizer."""
     return prices.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("close").alias("quotes"),
@@ -32,6 +33,8 @@ def daily_bars(prices: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume_sum"),
         F.count("volume").alias("volume_count"),
         F.sum(F.when(F.col("close").isNotNull(), F.col("volume"))).alias("volume_sum_quoted"),
+        F.count_if(F.col("close") == 0).alias("zero_closes"),
+        F.count_if(F.col("low") > F.col("high")).alias("inverted"),
     )
 
 

@@ -44,17 +44,11 @@ def price_quality_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     null closes, zero closes, rows with low above high, whether a company row exists, and
     the first and last date.  Daily bars carry the per-date figures, so the ticker that
     holds most rows is aggregated per date before it is aggregated per ticker."""
-    row_flags = prices.groupBy("ticker", "date").agg(
-        F.count_if(F.col("close").isNull()).alias("null_close"),
-        F.count_if(F.col("close") == 0).alias("zero_close"),
-        F.count_if(F.col("low") > F.col("high")).alias("inverted"),
-    )
-    bars = daily_bars(prices).join(row_flags, ["ticker", "date"])
-    per_ticker = bars.groupBy("ticker").agg(
+    per_ticker = daily_bars(prices).groupBy("ticker").agg(
         F.sum("rows").alias("rows"),
         F.count_if(F.col("close_min") != F.col("close_max")).alias("conflicting_dates"),
-        F.sum("null_close").alias("null_close"),
-        F.sum("zero_close").alias("zero_close"),
+        F.sum(F.col("rows") - F.col("quotes")).alias("null_close"),
+        F.sum("zero_closes").alias("zero_close"),
         F.sum("inverted").alias("inverted"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

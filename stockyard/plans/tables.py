@@ -30,7 +30,12 @@ def build_yearly_stats_tables(spark: SparkSession, prices: DataFrame, stocks: Da
     catalog.create_typed_table(spark, names["prices"], schemas.PRICES)
     catalog.load_into_table(stocks.select(*schemas.STOCK_COLUMNS), names["stocks"])
     catalog.load_into_table(prices.select(*schemas.PRICE_COLUMNS), names["prices"])
-    catalog.create_table_as(yearly.prices_with_year(spark.table(names["prices"])), names["prices_with_year"])
+    with_year = catalog.sql_over_views(
+        spark,
+        "SELECT ticker, open, close, adj_close, low, high, volume, date, year(date) AS year FROM loaded_prices",
+        loaded_prices=spark.table(names["prices"]),
+    )
+    catalog.create_table_as(with_year, names["prices_with_year"])
     spark.sql(f"CREATE TABLE {names['yearly_stock_stats']} ({YEARLY_RESULTS_SCHEMA}) USING parquet")
     stats = yearly.yearly_stock_stats(
         spark.table(names["prices_with_year"]).drop("year"), spark.table(names["stocks"])

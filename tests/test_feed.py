@@ -197,3 +197,38 @@ def test_positional_fields(feed_df, raw):
             continue
         want[(r["file"], r["line_no"])] = (f[0], int(f[7][:4]), f[9])
     assert got == want
+
+
+def test_file_readers_round_trip(spark, raw, tmp_path):
+    """Delivered lines laid out as real files and read back with the file readers."""
+    from stockyard.sources import files
+
+    by_file = {}
+    for r in sorted(raw, key=lambda r: (r["file"], r["line_no"])):
+        by_file.setdefault(r["file"], []).append(r["line"])
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, lines in by_file.items():
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8", newline="")
+    got = {(r.file, r.line_no): r.line for r in files.read_lines(spark, str(folder)).collect()}
+    want = {}
+    for name, lines in by_file.items():
+        # the text reader ends a line at \n, \r or \r\n
+        text = "\n".join(lines) + "\n"
+        for i, line in enumerate(text.replace("\r\n", "\n").replace("\r", "\n").split("\n")[:-1], 1):
+            want[(name, i)] = line
+    assert got == want
+    stocks, prices = files.read_mixed_feed(spark, str(folder / "mixed_*"))
+    assert stocks.count() > 0 and prices.count() > 0
+    inferred = files.read_csv_inferred(spark, str(folder / "stocks_*"))
+    assert inferred.columns == schemas.STOCK_COLUMNS
+
+
+def test_year_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from stockyard.functions.dates import parse_year, year_prefix
+
+    df = spark.createDataFrame([("2015-01-02",), ("2015-13-45",), ("x",)], "d string")
+    got = [tuple(r) for r in df.select(parse_year("d"), year_prefix(F.col("d"))).collect()]
+    assert got == [(2015, 2015), (None, 2015), (None, None)]

@@ -148,3 +148,19 @@ def test_streaming_ingest_equals_batch_reader(spark, sf01):
     assert sorted(rows_of(got)) == sorted(rows_of(want))
     bad = spark.read.parquet(f"{run}/t/quarantine").count()
     assert bad == feed.quarantine_malformed_lines(feed.lines_of_kind(read_feed_lines(spark, sf01), "prices_")).count()
+
+
+def test_delimited_catalog_table(spark, sf001):
+    """A typed table declared over semicolon files keeps commas, quotes and nulls."""
+    import uuid
+
+    from stockyard.operators import cleaning
+    from stockyard.sources import catalog, sinks
+
+    merged = cleaning.prepare_merged(read_prices(spark, sf001), read_stocks(spark, sf001))
+    folder = tempfile.mkdtemp(prefix="delimited-") + "/merged"
+    sinks.write_merged_csv(merged, folder)
+    name = f"merged_{uuid.uuid4().hex[:8]}"
+    catalog.create_delimited_table(spark, name, schemas.MERGED, folder, sep=";", header=True)
+    approx_equal_rows(rows_of(spark.table(name)), rows_of(merged), tol=0.0)
+    catalog.drop_table(spark, name)

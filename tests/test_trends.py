@@ -161,3 +161,12 @@ def test_trend_clusters_job(spark, sf01):
     linked = {t for g in groups for t in g.tickers}
     assert {r.ticker for r in out} == linked
     assert all(r.cluster <= r.ticker for r in out)
+
+
+def test_common_years_of_matching_pairs(spark):
+    table = {"A": {2001: 1, 2002: 2, 2003: 9, 2004: 3}, "B": {2001: 1, 2002: 2, 2004: 3, 2009: 0},
+             "C": {2001: 1, 2005: 1}}
+    ch = _changes_frame(spark, table)
+    pairs = trends.matching_pairs(trends.year_triples(ch))
+    got = [(r.ticker_a, r.ticker_b, list(r.years), r.n) for r in trends.common_years(pairs, ch).collect()]
+    assert got == [("A", "B", [2001, 2002, 2004], 3)]
