@@ -8,11 +8,12 @@ sort-merge join and adaptive skew handling splits the partition of a ticker-year
 many rows.  No separate pass is spent on checking the size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.numeric import percent_change
-from stockyard.operators.daily import daily_bars, ticker_years
+from stockyard.operators.daily import ticker_years
+from stockyard.operators.ordering import rank_rows
 
 
 def daily_year_endpoints(prices: DataFrame) -> DataFrame:
@@ -47,25 +48,16 @@ def daily_ytd_change(prices: DataFrame) -> DataFrame:
 
 
 def trading_day_number(prices: DataFrame) -> DataFrame:
-    """Every price row numbered 1, 2, ... by its position in its ticker-year in date order
-    (rows of one date in close order, nulls first).
+    """Every price row with its year and its position (1, 2, ...) in its ticker-year in
+    date order; rows of one date follow in column order (nulls first), and identical rows
+    take consecutive numbers.
 
-    The rows before a date are counted on daily bars (at most one per trading day, so the
-    window per ticker-year is small), then each row adds its position among the rows of
-    its own date; no window ever holds a whole ticker-year of raw rows.
+    The numbering is a distributed rank within (ticker, year): the rows are sorted with
+    range partitioning, which spreads a ticker-year holding a huge number of rows over many
+    tasks, and each task's share is placed from small per-partition counts.
     """
-    bars = daily_bars(prices).select("ticker", "date", "rows").withColumn("year", F.year("date"))
-    before = Window.partitionBy("ticker", "year").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bars.select(
-        "ticker", "date", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before")
-    )
-    same_day = Window.partitionBy("ticker", "date").orderBy(
-        F.col("close").asc_nulls_first(), "open", "adj_close", "low", "high", "volume"
-    )
-    numbered = prices.withColumn("_pos", F.row_number().over(same_day))
-    return (
-        numbered.join(offsets, ["ticker", "date"])
-        .withColumn("year", F.year("date"))
-        .withColumn("day_number", F.col("rows_before") + F.col("_pos"))
-        .drop("rows_before", "_pos")
-    )
+    order = [F.col("date")] + [
+        F.col(c).asc_nulls_first() for c in prices.columns if c not in ("ticker", "date")
+    ]
+    rows = prices.withColumn("year", F.year("date"))
+    return rank_rows(rows, order, rank_col="day_number", group_cols=["ticker", "year"])

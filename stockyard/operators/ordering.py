@@ -4,32 +4,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_rows(df: DataFrame, order_cols, rank_col: str = "rank") -> DataFrame:
-    """Number rows 1, 2, ... in the given order without moving them into one partition.
+def rank_rows(df: DataFrame, order_cols, rank_col: str = "rank", group_cols=()) -> DataFrame:
+    """Number rows 1, 2, ... in the given order, within each group of ``group_cols`` (or
+    over the whole frame), without moving a group into one task.
 
-    The frame is range-partitioned by the ordering and checkpointed (so each row keeps its
-    partition and position), every partition's row count is taken (one small row per
-    partition), and a row's rank is the rows of earlier partitions plus its position in its
-    own partition.  The ordering columns should form a unique key for a deterministic rank.
+    The frame is range-partitioned by (group, order) and checkpointed, so each row keeps
+    its partition and position; a very large group is spread over many partitions by the
+    range partitioner.  Each partition's segment of each group is counted (one small row
+    per segment), the segments of a group are ordered by partition to give each one its
+    count of earlier rows, and a row adds its position within its segment.  The group and
+    ordering columns should form a unique key for a deterministic numbering; rows that tie
+    on them get consecutive numbers in an arbitrary order.
     """
+    group_cols = list(group_cols)
     pid, pos = "_rank_pid", "_rank_pos"
     placed = (
-        df.orderBy(*order_cols)
+        df.orderBy(*group_cols, *order_cols)
         .withColumn(pid, F.spark_partition_id())
         .withColumn(pos, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    # monotonically_increasing_id puts the partition index in the upper 31 bits.
-    within = F.col(pos) - F.shiftleft(F.col(pid).cast("long"), 33)
-    counts = placed.groupBy(pid).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        pid,
-        (
-            F.sum("_n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
+    segments = placed.groupBy(pid, *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_first")
     )
-    # One row per partition: a size bound known from the partition count.
-    ranked = placed.join(F.broadcast(offsets), pid).withColumn(
-        rank_col, F.coalesce(F.col("_offset"), F.lit(0)) + within + F.lit(1)
+    earlier = Window.partitionBy(*group_cols).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.select(
+        pid, *group_cols, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    return ranked.drop(pid, pos, "_offset").orderBy(rank_col)
+    # One row per partition and group segment; adaptive execution broadcasts it when small.
+    ranked = placed.join(offsets, [pid, *group_cols]).withColumn(
+        rank_col, F.col("_before") + F.col(pos) - F.col("_first") + F.lit(1)
+    )
+    out = ranked.drop(pid, pos, "_first", "_before")
+    return out if group_cols else out.orderBy(rank_col)

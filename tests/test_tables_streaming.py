@@ -164,3 +164,17 @@ def test_delimited_catalog_table(spark, sf001):
     catalog.create_delimited_table(spark, name, schemas.MERGED, folder, sep=";", header=True)
     approx_equal_rows(rows_of(spark.table(name)), rows_of(merged), tol=0.0)
     catalog.drop_table(spark, name)
+
+
+def test_trading_day_number_with_many_copies(spark):
+    """Copies of one row are numbered consecutively, other rows continue."""
+    from stockyard.operators import daily_rows
+
+    d1, d2 = datetime.date(2003, 1, 2), datetime.date(2003, 1, 3)
+    rows = [("A", 1.0, 2.0, 2.0, 1.0, 2.0, 5, d1)] * 25 + [("A", 1.0, None, 2.0, 1.0, 2.0, 5, d1),
+                                                           ("A", 1.0, 3.0, 3.0, 1.0, 3.0, 5, d2)]
+    df = spark.createDataFrame(rows, schemas.PRICES)
+    out = daily_rows.trading_day_number(df.repartition(5)).collect()
+    nums = sorted((r.day_number, r.date, r.close) for r in out)
+    assert [n for n, _, _ in nums] == list(range(1, 28))
+    assert nums[0][2] is None and nums[-1][1] == d2
