@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.session import checkpointed
+
 
 def group_links(groups: DataFrame, members_col: str = "tickers") -> DataFrame:
     """Links (node, root) joining each member of a group to the group's smallest member:
@@ -22,18 +24,16 @@ def connected_components(
     changes.  The label table is checkpointed every few rounds to keep the plan short.
     Returns (node, component).
     """
-    edges = (
+    edges = checkpointed(
         links.select(F.col("node").alias("src"), F.col("root").alias("dst"))
         .unionByName(links.select(F.col("root").alias("src"), F.col("node").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = (
+    labels = checkpointed(
         edges.groupBy("src")
         .agg(F.least(F.col("src"), F.min("dst")).alias("component"))
         .withColumnRenamed("src", "node")
-        .checkpoint(eager=True)
     )
     for round_no in range(1, max_iterations + 1):
         offered = (
@@ -46,7 +46,7 @@ def connected_components(
             "node", F.least("component", F.coalesce("offer", "component")).alias("component")
         )
         if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
+            updated = checkpointed(updated)
         else:
             updated = updated.cache()
         changed = (

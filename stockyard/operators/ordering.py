@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.session import checkpointed
+
 
 def rank_rows(df: DataFrame, order_cols, rank_col: str = "rank", group_cols=()) -> DataFrame:
     """Number rows 1, 2, ... in the given order, within each group of ``group_cols`` (or
@@ -18,11 +20,10 @@ def rank_rows(df: DataFrame, order_cols, rank_col: str = "rank", group_cols=())
     """
     group_cols = list(group_cols)
     pid, pos = "_rank_pid", "_rank_pos"
-    placed = (
+    placed = checkpointed(
         df.orderBy(*group_cols, *order_cols)
         .withColumn(pid, F.spark_partition_id())
         .withColumn(pos, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     segments = placed.groupBy(pid, *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_first")

@@ -8,6 +8,8 @@ nothing is collected to the driver.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockyard.session import checkpointed
+
 
 def _type_name(df: DataFrame, col: str) -> str:
     return df.schema[col].dataType.simpleString()
@@ -162,11 +164,10 @@ def exact_quantiles(long_df: DataFrame, probs=(0.25, 0.5, 0.75), buckets: int =
         F.count(F.lit(1)).alias("total"),
     )
     # One row per column: broadcasting it is bounded by the number of columns.
-    bucketed = (
+    bucketed = checkpointed(
         counts.join(F.broadcast(splits), "column_name")
         .withColumn("bucket", F.size(F.filter("splits", lambda s: s <= F.col("value"))))
         .drop("splits")
-        .checkpoint(eager=True)
     )
     chunk = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("chunk_n"))
     offsets = chunk.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.numeric import format_fixed
 from stockyard.operators import industry
 from stockyard.operators.ordering import rank_rows
-from stockyard.session import new_run_dir
+from stockyard.session import checkpointed, new_run_dir
 from stockyard.sources import sinks
 from stockyard.sources.tables import read_prices, read_stocks
 
@@ -149,7 +149,7 @@ def industry_yearly_report(spark: SparkSession, data_dir: str, order: str = "cha
     else:
         out = out.orderBy(F.desc("industry_change"), "sector", "industry", "year")
     # One row per industry-year: checkpointed once, then written and returned.
-    out = out.checkpoint(eager=True)
+    out = checkpointed(out)
     sinks.write_text(report_line(out), "line", new_run_dir(spark, "industry_yearly_report"))
     return out
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library expects; all are ordinary Spark options.
 RECOMMENDED_CONF = {
@@ -36,25 +36,36 @@ def build_session(
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not work_root(spark, required=False):
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
-def work_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+def work_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and written results.
+
+    It is the folder named by ``spark.checkpoint.dir`` (or set on the context).  When the
+    session names none, a folder under the catalog's warehouse directory is used and set
+    as the checkpoint folder; the warehouse is the storage the cluster already shares for
+    its tables, so this is never a machine-local temporary folder on a cluster.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints and "
-            "written results"
-        )
-    return root.rstrip("/") if root else None
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = f"{warehouse.rstrip('/')}/_stockyard_work"
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut; it
+    survives the loss of any executor, unlike a local checkpoint or a cache."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
