@@ -58,6 +58,11 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def delivered_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, blank, header, valid and quarantined lines by reason."""
+    return feed.delivered_file_counts(_lines(spark, data_dir))
+
+
 def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered price files read as headed CSV with column types inferred from the
     values.  Each delivered file is first laid out as a text file of its own (one writing

@@ -273,15 +273,21 @@ def positional_merged_fields(feed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_malformed_lines(feed: DataFrame) -> DataFrame:
-    """Every data line that is not a valid row of its file kind, with the first reason:
-    'field_count', 'bad_number' or 'bad_date'.  Company lines fail only on field count.
-    Mixed files accept 5-field company lines and 8-field price lines."""
+def classify_lines(feed: DataFrame) -> DataFrame:
+    """Every delivered line with its file ``kind`` (prices, stocks, merged, mixed), its
+    ``status`` ('blank', 'header' or 'data') and, for data lines that are not a valid row of
+    their kind, the first ``reason``: 'field_count', 'bad_number' or 'bad_date'.
+
+    Lines are trimmed of spaces, a trailing carriage return and a leading byte-order mark,
+    and split CSV-style once.  Company lines fail only on field count; mixed files accept
+    5-field company lines and 8-field price lines.
+    """
     kind = F.regexp_extract("file", r"^([a-z]+)_", 1)
-    lines = (
-        with_text(feed)
-        .where((F.col("text") != "") & ~is_header(F.col("text")))
-        .withColumn("kind", kind)
+    lines = with_text(feed).withColumn("kind", kind)
+    status = (
+        F.when(F.col("text") == "", F.lit("blank"))
+        .when(is_header(F.col("text")), F.lit("header"))
+        .otherwise(F.lit("data"))
     )
     split = F.when(F.col("kind") == "merged", split_csv("text", ";")).otherwise(split_csv("text"))
 
@@ -299,8 +305,34 @@ def quarantine_malformed_lines(feed: DataFrame) -> DataFrame:
         )
         return F.struct(reason.alias("reason"))
 
+    parsed = _parse_once(lines.withColumn("status", status), split, build)
+    reason = F.when(F.col("status") == "data", F.col("reason"))
+    return parsed.select("line_id", "file", "line_no", "line", "kind", "status", reason.alias("reason"))
+
+
+def quarantine_malformed_lines(feed: DataFrame) -> DataFrame:
+    """Every data line that is not a valid row of its file kind, with the first reason:
+    'field_count', 'bad_number' or 'bad_date' (see ``classify_lines``).  Headers and blank
+    lines are not data and are not listed."""
     return (
-        _parse_once(lines, split, build)
+        classify_lines(feed)
         .where(F.col("reason").isNotNull())
         .select("line_id", "file", "line_no", "line", "reason")
     )
+
+
+def delivered_file_counts(feed: DataFrame) -> DataFrame:
+    """Per delivered file: its kind, lines, blank lines, header lines, valid data lines and
+    quarantined data lines, the latter split by reason."""
+    c = classify_lines(feed)
+    data = F.col("status") == "data"
+    return c.groupBy("file", "kind").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("status") == "blank").alias("blank"),
+        F.count_if(F.col("status") == "header").alias("headers"),
+        F.count_if(data & F.col("reason").isNull()).alias("valid"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+        F.count_if(F.col("reason") == "field_count").alias("field_count"),
+        F.count_if(F.col("reason") == "bad_number").alias("bad_number"),
+        F.count_if(F.col("reason") == "bad_date").alias("bad_date"),
+    )

@@ -232,3 +232,35 @@ def test_year_helpers(spark):
     df = spark.createDataFrame([("2015-01-02",), ("2015-13-45",), ("x",)], "d string")
     got = [tuple(r) for r in df.select(parse_year("d"), year_prefix(F.col("d"))).collect()]
     assert got == [(2015, 2015), (None, 2015), (None, None)]
+
+
+def test_delivered_file_counts(feed_df, raw):
+    got = {r.file: (r.lines, r.blank, r.headers, r.valid, r.quarantined, r.field_count, r.bad_number, r.bad_date)
+           for r in feed.delivered_file_counts(feed_df).collect()}
+    want = {}
+    for r in raw:
+        t = _clean(r["line"])
+        kind = r["file"].split("_")[0]
+        c = want.setdefault(r["file"], [0] * 8)
+        c[0] += 1
+        if t == "":
+            c[1] += 1
+            continue
+        if t in HEADERS:
+            c[2] += 1
+            continue
+        if kind == "stocks":
+            reason = "field_count" if len(_split(t)) != 5 else None
+        elif kind == "merged":
+            reason = _price_problem(_split(t, ";"), 12)
+        elif kind == "mixed":
+            f = _split(t)
+            reason = None if len(f) == 5 else _price_problem(f, 8)
+        else:
+            reason = _price_problem(_split(t), 8)
+        if reason is None:
+            c[3] += 1
+        else:
+            c[4] += 1
+            c[{"field_count": 5, "bad_number": 6, "bad_date": 7}[reason]] += 1
+    assert got == {k: tuple(v) for k, v in want.items()}

@@ -30,6 +30,7 @@ def _series(rows):
         (plans.trend_matching_pairs, plans.TREND_MATCHING_PAIRS_SQL),
         (plans.shared_trends_pairwise, plans.SHARED_TRENDS_PAIRWISE_SQL),
         (plans.trend_report_text, plans.TREND_REPORT_TEXT_SQL),
+        (plans.trend_pair_common_years, plans.TREND_PAIR_COMMON_YEARS_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
