@@ -117,7 +117,9 @@ def industry_most_traded(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def industry_ticker_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def industry_ticker_report(
+    prices: DataFrame | None, stocks: DataFrame, years: DataFrame | None = None
+) -> DataFrame:
     """Per (sector, industry, year, ticker) of merged rows with a non-null close: the
     day-weighted industry change, the ticker's peak year-to-date gain and its total volume.
 
@@ -125,8 +127,9 @@ def industry_ticker_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     each row's ticker-year first close with the sum of the rows' own closes; a ticker-year
     with ``n`` quoted rows and ``c`` company copies contributes ``c * n * first`` and
     ``c * sum(close)``.  The industry totals are a grouped sum joined back on the three keys.
+    A ready roll-up (``years``) may be passed instead of the price rows.
     """
-    rows = industry_ticker_years(prices, stocks).where(F.col("quotes") > 0)
+    rows = industry_ticker_years(prices, stocks, years).where(F.col("quotes") > 0)
     weighted = rows.select(
         *GROUP,
         "ticker",

@@ -147,45 +147,68 @@ def approx_quantiles(
     return out.select("column_name", "count", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def exact_quantiles(long_df: DataFrame, probs=(0.25, 0.5, 0.75), buckets: int = 64) -> DataFrame:
+def value_counts_long(long_df: DataFrame) -> DataFrame:
+    """(column_name, value, n): how often each non-null value occurs in each column."""
+    return (
+        long_df.where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def range_split_points(counts: DataFrame, buckets: int = 64) -> dict[str, list[float]]:
+    """Approximate split points cutting each column's distinct values into ``buckets``
+    ranges of similar size.  The result is a small summary (at most ``buckets - 1`` numbers
+    per column) brought to the driver so that every later step sees the same ranges."""
+    probs = [i / buckets for i in range(1, buckets)]
+    rows = counts.groupBy("column_name").agg(F.percentile_approx("value", probs, 1000).alias("s")).collect()
+    return {r["column_name"]: sorted(set(r["s"])) for r in rows}
+
+
+def _bucket_of(splits: dict[str, list[float]]):
+    """Index of the value range of each (column_name, value): the number of split points at
+    or below the value, found by a balanced tree of comparisons (a handful per row, inside
+    generated code)."""
+
+    def tree(points: list[float], lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.col("value") < F.lit(float(points[mid])), tree(points, lo, mid)).otherwise(
+            tree(points, mid + 1, hi)
+        )
+
+    expr = F.lit(0)
+    for column, points in splits.items():
+        expr = F.when(F.col("column_name") == column, tree(points, 0, len(points))).otherwise(expr)
+    return expr
+
+
+def exact_quantiles(counts: DataFrame, probs=(0.25, 0.5, 0.75), buckets: int = 64) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (0-based position
-    p * (count - 1)), per column of a long (column_name, value) frame.
+    p * (count - 1)), per column, from (column_name, value, n) counts.
 
-    Work is spread over the cluster: distinct values are counted, split into value ranges
-    by approximate split points, each range computes running counts on its own, and the
-    ranges' totals (a few rows per column) give every value its global position.  Only the
-    rows holding a wanted position are kept.
+    Work is spread over the cluster: the distinct values are cut into value ranges, each
+    range computes running counts on its own, and the ranges' totals (a few rows per
+    column) give every value its global position.  Only the rows holding a wanted position
+    are kept.
     """
-    vals = long_df.where(F.col("value").isNotNull())
-    counts = vals.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    split_probs = [i / buckets for i in range(1, buckets)]
-    splits = vals.groupBy("column_name").agg(
-        F.percentile_approx("value", split_probs, 1000).alias("splits"),
-        F.count(F.lit(1)).alias("total"),
-    )
-    # One row per column: broadcasting it is bounded by the number of columns.
-    bucketed = checkpointed(
-        counts.join(F.broadcast(splits), "column_name")
-        .withColumn("bucket", F.size(F.filter("splits", lambda s: s <= F.col("value"))))
-        .drop("splits")
-    )
+    bucketed = counts.withColumn("bucket", _bucket_of(range_split_points(counts, buckets)))
     chunk = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("chunk_n"))
+    before = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk.select(
         "column_name",
         "bucket",
-        F.coalesce(
-            F.sum("chunk_n").over(
-                Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("offset"),
+        F.coalesce(F.sum("chunk_n").over(before), F.lit(0)).alias("offset"),
+        F.sum("chunk_n").over(Window.partitionBy("column_name")).alias("total"),
     )
     within = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, 0
     )
+    # One row per column and value range: small, and broadcast by adaptive execution.
     placed = (
         bucketed.withColumn("cum", F.sum("n").over(within))
-        .join(F.broadcast(offsets), ["column_name", "bucket"])
+        .join(offsets, ["column_name", "bucket"])
         .select(
             "column_name",
             "value",
@@ -198,32 +221,58 @@ def exact_quantiles(long_df: DataFrame, probs=(0.25, 0.5, 0.75), buckets: int =
     for p in probs:
         pos = F.lit(p) * (F.col("total") - 1)
         targets.append(
-            F.struct(F.lit(p).alias("p"), F.floor(pos).alias("lo"), F.ceil(pos).alias("hi"), (pos - F.floor(pos)).alias("frac"))
+            F.struct(
+                F.lit(p).alias("p"),
+                F.floor(pos).alias("lo"),
+                F.ceil(pos).alias("hi"),
+                (pos - F.floor(pos)).alias("frac"),
+            )
         )
     hits = placed.select("column_name", "value", "start", "end", F.explode(F.array(*targets)).alias("t"))
-    lo = hits.where((F.col("start") <= F.col("t.lo")) & (F.col("t.lo") < F.col("end"))).select(
-        "column_name", F.col("t.p").alias("p"), F.col("t.frac").alias("frac"), F.col("value").alias("v_lo")
-    )
-    hi = hits.where((F.col("start") <= F.col("t.hi")) & (F.col("t.hi") < F.col("end"))).select(
-        "column_name", F.col("t.p").alias("p"), F.col("value").alias("v_hi")
+    at_lo = (F.col("start") <= F.col("t.lo")) & (F.col("t.lo") < F.col("end"))
+    at_hi = (F.col("start") <= F.col("t.hi")) & (F.col("t.hi") < F.col("end"))
+    picked = (
+        hits.where(at_lo | at_hi)
+        .groupBy("column_name", F.col("t.p").alias("p"))
+        .agg(
+            F.max(F.when(at_lo, F.col("value"))).alias("v_lo"),
+            F.max(F.when(at_hi, F.col("value"))).alias("v_hi"),
+            F.max("t.frac").alias("frac"),
+        )
     )
-    return lo.join(hi, ["column_name", "p"]).select(
+    return picked.select(
         "column_name", "p", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("quantile")
     )
 
 
-def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per numeric column: count, mean, sample standard deviation, min, exact quartiles
-    (linear interpolation) and max, all as double except the count."""
-    long_df = long_form(df, cols, "double")
-    moments = long_df.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+def moments(counts: DataFrame) -> DataFrame:
+    """Per column from (column_name, value, n): count, mean, sample standard deviation
+    (null below two values), min and max.  The deviation uses the two-pass form: squared
+    distances from the mean, summed over distinct values."""
+    first = counts.groupBy("column_name").agg(
+        F.sum("n").alias("count"),
+        (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = exact_quantiles(long_df).groupBy("column_name").agg(
+    spread = (
+        counts.join(first.select("column_name", "mean"), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("m2"))
+    )
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("m2") / (F.col("count") - 1)))
+    return first.join(spread, "column_name").select(
+        "column_name", "count", "mean", std.alias("std"), "min", "max"
+    )
+
+
+def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Per numeric column: count, mean, sample standard deviation, min, exact quartiles
+    (linear interpolation) and max, all as double except the count.  The table is read
+    once, into per-column value counts that are checkpointed; every statistic is computed
+    from those."""
+    counts = checkpointed(value_counts_long(long_form(df, cols, "double")))
+    q = exact_quantiles(counts).groupBy("column_name").agg(
         *[
             F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
             for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
@@ -231,11 +280,11 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     )
     names = df.sparkSession.range(1).select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name")) for c in cols])))
     return (
-        names.join(moments, "column_name", "left")
+        names.join(moments(counts), "column_name", "left")
         .join(q, "column_name", "left")
         .select(
             "column_name",
-            F.coalesce("count", F.lit(0)).alias("count"),
+            F.coalesce("count", F.lit(0)).cast("long").alias("count"),
             "mean",
             "std",
             "min",
