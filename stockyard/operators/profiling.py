@@ -117,7 +117,7 @@ def distinct_values(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.02) -> DataFrame:
     """Per column: HyperLogLog++ estimate of distinct non-null values (relative standard
     deviation ``rsd``); one pass, constant memory per column."""
     cols = cols or df.columns

@@ -47,6 +47,7 @@ def test_report_text_lines(spark, sf01):
 
 
 def _frames(spark, closes_by_ticker, sector="S", industry_name="I", volumes=None):
+    """Prices and company rows made up for the test: one row per close, daily from 3 Jan 2005."""
     rows = []
     for t, closes in closes_by_ticker.items():
         for i, c in enumerate(closes):

@@ -71,6 +71,7 @@ def test_approx_quantiles_rank_error(spark, sf01):
 
 
 def test_exact_quantiles_small(spark):
+    # Values made up for the test.
     df = spark.createDataFrame([(None if v is None else float(v),) for v in [1, 2, 2, 3, 10, None]], "x double")
     (r,) = profiling.describe_numeric(df, ["x"]).collect()
     assert (r["count"], r["min"], r.q25, r.q50, r.q75, r["max"]) == (5, 1.0, 2.0, 2.0, 3.0, 10.0)

@@ -95,6 +95,7 @@ def test_year_partitioned_store_batches_and_rerun(spark, sf001):
 
 
 def test_late_rows_update_old_years(spark):
+    # Company and price rows made up for the test.
     stocks = spark.createDataFrame([("A", "NYSE", "A CO", "S", "I")], schemas.STOCKS)
     def row(d, c):
         return ("A", c, c, c, c, c, 10, d)

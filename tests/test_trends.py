@@ -52,7 +52,7 @@ def test_ticker_year_series_matches_sql(spark, sf01):
 
 
 def _changes_frame(spark, table):
-    """table: ticker -> {year: change}; one row per ticker-year."""
+    """table: ticker -> {year: change}; one row per ticker-year, made up for the test."""
     rows = [(t, y, float(c)) for t, ys in table.items() for y, c in ys.items()]
     return spark.createDataFrame(rows, "ticker string, year int, change double")
 

@@ -28,6 +28,7 @@ def test_yearly_jobs_match_sql(spark, data_root, folder, job, sql):
 
 
 def _prices(spark, rows):
+    """Price rows made up for the test."""
     return spark.createDataFrame(rows, schemas.PRICES)
 
 
