@@ -179,3 +179,18 @@ def test_trading_day_number_with_many_copies(spark):
     nums = sorted((r.day_number, r.date, r.close) for r in out)
     assert [n for n, _, _ in nums] == list(range(1, 28))
     assert nums[0][2] is None and nums[-1][1] == d2
+
+
+def test_refresh_outputs_match_jobs(spark, sf001):
+    from stockyard.plans import refresh
+    from stockyard.plans import trends as trend_jobs
+
+    out = {r.output: r.rows for r in refresh.end_to_end_refresh(spark, sf001).collect()}
+    prices, stocks, lines = read_prices(spark, sf001), read_stocks(spark, sf001), read_feed_lines(spark, sf001)
+    assert out["yearly_stock_stats"] == yearly.yearly_stock_stats(prices, stocks).count()
+    assert out["industry_yearly_report"] == industry.industry_yearly_report(prices, stocks).count()
+    assert out["industry_ticker_report"] == industry.industry_ticker_report(prices, stocks).count()
+    assert out["shared_trends_pairwise"] == trend_jobs.shared_trends_pairwise(spark, sf001).count()
+    assert out["quarantine"] == feed.quarantine_malformed_lines(lines).count()
+    assert out["delivered_prices"] == feed.read_price_files(lines).count()
+    assert out["merged_csv"] == plans.prepare_merged_dataset(spark, sf001).count()
