@@ -62,14 +62,19 @@ def _price_problem(f, expected):
     return None
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def feed_df(spark, sf01):
-    return read_feed_lines(spark, sf01)
+def feed_df(spark, folder):
+    return read_feed_lines(spark, folder)
 
 
 @pytest.fixture(scope="module")
-def raw(sf01):
-    return _lines(sf01)
+def raw(folder):
+    return _lines(folder)
 
 
 def test_drop_repeated_headers(feed_df, raw):
