@@ -1,5 +1,6 @@
 """Column expressions used across the library."""
 
+from stockyard.functions.dates import parse_year, year_of, year_prefix
 from stockyard.functions.numeric import (
     format_fixed,
     percent_change,
@@ -25,9 +26,12 @@ __all__ = [
     "parse_decimal",
     "parse_integer",
     "parse_iso_date",
+    "parse_year",
     "percent_change",
     "round_half_even",
     "round_half_up",
     "split_csv",
     "split_plain",
+    "year_of",
+    "year_prefix",
 ]

@@ -1,12 +1,14 @@
 """Cleaning, merged-table and row-level jobs."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard import schemas
 from stockyard.operators import cleaning, daily_rows, quality, yearly
 from stockyard.session import new_run_dir
-from stockyard.sources import sinks
+from stockyard.sources import catalog, sinks
 from stockyard.sources.tables import read_prices, read_stocks, table_path
 
 _NULLED = """
@@ -124,10 +126,17 @@ def merged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_with_year(spark: SparkSession, data_dir: str, table: str = "prices_with_year") -> DataFrame:
-    """Every price row with its calendar year, stored as the named table ``table`` (replaced
-    when the job runs again) and read back from it."""
-    yearly.prices_with_year(read_prices(spark, data_dir)).write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    """Every price row with its calendar year, stored as the named table ``table`` and read
+    back from it.  The table lives in a database of this run, under the shared work folder;
+    storing it again replaces it (the job stores it twice to show that a rerun replaces
+    rather than appends)."""
+    database = f"stockyard_{uuid.uuid4().hex[:10]}"
+    catalog.create_database(spark, database, f"{new_run_dir(spark, 'prices_with_year')}/{database}.db")
+    name = f"`{database}`.{table}"
+    rows = yearly.prices_with_year(read_prices(spark, data_dir))
+    for _ in range(2):
+        rows.write.mode("overwrite").saveAsTable(name)
+    return spark.table(name)
 
 
 def trading_day_number(spark: SparkSession, data_dir: str) -> DataFrame:
