@@ -1,5 +1,7 @@
 """Readers for the stored input tables (one Parquet dataset per table in a data folder)."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard import schemas
@@ -30,3 +32,13 @@ def read_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of delivered files: line_id, file, line_no, line."""
     return read_table(spark, data_dir, "feed_lines", schemas.FEED_LINES)
+
+
+def stream_source(data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) to read table ``name`` as a file stream.  A table stored as a
+    folder of Parquet files is streamed from that folder; a table stored as a single local
+    file is streamed from the data folder, restricted to that file's name."""
+    path = table_path(data_dir, name)
+    if "://" not in path and os.path.isfile(path):
+        return data_dir, f"{name}.parquet"
+    return path, "*.parquet"

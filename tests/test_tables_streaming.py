@@ -194,3 +194,16 @@ def test_refresh_outputs_match_jobs(spark, sf001):
     assert out["quarantine"] == feed.quarantine_malformed_lines(lines).count()
     assert out["delivered_prices"] == feed.read_price_files(lines).count()
     assert out["merged_csv"] == plans.prepare_merged_dataset(spark, sf001).count()
+
+
+def test_streaming_jobs_read_folder_tables(spark, sf001):
+    """The streaming jobs accept a data folder whose tables are folders of Parquet files."""
+    from stockyard.plans import streaming as stream_jobs
+
+    folder = tempfile.mkdtemp(prefix="folder-tables-")
+    for t in ("prices", "stocks", "feed_lines"):
+        spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).repartition(3).write.parquet(f"{folder}/{t}.parquet")
+    got = rows_of(stream_jobs.streaming_yearly_stats(spark, folder))
+    want = rows_of(yearly.yearly_stock_stats(read_prices(spark, sf001), read_stocks(spark, sf001)))
+    approx_equal_rows(got, want, tol=0.0)
+    assert stream_jobs.streaming_price_ingest(spark, folder).count() == feed.read_price_files(read_feed_lines(spark, sf001)).count()
