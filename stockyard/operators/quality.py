@@ -72,6 +72,33 @@ def price_quality_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def ticker_year_quality(prices: DataFrame) -> DataFrame:
+    """Per (ticker, year): rows, quoted rows (non-null close), null and zero closes, dates
+    with two or more distinct closes, rows with low above high, and whether the year has
+    the two and three quotes the pairwise and calendar trend readings ask for.  Built from
+    the daily bars, so a heavily re-delivered ticker is aggregated per date first."""
+    per_year = (
+        daily_bars(prices)
+        .withColumn("year", F.year("date"))
+        .groupBy("ticker", "year")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("quotes").alias("quotes"),
+            F.sum(F.col("rows") - F.col("quotes")).alias("null_close"),
+            F.sum("zero_closes").alias("zero_close"),
+            F.count_if(F.col("close_min") != F.col("close_max")).alias("conflicting_dates"),
+            F.sum("inverted").alias("inverted"),
+        )
+    )
+    return per_year.select(
+        "ticker",
+        "year",
+        *[F.col(c).cast("long").alias(c) for c in ("rows", "quotes", "null_close", "zero_close", "conflicting_dates", "inverted")],
+        (F.col("quotes") >= 2).alias("two_quotes"),
+        (F.col("quotes") >= 3).alias("three_quotes"),
+    )
+
+
 def latest_delivery(prices: DataFrame, order_cols: list[str]) -> DataFrame:
     """One row per (ticker, date): the row delivered last, where delivery order is given by
     ``order_cols`` (for example a file name and the row's position in it).  Grouping on

@@ -38,6 +38,19 @@ SELECT column_name, position, data_type, non_null, rows FROM (
   ], recursive := true), count(*) AS rows FROM prices)
 """
 
+TICKER_YEAR_QUALITY_SQL = """
+WITH d AS (
+  SELECT ticker, date, count(*) AS n, count(close) AS q, min(close) AS cmin, max(close) AS cmax,
+         count(*) FILTER (WHERE close = 0) AS z, count(*) FILTER (WHERE low > high) AS inv
+  FROM prices GROUP BY ticker, date
+)
+SELECT ticker, year(date)::INT AS year, sum(n)::BIGINT AS rows, sum(q)::BIGINT AS quotes,
+       sum(n - q)::BIGINT AS null_close, sum(z)::BIGINT AS zero_close,
+       count(*) FILTER (WHERE cmin <> cmax) AS conflicting_dates, sum(inv)::BIGINT AS inverted,
+       sum(q) >= 2 AS two_quotes, sum(q) >= 3 AS three_quotes
+FROM d GROUP BY ticker, year(date)
+"""
+
 PREVIEW_ROWS_SQL = """
 SELECT * FROM prices
 ORDER BY ticker NULLS FIRST, open NULLS FIRST, close NULLS FIRST, adj_close NULLS FIRST,
@@ -202,6 +215,11 @@ def repeated_stock_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_stock_tickers(read_stocks(spark, data_dir))
 
 
+def ticker_year_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and year: row counts that decide which years the trend readings use."""
+    return quality.ticker_year_quality(read_prices(spark, data_dir))
+
+
 def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: counts of rows that would distort yearly statistics."""
     return quality.price_quality_report(read_prices(spark, data_dir), read_stocks(spark, data_dir))

@@ -21,6 +21,7 @@ from stockyard.plans import profiling as plans
         (plans.repeated_stock_tickers, plans.REPEATED_STOCK_TICKERS_SQL),
         (plans.price_quality_report, plans.PRICE_QUALITY_REPORT_SQL),
         (plans.preview_rows, plans.PREVIEW_ROWS_SQL),
+        (plans.ticker_year_quality, plans.TICKER_YEAR_QUALITY_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
