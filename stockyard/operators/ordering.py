@@ -12,16 +12,21 @@ def rank_rows(df: DataFrame, order_cols, rank_col: str = "rank", group_cols=())
 
     The frame is range-partitioned by (group, order) and checkpointed, so each row keeps
     its partition and position; a very large group is spread over many partitions by the
-    range partitioner.  Each partition's segment of each group is counted (one small row
-    per segment), the segments of a group are ordered by partition to give each one its
+    range partitioner, and identical rows are told apart by a row id so that many copies of
+    one row are spread too.  Each partition's segment of each group is counted (one small
+    row per segment), the segments of a group are ordered by partition to give each one its
     count of earlier rows, and a row adds its position within its segment.  The group and
     ordering columns should form a unique key for a deterministic numbering; rows that tie
     on them get consecutive numbers in an arbitrary order.
     """
     group_cols = list(group_cols)
-    pid, pos = "_rank_pid", "_rank_pos"
+    pid, pos, tie = "_rank_pid", "_rank_pos", "_rank_tie"
+    # The row id taken before sorting breaks ties, so that even many identical copies of
+    # one row can be cut into several ranges by the range partitioner.
     placed = checkpointed(
-        df.orderBy(*group_cols, *order_cols)
+        df.withColumn(tie, F.monotonically_increasing_id())
+        .orderBy(*group_cols, *order_cols, tie)
+        .drop(tie)
         .withColumn(pid, F.spark_partition_id())
         .withColumn(pos, F.monotonically_increasing_id())
     )

@@ -64,3 +64,10 @@ def test_grouped_rank_spreads_a_large_group(spark):
         pairs = sorted((r.n, r.v) for r in out if r.g == g)
         assert [n for n, _ in pairs] == list(range(1, size + 1))
         assert [v for _, v in pairs] == sorted(v for _, v in pairs)
+
+
+def test_grouped_rank_numbers_identical_copies(spark):
+    # Many identical rows made up for the test, spread over partitions.
+    df = spark.range(4000).select(F.lit("hot").alias("g"), F.lit(1).alias("v")).repartition(8)
+    ranked = rank_rows(df, ["v"], rank_col="n", group_cols=["g"])
+    assert sorted(r.n for r in ranked.collect()) == list(range(1, 4001))
