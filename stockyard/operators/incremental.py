@@ -43,22 +43,29 @@ class YearPartitionedStore:
         return f"{self.root}/{name}"
 
     def add_batch(self, prices: DataFrame, batch_id: str) -> None:
-        """Store one batch of price rows and refresh the years it touches."""
-        parts = (
-            daily_bars(prices)
-            .withColumn("year", F.year("date"))
-            .withColumn("batch", F.lit(str(batch_id)))
-        )
-        activity = (
-            prices.groupBy("date", "ticker")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("volume").alias("volume"))
-            .withColumn("year", F.year("date"))
-            .withColumn("batch", F.lit(str(batch_id)))
-        )
-        _overwrite_partitions(parts, self.path("bars"), "year", "batch")
+        """Store one batch of price rows and refresh the years it touches.  Only the parts
+        the maintained reports need are stored: daily bars for the yearly and industry
+        reports, per (date, ticker) counts for the daily activity."""
+        batch = F.lit(str(batch_id))
+        written = None
+        if {"yearly_stats", "industry_report"} & set(self.reports):
+            parts = daily_bars(prices).withColumn("year", F.year("date")).withColumn("batch", batch)
+            _overwrite_partitions(parts, self.path("bars"), "year", "batch")
+            written = self.path("bars")
         if "daily_activity" in self.reports:
+            activity = (
+                prices.groupBy("date", "ticker")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("volume").alias("volume"))
+                .withColumn("year", F.year("date"))
+                .withColumn("batch", batch)
+            )
             _overwrite_partitions(activity, self.path("activity_parts"), "year", "batch")
-        touched = self.spark.read.parquet(self.path("bars")).where(F.col("batch") == str(batch_id)).select("year").distinct()
+            written = written or self.path("activity_parts")
+        if written is None:
+            return
+        touched = (
+            self.spark.read.parquet(written).where(F.col("batch") == str(batch_id)).select("year").distinct()
+        )
         self._refresh(touched)
 
     def _bars_for(self, touched: DataFrame) -> DataFrame:
@@ -66,14 +73,15 @@ class YearPartitionedStore:
         return merge_bars(stored.join(F.broadcast(touched), "year", "left_semi"))
 
     def _refresh(self, touched: DataFrame) -> None:
-        bars = self._bars_for(touched)
-        years = yearly_rollup(bars).cache()
-        if "yearly_stats" in self.reports:
-            stats = yearly.yearly_stock_stats(None, self.stocks, years=years, ordered=False)
-            _overwrite_partitions(stats, self.path("yearly_stats"), "year")
-        if "industry_report" in self.reports:
-            report = industry.industry_yearly_report(None, self.stocks, years=years)
-            _overwrite_partitions(report, self.path("industry_report"), "year")
+        if {"yearly_stats", "industry_report"} & set(self.reports):
+            years = yearly_rollup(self._bars_for(touched)).cache()
+            if "yearly_stats" in self.reports:
+                stats = yearly.yearly_stock_stats(None, self.stocks, years=years, ordered=False)
+                _overwrite_partitions(stats, self.path("yearly_stats"), "year")
+            if "industry_report" in self.reports:
+                report = industry.industry_yearly_report(None, self.stocks, years=years)
+                _overwrite_partitions(report, self.path("industry_report"), "year")
+            years.unpersist()
         if "daily_activity" in self.reports:
             parts = self.spark.read.parquet(self.path("activity_parts")).join(
                 F.broadcast(touched), "year", "left_semi"
@@ -89,7 +97,6 @@ class YearPartitionedStore:
                 )
             )
             _overwrite_partitions(activity, self.path("daily_activity"), "year")
-        years.unpersist()
 
     def read(self, report: str) -> DataFrame:
         """A maintained report as stored (the ``year`` partition column included)."""
