@@ -26,8 +26,8 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
 class YearPartitionedStore:
     """Partial daily bars per delivery batch plus reports kept per year, under ``root``.
 
-    Layout: ``root/bars`` (partitioned by year and batch) and one folder per maintained
-    report (partitioned by year).  ``stocks`` is the company list the reports look names
+    Layout: ``root/bars`` and ``root/activity_parts`` (partitioned by year and batch) and
+    one folder per maintained report (partitioned by year).  ``stocks`` is the company list the reports look names
     and industries up in.
     """
 

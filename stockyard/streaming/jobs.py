@@ -56,7 +56,7 @@ def maintain_reports(
     store = YearPartitionedStore(spark, store_root, stocks, reports=reports)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The store reads the micro-batch twice (daily bars and activity parts).
+        # The store may read the micro-batch more than once (daily bars, activity parts).
         batch = batch.persist()
         store.add_batch(batch, f"stream-{batch_id}")
         batch.unpersist()
