@@ -2,7 +2,7 @@
 
 Column-wise statistics are computed on a long form (column_name, value) of the table, so a
 single grouped aggregation serves every column and the work is spread over the cluster;
-nothing is collected to the driver.
+only small summaries (a few split points per column) are brought to Spark's driver.
 """
 
 from pyspark.sql import DataFrame, Window
