@@ -131,6 +131,23 @@ DESCRIBE_TEXT_SQL = " UNION ALL ".join(
 )
 
 
+def _input_profile_sql() -> str:
+    parts = []
+    for table, schema in (("prices", schemas.PRICES), ("stocks", schemas.STOCKS)):
+        dups = f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))"
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                f"'{f.dataType.simpleString()}' AS data_type, count(*) AS rows, count({f.name}) AS non_null, "
+                f"count(*) - count({f.name}) AS nulls, {dups} AS duplicates, "
+                f"count(DISTINCT {f.name}) AS distinct_values FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+INPUT_PROFILE_REPORT_SQL = _input_profile_sql()
+
+
 def preview_rows(spark: SparkSession, data_dir: str, table: str = "prices") -> DataFrame:
     """The first five rows of ``prices`` (or ``stocks``) ordered by all columns ascending,
     nulls first."""

@@ -22,6 +22,7 @@ from stockyard.plans import profiling as plans
         (plans.price_quality_report, plans.PRICE_QUALITY_REPORT_SQL),
         (plans.preview_rows, plans.PREVIEW_ROWS_SQL),
         (plans.ticker_year_quality, plans.TICKER_YEAR_QUALITY_SQL),
+        (plans.input_profile_report, plans.INPUT_PROFILE_REPORT_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
