@@ -41,5 +41,5 @@ def rank_rows(df: DataFrame, order_cols, rank_col: str = "rank", group_cols=())
     ranked = placed.join(offsets, [pid, *group_cols]).withColumn(
         rank_col, F.col("_before") + F.col(pos) - F.col("_first") + F.lit(1)
     )
-    out = ranked.drop(pid, pos, "_first", "_before")
+    out = ranked.select(*df.columns, rank_col)
     return out if group_cols else out.orderBy(rank_col)

@@ -70,6 +70,16 @@ SELECT ticker, open, close, adj_close, low, high, volume, date, year(date)::INT
 FROM prices
 """
 
+TRADING_DAY_NUMBER_SQL = """
+SELECT *, year(date)::INT AS year,
+       row_number() OVER (
+         PARTITION BY ticker, year(date)
+         ORDER BY date, open NULLS FIRST, close NULLS FIRST, adj_close NULLS FIRST,
+                  low NULLS FIRST, high NULLS FIRST, volume NULLS FIRST
+       ) AS day_number
+FROM prices
+"""
+
 YEARLY_RANGE_STATS_SQL = """
 WITH m AS (
   SELECT p.*, s.name, year(p.date)::INT AS year FROM prices p JOIN stocks s USING (ticker)

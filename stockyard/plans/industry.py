@@ -112,6 +112,20 @@ SELECT row_number() OVER (ORDER BY sector DESC, industry_change DESC, industry,
 FROM r
 """
 
+def _two_decimals(x: str) -> str:
+    return f"printf('%.2f', round_even(({x}) * 100.0, 0) / 100.0 + 0.0)"
+
+
+INDUSTRY_REPORT_TEXT_SQL = f"""
+WITH r AS ({INDUSTRY_YEARLY_REPORT_SQL})
+SELECT row_number() OVER (ORDER BY industry_change DESC, sector, industry, year) AS rank,
+       concat_ws(chr(9), coalesce(sector, ''), coalesce(industry, ''), coalesce(year::VARCHAR, ''),
+                 coalesce({_two_decimals('industry_change')}, ''), coalesce(top_gainer, ''),
+                 coalesce({_two_decimals('top_gain')}, ''), coalesce(most_traded, ''),
+                 coalesce(top_volume::VARCHAR, '')) AS line
+FROM r
+"""
+
 # Report line: the eight fields joined by tabs; changes with two decimals.
 REPORT_LINE_FIELDS = [
     "sector",

@@ -18,6 +18,7 @@ from stockyard.plans import industry as plans
         (plans.industry_most_traded, plans.INDUSTRY_MOST_TRADED_SQL),
         (plans.industry_ticker_report, plans.INDUSTRY_TICKER_REPORT_SQL),
         (plans.industry_sector_order_report, plans.INDUSTRY_SECTOR_ORDER_REPORT_SQL),
+        (plans.industry_report_text, plans.INDUSTRY_REPORT_TEXT_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

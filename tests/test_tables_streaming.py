@@ -26,6 +26,7 @@ from stockyard.streaming import jobs
         (plans.daily_year_endpoints, plans.DAILY_YEAR_ENDPOINTS_SQL),
         (plans.daily_ytd_change, plans.DAILY_YTD_CHANGE_SQL),
         (plans.prices_with_year, plans.PRICES_WITH_YEAR_SQL),
+        (plans.trading_day_number, plans.TRADING_DAY_NUMBER_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
