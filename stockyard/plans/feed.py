@@ -3,11 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockyard import schemas
 from stockyard.session import new_run_dir
 from stockyard.sources import feed
 from stockyard.sources.tables import read_feed_lines
 
 
+_CLEAN_SQL = "regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '^[ \\r]+|[ \\r]+$', '', 'g')"
+
+DROP_REPEATED_HEADERS_SQL = f"""
+SELECT line_id, file, line_no, line FROM feed_lines
+WHERE {_CLEAN_SQL} NOT IN ('{schemas.PRICES_HEADER}', '{schemas.STOCKS_HEADER}', '{schemas.MERGED_HEADER}')
+"""
+
+POSITIONAL_MERGED_FIELDS_SQL = f"""
+WITH l AS (
+  SELECT file, line_no, string_split(line, ';') AS f FROM feed_lines
+  WHERE file LIKE 'merged\\_%' ESCAPE '\\' AND line_no <> 1 AND line <> '{schemas.MERGED_HEADER}'
+)
+SELECT file, line_no, f[1] AS ticker, f[8] AS date_text, substr(f[8], 1, 4)::INT AS year,
+       TRY_CAST(f[3] AS DOUBLE) AS close, f[10] AS name, f[11] AS sector, f[12] AS industry
+FROM l
+WHERE len(f) >= 12 AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL AND regexp_matches(f[8], '^[0-9]{{4}}')
+"""
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed_lines(spark, data_dir)
 

@@ -1,3 +1,4 @@
+import math
 import os
 import tempfile
 
@@ -83,6 +84,8 @@ def approx_equal_rows(got, want, tol=1e-9):
             if isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (a, b)
+                elif math.isnan(x) or math.isnan(y):
+                    assert math.isnan(x) and math.isnan(y), (a, b)
                 else:
                     assert abs(x - y) <= tol * max(1.0, abs(x), abs(y)), (a, b)
             elif isinstance(x, (list, tuple)) or isinstance(y, (list, tuple)):

@@ -269,3 +269,14 @@ def test_delivered_file_counts(feed_df, raw):
             c[4] += 1
             c[{"field_count": 5, "bad_number": 6, "bad_date": 7}[reason]] += 1
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_feed_jobs_match_sql(spark, folder):
+    from conftest import approx_equal_rows, duck, rows_of
+    from stockyard.plans import feed as feed_jobs
+
+    for job, sql in (
+        (feed_jobs.drop_repeated_headers, feed_jobs.DROP_REPEATED_HEADERS_SQL),
+        (feed_jobs.positional_merged_fields, feed_jobs.POSITIONAL_MERGED_FIELDS_SQL),
+    ):
+        approx_equal_rows(rows_of(job(spark, folder)), duck(folder).execute(sql).fetchall(), tol=0.0)
