@@ -20,8 +20,8 @@ def connected_components(
     """Label every node with the smallest node of its component.
 
     ``links`` has columns (node, root), read as undirected edges.  Each round every node
-    takes the smallest label among itself and its neighbours; rounds repeat until no label
-    changes.  The label table is checkpointed every few rounds to keep the plan short.
+    takes the smallest label among itself and its neighbours, then the label of that label;
+    rounds repeat until no label changes.  The label table is checkpointed every few rounds to keep the plan short.
     Returns (node, component).
     """
     edges = checkpointed(
@@ -42,9 +42,15 @@ def connected_components(
             .agg(F.min("component").alias("offer"))
             .withColumnRenamed("src", "node")
         )
-        updated = labels.join(offered, "node", "left").select(
+        spread = labels.join(offered, "node", "left").select(
             "node", F.least("component", F.coalesce("offer", "component")).alias("component")
         )
+        # Shortcut: a node also takes its label's own label, so long chains of links
+        # settle in a number of rounds that grows with the log of their length.
+        parents = spread.select(F.col("node").alias("component"), F.col("component").alias("grand"))
+        updated = spread.join(parents, "component", "left").select(
+            "node", F.least("component", F.coalesce("grand", "component")).alias("component")
+        )
         if round_no % checkpoint_every == 0:
             updated = checkpointed(updated)
         else:

@@ -172,3 +172,11 @@ def test_common_years_of_matching_pairs(spark):
     pairs = trends.matching_pairs(trends.year_triples(ch))
     got = [(r.ticker_a, r.ticker_b, list(r.years), r.n) for r in trends.common_years(pairs, ch).collect()]
     assert got == [("A", "B", [2001, 2002, 2004], 3)]
+
+
+def test_connected_components_long_chain(spark):
+    # A chain of 60 links made up for the test: one component, smallest node first.
+    nodes = [f"N{i:03d}" for i in range(61)]
+    links = spark.createDataFrame([(b, a) for a, b in zip(nodes, nodes[1:])], "node string, root string")
+    got = {r.node: r.component for r in clusters.connected_components(links).collect()}
+    assert got == {n: "N000" for n in nodes}
