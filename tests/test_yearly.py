@@ -95,3 +95,45 @@ def test_range_stats_spread_and_null_name_group(spark):
     assert len(out) == 2
     assert {r.name for r in out} == {"ONE", None}
     assert all(r.range_percent == 300.0 and r.avg_volume == 2.0 for r in out)
+
+
+def _python_change(rows):
+    """First/last close per ticker-year by the rule: earliest/latest date among non-null
+    closes, smallest close first and largest last on a shared date."""
+    out = {}
+    by = {}
+    for t, c, d in rows:
+        if c is not None:
+            by.setdefault((t, d.year), []).append((d, c))
+    for key, quotes in by.items():
+        first_day = min(d for d, _ in quotes)
+        last_day = max(d for d, _ in quotes)
+        first = min(c for d, c in quotes if d == first_day)
+        last = max(c for d, c in quotes if d == last_day)
+        change = 0.0 if first == 0 else (last - first) / first * 100.0
+        out[key] = (first, last, change, len(quotes))
+    return out
+
+
+def test_yearly_change_random_rows_against_python(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rng = random.Random(5)
+    rows = []
+    # Price rows made up for the test, with null and zero closes and repeated dates.
+    for _ in range(400):
+        t = rng.choice(["A", "B", "C"])
+        d = datetime.date(rng.choice([2001, 2002]), rng.randint(1, 12), rng.randint(1, 28))
+        c = rng.choice([None, 0.0, 1.0, 2.5, 3.0, 10.0, 12.25])
+        rows.append((t, c, d))
+    df = spark.createDataFrame([(t, c, c, c, c, c, 1, d) for t, c, d in rows], schemas.PRICES)
+    got = {
+        (r.ticker, r.year): (r.first_close, r.last_close, r.change, r.quotes)
+        for r in yearly.yearly_endpoints(df)
+        .join(yearly.yearly_change(df), ["ticker", "year", "quotes"])
+        .select("ticker", "year", "first_close", "last_close", "change", F.col("quotes"))
+        .collect()
+    }
+    assert got == _python_change(rows)
