@@ -180,3 +180,24 @@ def test_connected_components_long_chain(spark):
     links = spark.createDataFrame([(b, a) for a, b in zip(nodes, nodes[1:])], "node string, root string")
     got = {r.node: r.component for r in clusters.connected_components(links).collect()}
     assert got == {n: "N000" for n in nodes}
+
+
+def test_pairwise_names_random_against_brute_force(spark):
+    import random
+
+    rng = random.Random(23)
+    table = {}
+    # Yearly changes made up for the test: few values, gaps, shared and one-sided years.
+    for t in range(18):
+        years = sorted(rng.sample(range(2000, 2010), rng.randint(3, 8)))
+        table[f"T{t:02d}"] = {y: float(rng.choice([0, 1])) for y in years}
+    name_of = {t: f"CO{int(t[1:]) % 12}" for t in table}
+    want = {}
+    for a, b, y1, y2, y3 in _brute_pairs(table):
+        sig = (y1, table[a][y1], y2, table[a][y2], y3, table[a][y3])
+        want.setdefault(sig, set()).update({name_of[a], name_of[b]})
+    want = {k: sorted(v) for k, v in want.items() if len(v) >= 2}
+    names = spark.createDataFrame(list(name_of.items()), "ticker string, name string")
+    out = trends.pairwise_shared_names(trends.year_triples(_changes_frame(spark, table)), names).collect()
+    got = {tuple(r[:6]): list(r.names) for r in out}
+    assert got == want and want
