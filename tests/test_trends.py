@@ -32,6 +32,7 @@ def _series(rows):
         (plans.trend_report_text, plans.TREND_REPORT_TEXT_SQL),
         (plans.trend_pair_common_years, plans.TREND_PAIR_COMMON_YEARS_SQL),
         (plans.trend_group_sizes, plans.TREND_GROUP_SIZES_SQL),
+        (plans.trend_clusters, plans.TREND_CLUSTERS_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
