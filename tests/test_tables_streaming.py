@@ -208,3 +208,26 @@ def test_streaming_jobs_read_folder_tables(spark, sf001):
     want = rows_of(yearly.yearly_stock_stats(read_prices(spark, sf001), read_stocks(spark, sf001)))
     approx_equal_rows(got, want, tol=0.0)
     assert stream_jobs.streaming_price_ingest(spark, folder).count() == feed.read_price_files(read_feed_lines(spark, sf001)).count()
+
+
+def test_store_rewrites_only_touched_years(spark):
+    # Company and price rows made up for the test.
+    stocks = spark.createDataFrame([("A", "NYSE", "A CO", "S", "I")], schemas.STOCKS)
+
+    def rows(day, close):
+        return spark.createDataFrame([("A", close, close, close, close, close, 10, day)], schemas.PRICES)
+
+    root = tempfile.mkdtemp(prefix="store-")
+    store = YearPartitionedStore(spark, root, stocks, reports=("yearly_stats",))
+    store.add_batch(rows(datetime.date(2001, 3, 1), 10.0).unionByName(rows(datetime.date(2002, 3, 1), 5.0)), "1")
+
+    def files(year):
+        folder = os.path.join(root, "yearly_stats", f"year={year}")
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    before_2001, before_2002 = files(2001), files(2002)
+    store.add_batch(rows(datetime.date(2002, 9, 1), 6.0), "2")
+    assert files(2001) == before_2001
+    assert files(2002) != before_2002
+    got = {r.year: r.percent_change for r in store.yearly_stats().collect()}
+    assert got == {2001: 0.0, 2002: 20.0}
