@@ -14,57 +14,38 @@ def group_links(groups: DataFrame, members_col: str = "tickers") -> DataFrame:
     ).distinct()
 
 
-def connected_components(
-    links: DataFrame, max_iterations: int = 200, checkpoint_every: int = 4
-) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``links`` has columns (node, root), read as undirected edges.  Each round every node
-    takes the smallest label among itself and its neighbours, then the label of that label;
-    rounds repeat until no label changes.  The label table is checkpointed every few rounds to keep the plan short.
-    Returns (node, component).
+    takes the smallest label among itself and its neighbours, then the label of that label,
+    so long chains of links settle in a number of rounds that grows with the log of their
+    length.  Rounds repeat until no label changes.  Each round's labels are checkpointed,
+    which keeps the plan short and survives lost executors.  Returns (node, component).
     """
-    edges = checkpointed(
-        links.select(F.col("node").alias("src"), F.col("root").alias("dst"))
-        .unionByName(links.select(F.col("root").alias("src"), F.col("node").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
+    both_ways = links.select(F.col("node").alias("src"), F.col("root").alias("dst")).unionByName(
+        links.select(F.col("root").alias("src"), F.col("node").alias("dst"))
     )
-    labels = checkpointed(
-        edges.groupBy("src")
-        .agg(F.least(F.col("src"), F.min("dst")).alias("component"))
-        .withColumnRenamed("src", "node")
-    )
-    for round_no in range(1, max_iterations + 1):
+    edges = checkpointed(both_ways.where("src is not null and dst is not null").distinct())
+    labels = edges.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("component"))
+    labels = checkpointed(labels.withColumn("changed", F.lit(True)))
+    while not labels.where("changed").isEmpty():
         offered = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src")
+            edges.join(labels.select(F.col("node").alias("dst"), "component"), "dst")
+            .groupBy(F.col("src").alias("node"))
             .agg(F.min("component").alias("offer"))
-            .withColumnRenamed("src", "node")
         )
-        spread = labels.join(offered, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component")
+        spread = labels.join(offered, "node").select(
+            "node", F.col("component").alias("before"), F.least("component", "offer").alias("component")
         )
-        # Shortcut: a node also takes its label's own label, so long chains of links
-        # settle in a number of rounds that grows with the log of their length.
         parents = spread.select(F.col("node").alias("component"), F.col("component").alias("grand"))
-        updated = spread.join(parents, "component", "left").select(
-            "node", F.least("component", F.coalesce("grand", "component")).alias("component")
-        )
-        if round_no % checkpoint_every == 0:
-            updated = checkpointed(updated)
-        else:
-            updated = updated.cache()
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "before"), "node")
-            .where(F.col("component") != F.col("before"))
-            .limit(1)
-            .count()
+        settled = F.least("component", "grand")
+        labels = checkpointed(
+            spread.join(parents, "component").select(
+                "node", settled.alias("component"), (settled != F.col("before")).alias("changed")
+            )
         )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_iterations} rounds")
+    return labels.select("node", "component")
 
 
 def components_with_size(labels: DataFrame) -> DataFrame:
