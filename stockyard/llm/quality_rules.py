@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from stockyard.session import checkpointed
 
 SPACE = r"[ \t-\r]"
-STEPS = 40  # thresholds tried per statistic
+# Thresholds tried for each measure: these quantiles of the poor and of the good texts.
+QUANTILES = [0.0, 0.001, 0.01, *(k / 20 for k in range(1, 20)), 0.99, 0.999, 1.0]
 
 
 def let(value: Column, body) -> Column:
@@ -87,6 +88,13 @@ def text_statistics(text: Column) -> Column:
     return let(F.coalesce(text, F.lit("")), counts)
 
 
+def with_statistics(documents: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and ``_statistics``.  They come out of a generator, so that Spark
+    computes them once for each text, whatever reads them afterwards."""
+    statistics = F.explode(F.array(text_statistics(F.col("text"))))
+    return documents.select(*columns, statistics.alias("_statistics"))
+
+
 def base_failed(s: Column) -> Column:
     """Too short, or mostly repetition."""
     return (s["n_words"] < 50) | (100 * s["n_repeat_words"] > 50 * s["n_words"])
@@ -162,13 +170,10 @@ def learn_rules(
     (1 or 0) and ``pruning`` (whether a row is kept for pruning).  A rule must find at least
     ``least_covered`` pruning texts that no rule before it found, with ``precision``."""
     value = F.col
-    cuts = labelled.agg(
-        *(
-            F.percentile_approx(name, [k / STEPS for k in range(1, STEPS)], 10_000).alias(name)
-            for name in MEASURES
-        )
-    ).first()
-    thresholds = {name: sorted(set(cuts[name] or [])) for name in MEASURES}
+    cuts = labelled.groupBy("poor").agg(
+        *(F.percentile_approx(name, QUANTILES, 10_000).alias(name) for name in MEASURES)
+    ).collect()
+    thresholds = {name: sorted({cut for row in cuts for cut in row[name] or ()}) for name in MEASURES}
     rules, left = [], labelled
     while len(rules) < most_rules:
         tests, rows = [], left.where("not pruning")
@@ -200,15 +205,15 @@ def labelled_measures(documents: DataFrame, labels: DataFrame, most_texts: int)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most_texts)
     )
+    chosen = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    s = F.col("_statistics")
     return checkpointed(
-        documents.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "poor", text_statistics(F.col("text")).alias("s"))
-        .where(~base_failed(F.col("s")))
+        with_statistics(chosen, "doc_id", "poor")
+        .where(~base_failed(s))
         .select(
             "poor",
             (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("pruning"),
-            *(measure(F.col("s")).alias(name) for name, measure in MEASURES.items()),
+            *(measure(s).alias(name) for name, measure in MEASURES.items()),
         )
     )
 
@@ -231,10 +236,10 @@ def judge_quality(documents: DataFrame, labels: DataFrame, most_texts: int = 12_
     fails the fixed checks.  Without labels of poor texts, only the fixed checks apply.
     """
     rules = learn_rules(labelled_measures(documents, labels, most_texts))
-    s = F.col("s")
+    s = F.col("_statistics")
     return (
-        documents.select("doc_id", text_statistics(F.col("text")).alias("s"))
-        .select("doc_id", "s.*", base_failed(s).alias("base_failed"), rejecting_rule(rules, s).alias("rule"))
+        with_statistics(documents, "doc_id")
+        .select("doc_id", "_statistics.*", base_failed(s).alias("base_failed"), rejecting_rule(rules, s).alias("rule"))
         .withColumn("rule", F.when(~F.col("base_failed"), F.col("rule")))
         .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
     )
@@ -245,7 +250,7 @@ def drop_poor(documents: DataFrame, labels: DataFrame, most_texts: int = 12_000)
     rules = learn_rules(labelled_measures(documents, labels, most_texts))
     s = F.col("_statistics")
     return (
-        documents.withColumn("_statistics", text_statistics(F.col("text")))
+        with_statistics(documents, "*")
         .where(~base_failed(s) & rejecting_rule(rules, s).isNull())
         .drop("_statistics")
     )
