@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.words import batch_word_hashes
+from stockyard.llm.words import batch_word_hashes, text_slices
 from stockyard.session import new_run_dir
 
 WORD_BITS = 20
@@ -25,49 +25,42 @@ WORDS = 1 << WORD_BITS
 START = 0  # stands before the first word of a text
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, pair, times) for each distinct word pair of each text of a batch."""
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the pair (previous word, word) of every word of some texts."""
     hashes, bounds = batch_word_hashes(texts)
     words = (hashes % np.uint64(WORDS - 1)).astype(np.int64) + 1
     before = np.append(START, words[:-1])[: len(words)]
     before[bounds[:-1][np.diff(bounds) > 0]] = START
-    pairs = ((before + 1) << WORD_BITS) | words
-    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    order = np.argsort(pairs, kind="stable")
-    order = order[np.argsort(text[order], kind="stable")]
-    text, pairs = text[order], pairs[order]
-    first = np.flatnonzero(np.append(True, (np.diff(pairs) != 0) | (np.diff(text) != 0))[: len(pairs)])
-    return text[first], pairs[first], np.diff(np.append(first, len(pairs)))
+    return np.repeat(np.arange(len(texts)), np.diff(bounds)), ((before + 1) << WORD_BITS) | words
 
 
-def batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, times) of the words and word pairs of each batch of texts, summed in the batch."""
+def slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, times) of the words and word pairs of each slice of texts."""
     for batch in batches:
-        _, pairs, times = word_pairs(batch.column("text"))
-        starts = np.count_nonzero(pairs >> WORD_BITS == START + 1)
-        keys = np.concatenate([pairs, pairs & (WORDS - 1), [START] if starts else []]).astype(np.int64)
-        first_words = times[pairs >> WORD_BITS == START + 1].sum()
-        every = np.concatenate([times, times, [first_words] if starts else []]).astype(np.int64)
-        order = np.argsort(keys, kind="stable")
-        keys, every = keys[order], every[order]
-        first = np.flatnonzero(np.append(True, np.diff(keys) != 0)[: len(keys)])
-        sums = np.add.reduceat(every, first) if len(first) else every
-        yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(sums)], ["key", "times"])
+        for start, length in text_slices(batch.column("text")):
+            _, pairs = word_pairs(batch.column("text").slice(start, length))
+            firsts = np.full(np.count_nonzero(pairs >> WORD_BITS == START + 1), START)
+            keys, times = np.unique(np.concatenate([pairs, pairs & (WORDS - 1), firsts]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["key", "times"])
 
 
 def document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, pair, times) rows; a text without words gives one row with a null pair."""
+    bits = 2 * WORD_BITS + 1
     for batch in batches:
-        text, pairs, times = word_pairs(batch.column("text"))
-        empty = np.setdiff1d(np.arange(batch.num_rows), text)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(pa.array(np.concatenate([text, empty]))),
-                pa.concat_arrays([pa.array(pairs), pa.nulls(len(empty), pa.int64())]),
-                pa.array(np.concatenate([times, np.zeros(len(empty), np.int64)]).astype(np.int32)),
-            ],
-            ["doc_id", "pair", "times"],
-        )
+        for start, length in text_slices(batch.column("text")):
+            part = batch.slice(start, length)
+            text, pairs = word_pairs(part.column("text"))
+            found, times = np.unique((text << bits) | pairs, return_counts=True)
+            empty = np.setdiff1d(np.arange(length), text)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id").take(pa.array(np.concatenate([found >> bits, empty]))),
+                    pa.concat_arrays([pa.array(found & ((1 << bits) - 1)), pa.nulls(len(empty), pa.int64())]),
+                    pa.array(np.concatenate([times, np.zeros(len(empty), np.int64)]).astype(np.int32)),
+                ],
+                ["doc_id", "pair", "times"],
+            )
 
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
@@ -79,7 +72,7 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     path = f"{new_run_dir(spark, 'language_model')}/counts"
-    counted = documents.select("text").mapInArrow(batch_counts, "key long, times long")
+    counted = documents.select("text").mapInArrow(slice_counts, "key long, times long")
     totals = counted.groupBy("key").agg(F.sum("times").alias("count"))
     totals.where((F.col("count") > 1) | (F.col("key") < WORDS)).write.parquet(path)
     return spark.read.parquet(path)

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 WORD_BYTES = bytes(
@@ -16,6 +17,7 @@ WORD_BYTES = bytes(
     for b in range(256)
 )
 PIECE_BYTES = 1 << 20
+SLICE_BYTES = 8 << 20
 
 
 def utf8_texts(column: pa.Array) -> Iterator[bytes]:
@@ -24,6 +26,18 @@ def utf8_texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_buffer().to_pybytes() if value.is_valid else b""
 
 
+def text_slices(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """(start, length) of runs of rows with a bounded amount of text, or with one text that is
+    larger, so that the memory a step needs does not depend on how rows are batched."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends, start = np.cumsum(sizes), 0
+    while start < len(column):
+        read = ends[start] - sizes[start]
+        end = max(start + 1, int(np.searchsorted(ends, read + SLICE_BYTES, "right")))
+        yield start, end - start
+        start = end
+
+
 def split_words(text: bytes) -> Iterator[list[bytes]]:
     """The words of a text, in lists of bounded size so that a very long text never
     becomes one long list."""
