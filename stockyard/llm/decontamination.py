@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found with suffix arrays of the documents.
 
-Each batch of documents is a shard with a suffix array of its own.  Every window of every
+Each slice of the documents is a shard with a suffix array of its own.  Every window of every
 benchmark text is looked up in it by binary search, which gives all places where the window
 stands word for word.  Words that the benchmark never uses cannot be part of a match, so a
 shard's array holds only runs of known words that are long enough for a whole window.
@@ -13,11 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.words import batch_word_hashes, word_hashes
+from stockyard.llm.words import batch_word_hashes, text_slices, word_hashes
 
 MATCHES = (
     "struct<n_words:long,n_hit:long,spans:array<struct<start:long,length:long>>,items:array<string>>"
 )
+MATCH_TYPE = pa.struct(
+    [
+        ("n_words", pa.int64()),
+        ("n_hit", pa.int64()),
+        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
+        ("items", pa.list_(pa.string())),
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -127,8 +135,8 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner], owner
 
 
-def match_batch(texts: pa.Array, benchmark: Benchmark) -> list[dict]:
-    """The matches of each text of a batch, as in ``MATCHES``."""
+def match_texts(texts: pa.Array, benchmark: Benchmark) -> list[dict]:
+    """The matches of each text of a shard, as in ``MATCHES``."""
     words, bounds = batch_word_hashes(texts)
     change = np.zeros(len(words) + 1, np.int64)
     found = [np.zeros((0, 2), np.int64)]
@@ -179,14 +187,8 @@ def benchmark_matches(
 
     @F.arrow_udf(MATCHES)
     def matched(texts: pa.Array) -> pa.Array:
-        return pa.array(match_batch(texts, shared.value), pa.struct(
-            [
-                ("n_words", pa.int64()),
-                ("n_hit", pa.int64()),
-                ("spans", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
-                ("items", pa.list_(pa.string())),
-            ]
-        ))
+        parts = (match_texts(texts.slice(*part), shared.value) for part in text_slices(texts))
+        return pa.array([row for part in parts for row in part], MATCH_TYPE)
 
     return matched(text)
 

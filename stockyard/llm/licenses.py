@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.llm.decontamination import known_runs, word_numbers
-from stockyard.llm.words import batch_word_hashes, word_hashes
+from stockyard.llm.words import batch_word_hashes, text_slices, word_hashes
 
 # Names of licences and their labels.
 PHRASES = {
@@ -228,7 +228,8 @@ def find_licenses(
         "spans:array<struct<label:string,start:long,length:long,score:double>>>"
     )
     def found(texts: pa.Array) -> pa.Array:
-        return scanner.scan(texts)
+        parts = [scanner.scan(texts.slice(*part)) for part in text_slices(texts)]
+        return pa.concat_arrays([pa.array([], FOUND), *parts])
 
     return found(text)
 

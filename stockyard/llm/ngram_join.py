@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.words import batch_word_hashes, mix, window_hashes
+from stockyard.llm.words import batch_word_hashes, mix, text_slices, window_hashes
 from stockyard.operators.clusters import connected_components
 from stockyard.session import checkpointed
 
@@ -79,19 +79,21 @@ def same_texts(documents: DataFrame, size: int, length: int) -> DataFrame:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = ngram_sets(batch.column("text"), size)
-            full = [own for own in sets if len(own)]
-            nodes = forest_nodes(full, length).view(np.int64)
-            ends = np.cumsum([0, *(TREES * (len(own) > 0) for own in sets)]).astype(np.int32)
-            content = [xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(content, pa.binary()),
-                    pa.ListArray.from_arrays(ends, nodes.ravel()),
-                ],
-                ["doc_id", "content", "nodes"],
-            )
+            for start, rows in text_slices(batch.column("text")):
+                part = batch.slice(start, rows)
+                sets = ngram_sets(part.column("text"), size)
+                full = [own for own in sets if len(own)]
+                nodes = forest_nodes(full, length).view(np.int64)
+                ends = np.cumsum([0, *(TREES * (len(own) > 0) for own in sets)]).astype(np.int32)
+                content = [xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"),
+                        pa.array(content, pa.binary()),
+                        pa.ListArray.from_arrays(ends, nodes.ravel()),
+                    ],
+                    ["doc_id", "content", "nodes"],
+                )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return (
@@ -109,8 +111,9 @@ def shared_ngrams(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray)
     order = np.argsort(ngram, kind="stable")
     owner, ngram = owner[order], np.unique(ngram[order], return_inverse=True)[1]
     common = np.zeros((len(rows), len(columns)), np.float32)
-    step = max(64, (1 << 23) // len(sets))
-    for first in range(0, int(ngram.max(initial=-1)) + 1, step):
+    shared = int(ngram.max(initial=-1)) + 1
+    step = min(shared, max(64, (1 << 23) // len(sets)))
+    for first in range(0, shared, max(step, 1)):
         low, high = np.searchsorted(ngram, [first, first + step])
         held = np.zeros((len(sets), step), np.float32)
         held[owner[low:high], ngram[low:high] - first] = 1
