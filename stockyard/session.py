@@ -1,5 +1,6 @@
 """Session settings and the shared work folder used for written results and checkpoints."""
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder.  Every run gets
     its own folder, so no earlier output is ever removed."""
     return f"{work_root(spark)}/stockyard/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where it was imported here.
+    On a cluster it comes with the job (``--py-files``) or is installed."""
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", folder)
