@@ -9,7 +9,7 @@ each piece of each document.
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.llm import decontamination, ngram_join, packing, quality_rules, token_counts, toxicity
-from stockyard.llm.jobs import VOCABULARY
+from stockyard.llm.jobs import VOCABULARY, read_documents
 from stockyard.session import new_run_dir
 from stockyard.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared work folder as Parquet and read again, so a stage that fails or loses executors
     never repeats the stages before it."""
     folder = new_run_dir(spark, "corpus_pipeline")
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"
         stage(spark, docs, data_dir).write.parquet(path)

@@ -15,38 +15,44 @@ from stockyard.llm import (
     toxicity,
     url_filters,
 )
+from stockyard.session import share_package
 from stockyard.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    share_package(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over 2048 tokens."""
     definition = token_counts.tokenizer_file(VOCABULARY)
-    return token_counts.token_counts(read_table(spark, data_dir, "documents"), definition)
+    return token_counts.token_counts(read_documents(spark, data_dir), definition)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document, joined on five-word n-grams at 0.8."""
-    return ngram_join.ngram_join(read_table(spark, data_dir, "documents"))
+    return ngram_join.ngram_join(read_documents(spark, data_dir))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     definition = token_counts.tokenizer_file(VOCABULARY)
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), definition)
+    return packing.pack_documents(read_documents(spark, data_dir), definition)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and quality verdict of every document."""
     return quality_rules.judge_quality(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+        read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     )
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle over 24 shards."""
-    return sharding.shard_documents(read_table(spark, data_dir, "documents"))
+    return sharding.shard_documents(read_documents(spark, data_dir))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +66,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = decontamination.benchmark_matches(F.col("text"), benchmark)
     found = F.col("found")
     return (
-        read_table(spark, data_dir, "documents")
+        read_documents(spark, data_dir)
         .select("doc_id", matches.alias("found"))
         .select(
             "doc_id",
@@ -77,15 +83,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return toxicity.toxicity_report(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+        read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence names and notices in every document."""
-    return licenses.license_report(read_table(spark, data_dir, "documents"))
+    return licenses.license_report(read_documents(spark, data_dir))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document under counts of the whole corpus."""
-    return language_model.backoff_scores(read_table(spark, data_dir, "documents"))
+    return language_model.backoff_scores(read_documents(spark, data_dir))
