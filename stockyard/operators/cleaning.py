@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stockyard import schemas
 from stockyard.functions.text import nullify_markers
-from stockyard.operators.joins import join_lookup
 
 
 def nullify_stock_markers(stocks: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def prepare_merged(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
     Columns: the 8 price columns, then exchange, name, sector, industry.  No dedup, no order.
     """
-    merged = join_lookup(prices, classified_stocks(stocks), "ticker")
+    merged = prices.join(classified_stocks(stocks), "ticker")
     return merged.select(*schemas.MERGED_COLUMNS)
 
 

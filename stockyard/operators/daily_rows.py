@@ -1,11 +1,9 @@
 """Row-level views: every price row with figures of its ticker-year attached.
 
-The ticker-year figures come from the roll-up (one row per ticker-year) and are joined
-back to the rows.  The roll-up is itself the result of a shuffle, so adaptive execution
-knows its real size before the join runs: when it is small (tickers times years) the join
-becomes a broadcast join and the rows are never shuffled; when it is not, the join stays a
-sort-merge join and adaptive skew handling splits the partition of a ticker-year holding
-many rows.  No separate pass is spent on checking the size.
+The ticker-year figures come from the roll-up (one row per ticker-year), which is stored and
+then joined back to the rows.  As a stored table it has a known size and no partitioning of its
+own: when it is small Spark broadcasts it and the rows are never shuffled, and when it is not,
+adaptive execution splits the partition of a ticker-year that holds many rows.
 """
 
 from pyspark.sql import DataFrame
@@ -14,12 +12,15 @@ from pyspark.sql import functions as F
 from stockyard.functions.numeric import percent_change
 from stockyard.operators.daily import ticker_years
 from stockyard.operators.ordering import rank_rows
+from stockyard.session import stored
 
 
 def daily_year_endpoints(prices: DataFrame) -> DataFrame:
     """Every price row (repeats kept) with year and its ticker-year's first and last close
     (null when the ticker-year has no non-null close)."""
-    ends = ticker_years(prices).select("ticker", "year", "first_close", "last_close")
+    ends = stored(
+        ticker_years(prices).select("ticker", "year", "first_close", "last_close"), "ticker_year_closes"
+    )
     rows = prices.select("ticker", "date", "close", "volume", F.year("date").alias("year"))
     return rows.join(ends, ["ticker", "year"], "left").select(
         "ticker", "date", "close", "volume", "year", "first_close", "last_close"
@@ -30,9 +31,8 @@ def daily_ytd_change(prices: DataFrame) -> DataFrame:
     """Every row with a non-null close, with year, the ticker-year's first close, the
     year-to-date percent change of the row's close, and the ticker-year's volume over rows
     with a non-null close."""
-    ends = ticker_years(prices).select(
-        "ticker", "year", "first_close", F.col("volume_sum_quoted").alias("year_volume")
-    )
+    volume = F.col("volume_sum_quoted").alias("year_volume")
+    ends = stored(ticker_years(prices).select("ticker", "year", "first_close", volume), "ticker_year_volumes")
     rows = prices.where(F.col("close").isNotNull()).select(
         "ticker", "date", "close", F.year("date").alias("year")
     )

@@ -5,8 +5,8 @@ kept in the store are recomputed only for the years the batch touches and writte
 with dynamic partition overwrite, so other years are never rewritten.  Writing a batch
 again (a rerun, or a micro-batch replayed after a failure) replaces its own partitions, so
 results never count a batch twice.  Late rows for old years simply touch those years.
-The maintained reports hold one row per ticker-year (or industry-year, or date), so each
-is gathered into one file per year before it is written.
+Before a report is written its rows are gathered by year, a large year being spread over
+several tasks and files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,10 +79,10 @@ class YearPartitionedStore:
             years = yearly_rollup(self._bars_for(touched)).cache()
             if "yearly_stats" in self.reports:
                 stats = yearly.yearly_stock_stats(None, self.stocks, years=years, ordered=False)
-                _overwrite_partitions(stats.repartition("year"), self.path("yearly_stats"), "year")
+                _overwrite_partitions(stats.hint("rebalance", "year"), self.path("yearly_stats"), "year")
             if "industry_report" in self.reports:
                 report = industry.industry_yearly_report(None, self.stocks, years=years)
-                _overwrite_partitions(report.repartition("year"), self.path("industry_report"), "year")
+                _overwrite_partitions(report.hint("rebalance", "year"), self.path("industry_report"), "year")
             years.unpersist()
         if "daily_activity" in self.reports:
             parts = self.spark.read.parquet(self.path("activity_parts")).join(
@@ -98,7 +98,7 @@ class YearPartitionedStore:
                     F.sum("volume").alias("volume"),
                 )
             )
-            _overwrite_partitions(activity.repartition("year"), self.path("daily_activity"), "year")
+            _overwrite_partitions(activity.hint("rebalance", "year"), self.path("daily_activity"), "year")
 
     def read(self, report: str) -> DataFrame:
         """A maintained report as stored (the ``year`` partition column included)."""

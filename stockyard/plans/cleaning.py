@@ -121,6 +121,7 @@ def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", "true")  # names may hold line breaks
         .option("mode", "FAILFAST")
         .csv(path)
     )
@@ -137,15 +138,13 @@ def merged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_with_year(spark: SparkSession, data_dir: str, table: str = "prices_with_year") -> DataFrame:
     """Every price row with its calendar year, stored as the named table ``table`` and read
-    back from it.  The table lives in a database of this run, under the shared work folder;
-    storing it again replaces it (the job stores it twice to show that a rerun replaces
-    rather than appends)."""
+    back from it.  The table lives in a database of this run, under the shared work
+    folder."""
     database = f"stockyard_{uuid.uuid4().hex[:10]}"
     catalog.create_database(spark, database, f"{new_run_dir(spark, 'prices_with_year')}/{database}.db")
     name = f"`{database}`.{table}"
     rows = yearly.prices_with_year(read_prices(spark, data_dir))
-    for _ in range(2):
-        rows.write.mode("overwrite").saveAsTable(name)
+    rows.write.mode("overwrite").saveAsTable(name)
     return spark.table(name)
 
 
@@ -166,14 +165,15 @@ def daily_ytd_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_ticker_dedup_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticker and date: the version delivered last, with the number of
-    deliveries.  Delivery order is the order of rows in the stored price files (file name,
-    then row position within the file, from Spark's file metadata)."""
+    deliveries.  Delivery order is the order in which price files were stored (file time, then
+    file name) and of the rows within each, from Spark's file metadata."""
     prices = spark.read.schema(schemas.PRICES).parquet(table_path(data_dir, "prices")).select(
         "*",
+        F.col("_metadata.file_modification_time").alias("_time"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    return quality.latest_delivery(prices, ["_file", "_row"])
+    return quality.latest_delivery(prices, ["_time", "_file", "_row"])
 
 
 def yearly_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:

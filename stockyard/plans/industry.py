@@ -210,5 +210,5 @@ def industry_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "industry_ticker_report")
     sinks.write_csv(out, folder, header=False)
     schema = "sector string, industry string, year int, ticker string, industry_change double, peak_gain double, total_volume bigint"
-    written = spark.read.schema(schema).options(quote='"', escape='"').csv(folder)
+    written = spark.read.schema(schema).options(quote='"', escape='"', multiLine=True).csv(folder)
     return written.orderBy(F.desc("industry_change"), "sector", "industry", "year", "ticker")

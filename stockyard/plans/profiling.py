@@ -240,3 +240,18 @@ def ticker_year_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker: counts of rows that would distort yearly statistics."""
     return quality.price_quality_report(read_prices(spark, data_dir), read_stocks(spark, data_dir))
+
+
+def preview_stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first rows of the company list."""
+    return preview_rows(spark, data_dir, "stocks")
+
+
+def profile_stock_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the company list: its type, non-null values and the row count."""
+    return profile_columns(spark, data_dir, "stocks")
+
+
+def stock_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the company list: how many values are null."""
+    return null_counts(spark, data_dir, "stocks")

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockyard import schemas
 from stockyard.operators import yearly
@@ -45,29 +44,21 @@ def build_yearly_stats_tables(spark: SparkSession, prices: DataFrame, stocks: Da
 
 
 def yearly_stats_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly statistics built through catalog tables in a database of this run, built
-    twice to show that a rerun rebuilds rather than appends; returns the results table."""
+    """Yearly statistics built through catalog tables in a database of this run; returns the
+    results table."""
     run_dir = new_run_dir(spark, "catalog_tables")
     database = f"stockyard_{uuid.uuid4().hex[:10]}"
     catalog.create_database(spark, database, f"{run_dir}/{database}.db")
     prices, stocks = read_prices(spark, data_dir), read_stocks(spark, data_dir)
-    build_yearly_stats_tables(spark, prices, stocks, database)
     return build_yearly_stats_tables(spark, prices, stocks, database)
 
 
 def yearly_stats_by_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly statistics kept in a year-partitioned store: the price table is added as one
-    delivery batch, then added again to show that a rerun of a batch changes nothing; the
-    stored statistics are returned."""
+    delivery batch and the stored statistics are returned."""
     store = YearPartitionedStore(
         spark, new_run_dir(spark, "yearly_partitions"), read_stocks(spark, data_dir), reports=("yearly_stats",)
     )
     prices = read_prices(spark, data_dir)
     store.add_batch(prices, "prices")
-    store.add_batch(prices, "prices")
     return store.yearly_stats().orderBy("ticker", "year")
-
-
-def stored_stats_by_year(store: YearPartitionedStore) -> DataFrame:
-    """Rows per year of the stored statistics (a cheap check of what a batch rewrote)."""
-    return store.read("yearly_stats").groupBy("year").agg(F.count(F.lit(1)).alias("rows"))

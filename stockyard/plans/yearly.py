@@ -78,12 +78,6 @@ LEFT JOIN ends e ON e.ticker = s.ticker AND e.year = s.year
 ORDER BY s.ticker, s.year
 """
 
-PRICES_WITH_YEAR_SQL = """
-SELECT ticker, open, close, adj_close, low, high, volume, date, year(date)::INT AS year
-FROM prices
-"""
-
-
 def yearly_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker-year: first and last close and date, and the number of quotes."""
     return yearly.yearly_endpoints(read_prices(spark, data_dir))
@@ -106,5 +100,5 @@ def yearly_stock_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = yearly.yearly_stock_stats(read_prices(spark, data_dir), read_stocks(spark, data_dir))
     folder = new_run_dir(spark, "yearly_stock_stats")
     sinks.write_tsv(stats, folder)
-    written = spark.read.schema(YEARLY_STATS_SCHEMA).options(sep="\t", quote='"', escape='"').csv(folder)
+    written = spark.read.schema(YEARLY_STATS_SCHEMA).options(sep="\t", quote='"', escape='"', multiLine=True).csv(folder)
     return written.orderBy("ticker", "year")

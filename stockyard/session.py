@@ -1,6 +1,7 @@
 """Session settings and the shared work folder used for written results and checkpoints."""
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +46,17 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written results.
 
-    It is the folder named by ``spark.checkpoint.dir`` (or set on the context).  When the
-    session names none, a folder under the catalog's warehouse directory is used and set
-    as the checkpoint folder; the warehouse is the storage the cluster already shares for
-    its tables, so this is never a machine-local temporary folder on a cluster.
+    It is the folder named by ``spark.checkpoint.dir`` (or set on the context).  A session on
+    one machine may name none; a folder under the catalog's warehouse directory is then used.
+    On a cluster that folder might be local to one machine, so a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             root = f"{warehouse.rstrip('/')}/_stockyard_work"
         sc.setCheckpointDir(root)
@@ -75,6 +77,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/stockyard/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back as a plain table, whose size
+    Spark knows: a join then broadcasts it when small and splits skewed keys when not."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers on this machine import the package from where it was imported here.
     On a cluster it comes with the job (``--py-files``) or is installed."""

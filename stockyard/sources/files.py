@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockyard import schemas
+from stockyard.functions.text import split_plain
 from stockyard.sources import feed
 
 
@@ -68,7 +69,7 @@ def read_lines(spark: SparkSession, path) -> DataFrame:
 
 def read_text_fields(spark: SparkSession, path, sep: str, positions: dict[str, int]) -> DataFrame:
     """Fields picked by 0-based position from lines split on every ``sep`` (no quoting)."""
-    parts = F.split(F.col("value"), sep, -1)
+    parts = split_plain("value", sep)
     return spark.read.text(path).select(*[F.get(parts, i).alias(name) for name, i in positions.items()])
 
 

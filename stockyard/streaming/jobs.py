@@ -17,7 +17,7 @@ from stockyard.sources import feed
 
 
 def price_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 64
 ) -> DataFrame:
     """Price rows of the Parquet files in ``folder`` (matching ``file_glob``) as a stream."""
     reader = spark.readStream.schema(schemas.PRICES).option("pathGlobFilter", file_glob)
@@ -27,7 +27,7 @@ def price_stream(
 
 
 def line_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 64
 ) -> DataFrame:
     """Delivered lines (line_id, file, line_no, line) of Parquet files in ``folder``."""
     reader = spark.readStream.schema(schemas.FEED_LINES).option("pathGlobFilter", file_glob)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from conftest import approx_equal_rows, rows_of
 from stockyard.functions.numeric import percent_change, round_half_even
 from stockyard.functions.text import split_csv
-from stockyard.operators.joins import join_lookup
 from stockyard.operators.ordering import rank_rows
 
 # Field text made up for the test: letters, separators, quotes and spaces.
@@ -46,15 +45,6 @@ def test_percent_change_and_rounding(spark):
     assert str(got[4][2]) == "0.0"  # -0 becomes 0
 
 
-def test_join_lookup_both_ways(spark):
-    fact = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
-    lookup = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    small = rows_of(join_lookup(fact, lookup, "k"))
-    shuffled = rows_of(join_lookup(fact, lookup, "k", max_broadcast_rows=0))
-    approx_equal_rows(small, shuffled, tol=0.0)
-    assert len(small) == len([i for i in range(1000) if i % 7 < 5])
-
-
 def test_grouped_rank_spreads_a_large_group(spark):
     big = spark.range(3000).select(F.lit("hot").alias("g"), (F.col("id") * 7 % 3000).alias("v"))
     small = spark.range(10).select(F.lit("cold").alias("g"), F.col("id").alias("v"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from conftest import approx_equal_rows, duck, rows_of
 from stockyard import schemas
-from stockyard.operators import industry, yearly
+from stockyard.operators import daily_rows, industry, yearly
 from stockyard.operators.incremental import YearPartitionedStore
 from stockyard.plans import cleaning as plans
 from stockyard.plans import tables as table_jobs
 from stockyard.sources import feed
+from stockyard.sources.files import read_text_fields
 from stockyard.sources.tables import read_feed_lines, read_prices, read_stocks
 from stockyard.streaming import jobs
 
@@ -40,9 +41,7 @@ def test_cleaning_jobs_match_sql(spark, data_root, folder, job, sql):
 def test_range_stats_json(spark, sf01):
     got = rows_of(plans.yearly_range_stats(spark, sf01))
     want = duck(sf01).execute(plans.YEARLY_RANGE_STATS_SQL).fetchall()
-    # Both round half away from zero; the engines may differ on the last digit of a tie
-    # they see differently in binary, so allow one unit in the last rounded place.
-    approx_equal_rows(got, want, tol=0.011)
+    approx_equal_rows(got, want, tol=0.0)
 
 
 def test_trading_day_numbers(spark, data_root):
@@ -65,6 +64,41 @@ def test_dedup_view_one_row_per_day(spark, data_root):
     assert out.agg(F.sum("deliveries")).first()[0] == read_prices(spark, d).count()
 
 
+def test_dedup_view_takes_the_later_delivery(spark, tmp_path):
+    # Made-up prices of one day, delivered twice; the later file sorts first by name.
+    folder = tmp_path / "prices.parquet"
+    folder.mkdir()
+    for name, close, stored_at in (("b", 10.0, 1_000), ("a", 11.0, 2_000)):
+        source = str(tmp_path / name)
+        row = [("AAA", 1.0, close, 1.0, 1.0, 1.0, 5, datetime.date(2015, 1, 2))]
+        spark.createDataFrame(row, schemas.PRICES).coalesce(1).write.parquet(source)
+        (part,) = (tmp_path / name).glob("part-*.parquet")
+        target = folder / f"{name}.parquet"
+        target.write_bytes(part.read_bytes())
+        os.utime(target, (stored_at, stored_at))
+    (found,) = plans.hot_ticker_dedup_view(spark, str(tmp_path)).collect()
+    assert (found["close"], found["deliveries"]) == (11.0, 2)
+
+
+def test_text_fields_with_a_pattern_character(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("a|b|c\nd||\n")
+    fields = read_text_fields(spark, str(tmp_path / "lines.txt"), "|", {"first": 0, "last": 2})
+    assert sorted(map(tuple, fields.collect())) == [("a", "c"), ("d", "")]
+
+
+@pytest.mark.parametrize("job", [daily_rows.daily_year_endpoints, daily_rows.daily_ytd_change])
+def test_rows_of_a_hot_ticker_year_are_not_shuffled(spark, job):
+    # Made-up prices, nine tenths of them in one ticker-year.
+    prices = spark.range(20_000).select(
+        F.when(F.col("id") % 10 > 0, "HOT").otherwise(F.concat(F.lit("T"), F.col("id") % 97)).alias("ticker"),
+        *(F.lit(1.0 + k).alias(c) for k, c in enumerate(["open", "close", "adj_close", "low", "high"])),
+        F.lit(5).cast("long").alias("volume"),
+        F.date_add(F.lit(datetime.date(2015, 1, 1)), (F.col("id") % 300).cast("int")).alias("date"),
+    )
+    plan = job(prices)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_catalog_tables_rerun(spark, sf001):
     got = rows_of(table_jobs.yearly_stats_catalog_tables(spark, sf001))
     want = rows_of(yearly.yearly_stock_stats(read_prices(spark, sf001), read_stocks(spark, sf001)))
