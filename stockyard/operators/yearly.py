@@ -125,3 +125,47 @@ def yearly_range_stats(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 def prices_with_year(prices: DataFrame) -> DataFrame:
     """Every price row with its calendar year added."""
     return prices.withColumn("year", F.year("date"))
+
+
+def adjusted_yearly_change(prices: DataFrame) -> DataFrame:
+    """Per ticker and year with a close or an adjusted close: the first-to-last percent change
+    of either, null for one without values.  The adjusted change counts dividends and splits."""
+
+    def changes(values: DataFrame, name: str) -> DataFrame:
+        return ticker_years(values).select(
+            "ticker", "year", percent_change("first_close", "last_close").alias(name)
+        )
+
+    adjusted = changes(prices.withColumn("close", F.col("adj_close")), "adj_change")
+    return changes(prices, "change").join(adjusted, ["ticker", "year"]).where(
+        F.col("change").isNotNull() | F.col("adj_change").isNotNull()
+    )
+
+
+def exchange_yearly_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per exchange and year: its quoted members, the percent change of a basket with one share
+    of each, and the member with the largest change (the smallest ticker of several)."""
+    listed = (
+        stocks.where("exchange is not null and exchange not in ('', 'N/A', 'NaN')")
+        .select("ticker", F.upper("exchange").alias("exchange"))
+        .distinct()
+    )
+    years = ticker_years(prices).where(F.col("first_close").isNotNull())
+    loss = -percent_change("first_close", "last_close")
+    return (
+        years.join(listed, "ticker")
+        .groupBy("exchange", "year")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            percent_change(F.sum("first_close"), F.sum("last_close")).alias("exchange_change"),
+            F.min(F.struct(loss.alias("loss"), "ticker")).alias("top"),
+        )
+        .select(
+            "exchange",
+            "year",
+            "members",
+            "exchange_change",
+            F.col("top.ticker").alias("top_gainer"),
+            (F.lit(0.0) - F.col("top.loss")).alias("top_gain"),
+        )
+    )

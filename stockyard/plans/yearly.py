@@ -102,3 +102,48 @@ def yearly_stock_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_tsv(stats, folder)
     written = spark.read.schema(YEARLY_STATS_SCHEMA).options(sep="\t", quote='"', escape='"', multiLine=True).csv(folder)
     return written.orderBy("ticker", "year")
+
+
+ADJUSTED_YEARLY_CHANGE_SQL = """
+WITH quoted AS (
+  SELECT ticker, year(date)::INTEGER AS year, date, close, adj_close FROM prices
+), ends AS (
+  SELECT ticker, year,
+    first(close ORDER BY date, close) FILTER (close IS NOT NULL) AS c1,
+    first(close ORDER BY date DESC, close DESC) FILTER (close IS NOT NULL) AS c2,
+    first(adj_close ORDER BY date, adj_close) FILTER (adj_close IS NOT NULL) AS a1,
+    first(adj_close ORDER BY date DESC, adj_close DESC) FILTER (adj_close IS NOT NULL) AS a2
+  FROM quoted GROUP BY ticker, year
+)
+SELECT ticker, year,
+  CASE WHEN c1 = 0 THEN 0 ELSE (c2 - c1) / c1 * 100 END AS change,
+  CASE WHEN a1 = 0 THEN 0 ELSE (a2 - a1) / a1 * 100 END AS adj_change
+FROM ends WHERE c1 IS NOT NULL OR a1 IS NOT NULL
+"""
+
+EXCHANGE_YEARLY_REPORT_SQL = """
+WITH ends AS (
+  SELECT ticker, year(date)::INTEGER AS year,
+    first(close ORDER BY date, close) AS c1, first(close ORDER BY date DESC, close DESC) AS c2
+  FROM prices WHERE close IS NOT NULL GROUP BY ALL
+), members AS (
+  SELECT DISTINCT ticker, upper(exchange) AS exchange FROM stocks
+  WHERE exchange NOT IN ('', 'N/A', 'NaN')
+), changes AS (
+  SELECT *, CASE WHEN c1 = 0 THEN 0 ELSE (c2 - c1) / c1 * 100 END AS change FROM ends JOIN members USING (ticker)
+)
+SELECT exchange, year, count(*) AS members,
+  CASE WHEN sum(c1) = 0 THEN 0 ELSE (sum(c2) - sum(c1)) / sum(c1) * 100 END AS exchange_change,
+  first(ticker ORDER BY change DESC, ticker) AS top_gainer, max(change) AS top_gain
+FROM changes GROUP BY exchange, year
+"""
+
+
+def adjusted_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and year: percent change of the close and of the adjusted close."""
+    return yearly.adjusted_yearly_change(read_prices(spark, data_dir))
+
+
+def exchange_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and year: members, basket change and top-gaining stock."""
+    return yearly.exchange_yearly_report(read_prices(spark, data_dir), read_stocks(spark, data_dir))

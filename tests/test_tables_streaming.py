@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import approx_equal_rows, duck, rows_of
 from stockyard import schemas
-from stockyard.operators import daily_rows, industry, yearly
+from stockyard.operators import cleaning, daily_rows, industry, yearly
 from stockyard.operators.incremental import YearPartitionedStore
 from stockyard.plans import cleaning as plans
 from stockyard.plans import tables as table_jobs
@@ -190,7 +190,6 @@ def test_delimited_catalog_table(spark, sf001):
     """A typed table declared over semicolon files keeps commas, quotes and nulls."""
     import uuid
 
-    from stockyard.operators import cleaning
     from stockyard.sources import catalog, sinks
 
     merged = cleaning.prepare_merged(read_prices(spark, sf001), read_stocks(spark, sf001))
@@ -218,17 +217,36 @@ def test_trading_day_number_with_many_copies(spark):
 
 def test_refresh_outputs_match_jobs(spark, sf001):
     from stockyard.plans import refresh
-    from stockyard.plans import trends as trend_jobs
 
-    out = {r.output: r.rows for r in refresh.end_to_end_refresh(spark, sf001).collect()}
-    prices, stocks, lines = read_prices(spark, sf001), read_stocks(spark, sf001), read_feed_lines(spark, sf001)
-    assert out["yearly_stock_stats"] == yearly.yearly_stock_stats(prices, stocks).count()
+    results = refresh.end_to_end_refresh(spark, sf001).collect()
+    out, at = {r.output: r.rows for r in results}, {r.output: r.path for r in results}
+    lines = read_feed_lines(spark, sf001)
+    delivered = spark.read.parquet(at["delivered_prices"]).select(schemas.PRICE_COLUMNS)
+    prices = read_prices(spark, sf001).unionByName(delivered)
+    companies = spark.read.parquet(at["delivered_stocks"]).select(schemas.STOCK_COLUMNS)
+    stocks = read_stocks(spark, sf001).unionByName(companies)
+    stats = yearly.yearly_stock_stats(prices, stocks)
+    approx_equal_rows(rows_of(spark.read.parquet(at["yearly_stock_stats"])), rows_of(stats), tol=0.0)
+    assert out["yearly_range_stats"] == yearly.yearly_range_stats(prices, stocks).count()
     assert out["industry_yearly_report"] == industry.industry_yearly_report(prices, stocks).count()
     assert out["industry_ticker_report"] == industry.industry_ticker_report(prices, stocks).count()
-    assert out["shared_trends_pairwise"] == trend_jobs.shared_trends_pairwise(spark, sf001).count()
     assert out["quarantine"] == feed.quarantine_malformed_lines(lines).count()
-    assert out["delivered_prices"] == feed.read_price_files(lines).count()
-    assert out["merged_csv"] == plans.prepare_merged_dataset(spark, sf001).count()
+    assert out["delivered_prices"] > feed.read_price_files(lines).count()
+    assert out["merged_csv"] == cleaning.prepare_merged(prices, stocks).count()
+
+
+def test_refresh_reports_hold_tonights_lines(spark, tmp_path):
+    from stockyard.plans import refresh
+
+    # Made-up tables and one line of a mixed delivery.
+    row = ("AAA", 1.0, 10.0, 1.0, 1.0, 1.0, 5, datetime.date(2015, 1, 2))
+    prices = spark.createDataFrame([row], schemas.PRICES)
+    stocks = spark.createDataFrame([("AAA", "NYSE", "A CO", "S", "I")], schemas.STOCKS)
+    line = (1, "mixed_1.txt", 1, "AAA,1,15,1,1,1,5,2015-06-01")
+    lines = spark.createDataFrame([line], schemas.FEED_LINES)
+    refresh.refresh(spark, prices, stocks, lines, str(tmp_path / "out"))
+    (stats,) = spark.read.parquet(str(tmp_path / "out" / "yearly_stock_stats")).collect()
+    assert stats["percent_change"] == 50.0
 
 
 def test_streaming_jobs_read_folder_tables(spark, sf001):

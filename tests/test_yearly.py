@@ -137,3 +137,16 @@ def test_yearly_change_random_rows_against_python(spark):
         .collect()
     }
     assert got == _python_change(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (plans.adjusted_yearly_change, plans.ADJUSTED_YEARLY_CHANGE_SQL),
+        (plans.exchange_yearly_report, plans.EXCHANGE_YEARLY_REPORT_SQL),
+    ],
+)
+def test_adjusted_and_exchange_changes(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    approx_equal_rows(rows_of(job(spark, data_dir)), duck(data_dir).execute(sql).fetchall())
