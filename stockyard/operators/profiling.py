@@ -188,10 +188,9 @@ def exact_quantiles(counts: DataFrame, probs=(0.25, 0.5, 0.75), buckets: int = 6
     """Exact quantiles with linear interpolation between order statistics (0-based position
     p * (count - 1)), per column, from (column_name, value, n) counts.
 
-    Work is spread over the cluster: the distinct values are cut into value ranges, each
-    range computes running counts on its own, and the ranges' totals (a few rows per
-    column) give every value its global position.  Only the rows holding a wanted position
-    are kept.
+    Work is spread over the cluster: the distinct values are cut into value ranges, whose
+    totals (a few rows per column) show where each range starts.  Only ranges that hold a
+    wanted position are sorted and get running counts.
     """
     bucketed = counts.withColumn("bucket", _bucket_of(range_split_points(counts, buckets)))
     chunk = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("chunk_n"))
@@ -199,16 +198,23 @@ def exact_quantiles(counts: DataFrame, probs=(0.25, 0.5, 0.75), buckets: int = 6
     offsets = chunk.select(
         "column_name",
         "bucket",
+        "chunk_n",
         F.coalesce(F.sum("chunk_n").over(before), F.lit(0)).alias("offset"),
         F.sum("chunk_n").over(Window.partitionBy("column_name")).alias("total"),
     )
+    # Only ranges that hold a wanted position, or the one after it, are sorted.
+    holds = F.lit(False)
+    for p in probs:
+        at = F.lit(p) * (F.col("total") - 1)
+        holds = holds | ((F.ceil(at) >= F.col("offset")) & (F.floor(at) < F.col("offset") + F.col("chunk_n")))
+    offsets = offsets.where(holds).drop("chunk_n")
     within = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, 0
     )
     # One row per column and value range: small, and broadcast by adaptive execution.
     placed = (
-        bucketed.withColumn("cum", F.sum("n").over(within))
-        .join(offsets, ["column_name", "bucket"])
+        bucketed.join(offsets, ["column_name", "bucket"])
+        .withColumn("cum", F.sum("n").over(within))
         .select(
             "column_name",
             "value",

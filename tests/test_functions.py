@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import approx_equal_rows, rows_of
 from stockyard.functions.numeric import percent_change, round_half_even
 from stockyard.functions.text import split_csv
 from stockyard.operators.ordering import rank_rows

@@ -1,7 +1,6 @@
 """Properties: results do not depend on row order or partitioning, and plans stay on the JVM
 without cartesian products or single-partition exchanges."""
 
-import os
 import uuid
 
 import pytest
