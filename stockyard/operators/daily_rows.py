@@ -6,12 +6,11 @@ own: when it is small Spark broadcasts it and the rows are never shuffled, and w
 adaptive execution splits the partition of a ticker-year that holds many rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.numeric import percent_change
 from stockyard.operators.daily import ticker_years
-from stockyard.operators.ordering import rank_rows
 from stockyard.session import stored
 
 
@@ -52,12 +51,33 @@ def trading_day_number(prices: DataFrame) -> DataFrame:
     date order; rows of one date follow in column order (nulls first), and identical rows
     take consecutive numbers.
 
-    The numbering is a distributed rank within (ticker, year): the rows are sorted with
-    range partitioning, which spreads a ticker-year holding a huge number of rows over many
-    tasks, and each task's share is placed from small per-partition counts.
+    Rows are numbered within their (ticker, date), so a ticker-year holding a huge number of
+    rows is spread over many tasks, and identical rows travel as one row with a count.  How
+    many rows the ticker-year has before that date comes from the row counts of its dates, at
+    most one a day; it enters the date's running total as its first entry.
     """
-    order = [F.col("date")] + [
-        F.col(c).asc_nulls_first() for c in prices.columns if c not in ("ticker", "date")
-    ]
-    rows = prices.withColumn("year", F.year("date"))
-    return rank_rows(rows, order, rank_col="day_number", group_cols=["ticker", "year"])
+    columns, copies = prices.columns, F.count(F.lit(1))
+    days = prices.groupBy("ticker", "date").agg(copies.alias("_rows"))
+    earlier = (
+        Window.partitionBy("ticker", F.year("date")).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = days.select(
+        "ticker", "date", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows"), F.lit(False).alias("_is_row")
+    )
+    rows = prices.groupBy(*columns).agg(copies.alias("_rows")).withColumn("_is_row", F.lit(True))
+    within = (
+        Window.partitionBy("ticker", "date")
+        .orderBy("_is_row", *(F.col(c).asc_nulls_first() for c in columns if c not in ("ticker", "date")))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    last = F.col("_last")
+    return (
+        rows.unionByName(before, allowMissingColumns=True)
+        .withColumn("_last", F.sum("_rows").over(within))
+        .where("_is_row")
+        .select(
+            *columns,
+            F.year("date").alias("year"),
+            F.explode(F.sequence(last - F.col("_rows") + 1, last)).alias("day_number"),
+        )
+    )

@@ -4,11 +4,14 @@ Each batch is reduced to partial daily bars and stored under (year, batch); the
 kept in the store are recomputed only for the years the batch touches and written back
 with dynamic partition overwrite, so other years are never rewritten.  Writing a batch
 again (a rerun, or a micro-batch replayed after a failure) replaces its own partitions, so
-results never count a batch twice.  Late rows for old years simply touch those years.
+results never count a batch twice.  Late rows for old years simply touch those years.  A
+corrected batch also touches the years that only its earlier version had: an empty row takes
+the place of that version's rows there, and readers skip such rows.
 Before a report is written its rows are gathered by year, a large year being spread over
 several tasks and files.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,16 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
+def _with_empty_rows(df: DataFrame, years: DataFrame) -> DataFrame:
+    """``df`` and, for each row of ``years``, one row without any other value, so that an
+    overwrite also replaces the partitions of years that ``df`` has no rows for."""
+    return df.unionByName(years, allowMissingColumns=True)
+
+
+def _without_empty_rows(df: DataFrame) -> DataFrame:
+    return df.dropna("all", subset=[c for c in df.columns if c not in ("year", "batch")])
+
+
 class YearPartitionedStore:
     """Partial daily bars per delivery batch plus reports kept per year, under ``root``.
 
@@ -49,11 +62,10 @@ class YearPartitionedStore:
         the maintained reports need are stored: daily bars for the yearly and industry
         reports, per (date, ticker) counts for the daily activity."""
         batch = F.lit(str(batch_id))
-        written = None
+        replaced = self._years_of(batch_id).withColumn("batch", batch)
         if {"yearly_stats", "industry_report"} & set(self.reports):
             parts = daily_bars(prices).withColumn("year", F.year("date")).withColumn("batch", batch)
-            _overwrite_partitions(parts, self.path("bars"), "year", "batch")
-            written = self.path("bars")
+            _overwrite_partitions(_with_empty_rows(parts, replaced), self.path("bars"), "year", "batch")
         if "daily_activity" in self.reports:
             activity = (
                 prices.groupBy("date", "ticker")
@@ -61,17 +73,25 @@ class YearPartitionedStore:
                 .withColumn("year", F.year("date"))
                 .withColumn("batch", batch)
             )
-            _overwrite_partitions(activity, self.path("activity_parts"), "year", "batch")
-            written = written or self.path("activity_parts")
-        if written is None:
-            return
-        touched = (
-            self.spark.read.parquet(written).where(F.col("batch") == str(batch_id)).select("year").distinct()
-        )
-        self._refresh(touched)
+            _overwrite_partitions(_with_empty_rows(activity, replaced), self.path("activity_parts"), "year", "batch")
+        self._refresh(self._years_of(batch_id))
+
+    def _years_of(self, batch_id: str) -> DataFrame:
+        """The years that the store holds rows of a batch for: a handful of numbers, taken to
+        the driver because the partitions they come from are about to be replaced."""
+        found = []
+        for name in ("bars", "activity_parts"):
+            try:
+                stored = self.spark.read.parquet(self.path(name))
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            found += stored.where(F.col("batch") == str(batch_id)).select("year").distinct().collect()
+        return self.spark.createDataFrame(sorted(set(found), key=str), "year int")
 
     def _bars_for(self, touched: DataFrame) -> DataFrame:
-        stored = self.spark.read.parquet(self.path("bars"))
+        stored = _without_empty_rows(self.spark.read.parquet(self.path("bars")))
         return merge_bars(stored.join(F.broadcast(touched), "year", "left_semi"))
 
     def _refresh(self, touched: DataFrame) -> None:
@@ -79,13 +99,13 @@ class YearPartitionedStore:
             years = yearly_rollup(self._bars_for(touched)).cache()
             if "yearly_stats" in self.reports:
                 stats = yearly.yearly_stock_stats(None, self.stocks, years=years, ordered=False)
-                _overwrite_partitions(stats.hint("rebalance", "year"), self.path("yearly_stats"), "year")
+                self._write_report(stats, touched, "yearly_stats")
             if "industry_report" in self.reports:
                 report = industry.industry_yearly_report(None, self.stocks, years=years)
-                _overwrite_partitions(report.hint("rebalance", "year"), self.path("industry_report"), "year")
+                self._write_report(report, touched, "industry_report")
             years.unpersist()
         if "daily_activity" in self.reports:
-            parts = self.spark.read.parquet(self.path("activity_parts")).join(
+            parts = _without_empty_rows(self.spark.read.parquet(self.path("activity_parts"))).join(
                 F.broadcast(touched), "year", "left_semi"
             )
             activity = (
@@ -98,11 +118,15 @@ class YearPartitionedStore:
                     F.sum("volume").alias("volume"),
                 )
             )
-            _overwrite_partitions(activity.hint("rebalance", "year"), self.path("daily_activity"), "year")
+            self._write_report(activity, touched, "daily_activity")
+
+    def _write_report(self, report: DataFrame, touched: DataFrame, name: str) -> None:
+        rows = _with_empty_rows(report, touched).hint("rebalance", "year")
+        _overwrite_partitions(rows, self.path(name), "year")
 
     def read(self, report: str) -> DataFrame:
         """A maintained report as stored (the ``year`` partition column included)."""
-        return self.spark.read.parquet(self.path(report))
+        return _without_empty_rows(self.spark.read.parquet(self.path(report)))
 
     def yearly_stats(self) -> DataFrame:
         return self.read("yearly_stats").select(

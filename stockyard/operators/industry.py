@@ -4,7 +4,8 @@ The merged table repeats every price row once per classified company row with th
 ticker.  None of these reports needs the daily rows themselves: each is computed from the
 per ticker-year roll-up joined to the per (ticker, sector, industry) count of company rows,
 so the join runs at ticker-year grain and a ticker holding a large share of all price rows
-never meets a join or a window as raw rows.
+never meets a join or a window as raw rows.  Every report can also be made from a stored
+merged table: pass it as ``prices`` and None as ``stocks``.
 """
 
 from pyspark.sql import DataFrame
@@ -17,10 +18,18 @@ from stockyard.operators.daily import ticker_years
 GROUP = ["sector", "industry", "year"]
 
 
-def industry_ticker_years(prices: DataFrame, stocks: DataFrame, years: DataFrame | None = None) -> DataFrame:
+def industry_ticker_years(
+    prices: DataFrame | None, stocks: DataFrame | None, years: DataFrame | None = None
+) -> DataFrame:
     """Per (sector, industry, year, ticker) of merged rows: the ticker-year roll-up plus
     ``copies``, the number of company rows that repeat each price row in that industry.
-    A ready roll-up (``years``) may be passed instead of the price rows."""
+    A ready roll-up (``years``) may be passed instead of the price rows.  Without ``stocks``,
+    ``prices`` is a merged table: it is rolled up per ticker and industry, and its rows
+    already hold the copies."""
+    if stocks is None:
+        listed = prices.withColumn("ticker", F.struct("ticker", "sector", "industry"))
+        rolled = ticker_years(listed).withColumnRenamed("ticker", "listed")
+        return rolled.select("listed.*", "*", F.lit(1).alias("copies")).drop("listed")
     rollup = ticker_years(prices) if years is None else years
     return rollup.join(industry_memberships(stocks), "ticker")
 
@@ -35,7 +44,7 @@ def _winner(value: str):
     )
 
 
-def _scored(prices: DataFrame, stocks: DataFrame, years: DataFrame | None = None) -> DataFrame:
+def _scored(prices: DataFrame | None, stocks: DataFrame | None, years: DataFrame | None = None) -> DataFrame:
     return industry_ticker_years(prices, stocks, years).select(
         *GROUP,
         "ticker",
@@ -47,7 +56,7 @@ def _scored(prices: DataFrame, stocks: DataFrame, years: DataFrame | None = None
 
 
 def industry_yearly_report(
-    prices: DataFrame | None, stocks: DataFrame, years: DataFrame | None = None
+    prices: DataFrame | None, stocks: DataFrame | None, years: DataFrame | None = None
 ) -> DataFrame:
     """Per (sector, industry, year): price-weighted industry change (percent change from the
     sum of the members' first closes to the sum of their last closes), the top gaining
@@ -75,7 +84,7 @@ def industry_yearly_report(
     )
 
 
-def industry_basket_change(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def industry_basket_change(prices: DataFrame, stocks: DataFrame | None) -> DataFrame:
     """Per (sector, industry, year): members with a non-null close, the sums of their first
     and last closes, and the basket's percent change between the two sums."""
     return (
@@ -90,7 +99,7 @@ def industry_basket_change(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def industry_top_gainer(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def industry_top_gainer(prices: DataFrame, stocks: DataFrame | None) -> DataFrame:
     """Per (sector, industry, year) with a quoted member: the ticker with the largest
     first-to-last change (ties to the smallest ticker) and that change, maybe negative."""
     return (
@@ -102,7 +111,7 @@ def industry_top_gainer(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def industry_most_traded(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def industry_most_traded(prices: DataFrame, stocks: DataFrame | None) -> DataFrame:
     """Per (sector, industry, year): the ticker with the largest summed volume over its
     merged rows (ties to the smallest ticker) and that volume."""
     return (
@@ -118,7 +127,7 @@ def industry_most_traded(prices: DataFrame, stocks: DataFrame) -> DataFrame:
 
 
 def industry_ticker_report(
-    prices: DataFrame | None, stocks: DataFrame, years: DataFrame | None = None
+    prices: DataFrame | None, stocks: DataFrame | None, years: DataFrame | None = None
 ) -> DataFrame:
     """Per (sector, industry, year, ticker) of merged rows with a non-null close: the
     day-weighted industry change, the ticker's peak year-to-date gain and its total volume.

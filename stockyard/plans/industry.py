@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockyard.functions.numeric import format_fixed
 from stockyard.operators import industry
 from stockyard.operators.ordering import rank_rows
+from stockyard.plans.cleaning import prepare_merged_dataset
 from stockyard.session import checkpointed, new_run_dir
 from stockyard.sources import sinks
 from stockyard.sources.tables import read_prices, read_stocks
@@ -168,6 +169,15 @@ def industry_yearly_report(spark: SparkSession, data_dir: str, order: str = "cha
     return out
 
 
+def industry_report_from_merged_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per industry-year report made from the merged table's text files alone, without
+    the price and company tables, ordered by industry change descending."""
+    merged = prepare_merged_dataset(spark, data_dir)
+    return industry.industry_yearly_report(merged, None).orderBy(
+        F.desc("industry_change"), "sector", "industry", "year"
+    )
+
+
 def industry_basket_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per industry-year: change of a basket holding one share of each member."""
     return industry.industry_basket_change(*_inputs(spark, data_dir))

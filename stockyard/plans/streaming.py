@@ -23,7 +23,7 @@ def _reports(spark: SparkSession, data_dir: str, reports) -> DataFrame:
     stocks = read_stocks(spark, data_dir)
     for _ in range(2):
         store = jobs.maintain_reports(
-            spark, jobs.price_stream(spark, *stream_source(data_dir, "prices")), stocks, f"{run}/store", f"{run}/checkpoint", reports
+            spark, jobs.price_stream(spark, stream_source(data_dir, "prices")), stocks, f"{run}/store", f"{run}/checkpoint", reports
         )
     return store
 
@@ -48,6 +48,6 @@ def streaming_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ingest")
     for _ in range(2):
         jobs.ingest_price_lines(
-            spark, jobs.line_stream(spark, *stream_source(data_dir, "feed_lines")), f"{run}/tables", f"{run}/checkpoint"
+            spark, jobs.line_stream(spark, stream_source(data_dir, "feed_lines")), f"{run}/tables", f"{run}/checkpoint"
         )
     return spark.read.parquet(f"{run}/tables/prices").drop("batch")

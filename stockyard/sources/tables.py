@@ -1,7 +1,5 @@
 """Readers for the stored input tables (one Parquet dataset per table in a data folder)."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard import schemas
@@ -34,11 +32,9 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines", schemas.FEED_LINES)
 
 
-def stream_source(data_dir: str, name: str) -> tuple[str, str]:
-    """(folder, file pattern) to read table ``name`` as a file stream.  A table stored as a
-    folder of Parquet files is streamed from that folder; a table stored as a single local
-    file is streamed from the data folder, restricted to that file's name."""
+def stream_source(data_dir: str, name: str) -> str:
+    """The path to read table ``name`` from as a file stream.  Its last letter is written as a
+    pattern, because Spark streams a path without one only if it is a folder, and a table may
+    be a folder of Parquet files or a single file."""
     path = table_path(data_dir, name)
-    if "://" not in path and os.path.isfile(path):
-        return data_dir, f"{name}.parquet"
-    return path, "*.parquet"
+    return f"{path[:-1]}[{path[-1]}]"

@@ -145,6 +145,23 @@ def test_late_rows_update_old_years(spark):
     assert got == {2001: 100.0, 2005: 0.0}
 
 
+def test_corrected_batch_leaves_no_rows_of_years_it_dropped(spark):
+    # Company and price rows made up for the test.
+    stocks = spark.createDataFrame([("A", "NYSE", "A CO", "S", "I")], schemas.STOCKS)
+
+    def rows(*days):
+        return spark.createDataFrame([("A", 5.0, 5.0, 5.0, 5.0, 5.0, 10, day) for day in days], schemas.PRICES)
+
+    store = YearPartitionedStore(spark, tempfile.mkdtemp(prefix="store-"), stocks)
+    store.add_batch(rows(datetime.date(2001, 3, 1), datetime.date(2002, 3, 1)), "1")
+    store.add_batch(rows(datetime.date(2003, 3, 1)), "2")
+    store.add_batch(rows(datetime.date(2002, 3, 4)), "1")
+    assert [r.year for r in store.yearly_stats().orderBy("year").collect()] == [2002, 2003]
+    assert [r.year for r in store.industry_report().orderBy("year").collect()] == [2002, 2003]
+    days = [r.date for r in store.daily_activity().orderBy("date").collect()]
+    assert days == [datetime.date(2002, 3, 4), datetime.date(2003, 3, 1)]
+
+
 def _chunked_copy(spark, src, name, n):
     """Write ``name`` of ``src`` as ``n`` folders of Parquet files in arrival order, and
     return a glob naming them (a stream source that yields one folder per trigger)."""
@@ -250,15 +267,15 @@ def test_refresh_reports_hold_tonights_lines(spark, tmp_path):
 
 
 def test_streaming_jobs_read_folder_tables(spark, sf001):
-    """The streaming jobs accept a data folder whose tables are folders of Parquet files."""
+    """The streaming jobs accept tables that are folders of Parquet files or single files."""
     from stockyard.plans import streaming as stream_jobs
 
     folder = tempfile.mkdtemp(prefix="folder-tables-")
     for t in ("prices", "stocks", "feed_lines"):
         spark.read.parquet(os.path.join(sf001, f"{t}.parquet")).repartition(3).write.parquet(f"{folder}/{t}.parquet")
-    got = rows_of(stream_jobs.streaming_yearly_stats(spark, folder))
     want = rows_of(yearly.yearly_stock_stats(read_prices(spark, sf001), read_stocks(spark, sf001)))
-    approx_equal_rows(got, want, tol=0.0)
+    for source in (folder, sf001):
+        approx_equal_rows(rows_of(stream_jobs.streaming_yearly_stats(spark, source)), want, tol=0.0)
     assert stream_jobs.streaming_price_ingest(spark, folder).count() == feed.read_price_files(read_feed_lines(spark, sf001)).count()
 
 

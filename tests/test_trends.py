@@ -26,6 +26,7 @@ def _series(rows):
         (plans.observed_year_windows, plans.OBSERVED_YEAR_WINDOWS_SQL),
         (plans.calendar_year_windows, plans.CALENDAR_YEAR_WINDOWS_SQL),
         (plans.shared_trends_observed, plans.SHARED_TRENDS_OBSERVED_SQL),
+        (plans.shared_trends_from_merged_file, plans.SHARED_TRENDS_OBSERVED_SQL),
         (plans.shared_trends_calendar, plans.SHARED_TRENDS_CALENDAR_SQL),
         (plans.trend_matching_pairs, plans.TREND_MATCHING_PAIRS_SQL),
         (plans.shared_trends_pairwise, plans.SHARED_TRENDS_PAIRWISE_SQL),
