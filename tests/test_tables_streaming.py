@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import approx_equal_rows, duck, rows_of
@@ -300,3 +301,27 @@ def test_store_rewrites_only_touched_years(spark):
     assert files(2002) != before_2002
     got = {r.year: r.percent_change for r in store.yearly_stats().collect()}
     assert got == {2001: 0.0, 2002: 20.0}
+
+
+def test_stream_stopped_inside_a_batch_counts_every_row_once(spark, sf001, monkeypatch):
+    src = _chunked_copy(spark, sf001, "prices", 3)
+    stocks = read_stocks(spark, sf001)
+    run = tempfile.mkdtemp(prefix="stream-stop-")
+
+    def start():
+        stream = jobs.price_stream(spark, src, "*.parquet", 1)
+        return jobs.maintain_reports(spark, stream, stocks, f"{run}/store", f"{run}/ck", ("yearly_stats",))
+
+    add_batch = YearPartitionedStore.add_batch
+
+    def stopped(store, prices, batch_id):
+        add_batch(store, prices, batch_id)
+        if batch_id == "stream-1":
+            raise RuntimeError("stopped before the batch was marked as done")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(YearPartitionedStore, "add_batch", stopped)
+        with pytest.raises(StreamingQueryException):
+            start()
+    want = yearly.yearly_stock_stats(read_prices(spark, sf001), stocks)
+    approx_equal_rows(rows_of(start().yearly_stats()), rows_of(want), tol=0.0)
