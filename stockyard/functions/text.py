@@ -34,22 +34,23 @@ def split_plain(line, sep: str) -> Column:
 
 
 def split_csv(line, sep: str = ",") -> Column:
-    """Split a line CSV-style: separators inside double quotes do not split, a quoted
+    """Split a line CSV-style: separators inside a quoted field do not split, a quoted
     field loses its outer quotes and doubled inner quotes become one quote.
 
-    A separator splits when an even number of quote characters follows it up to the end
-    of the line, i.e. when it is outside every quoted section.
+    A field is quoted only when it starts with a quote; a quote further inside is plain text.
+    The pattern never steps back, so the time grows with the length of the line alone.
     """
     s = re.escape(sep)
-    pattern = s + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    parts = F.split(_col(line), pattern, -1)
-    return F.transform(parts, unquote_field)
+    quoted = f'"[^"]*+(?:""[^"]*+)*+(?:"[^{s}]*+|$)'
+    pattern = f"{s}({quoted}|[^{s}]*+)"
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), _col(line)), F.lit(pattern), F.lit(1))
+    return F.transform(fields, unquote_field)
 
 
 def unquote_field(field: Column) -> Column:
     """`"X, ""Y"" INC."` -> `X, "Y" INC.`; unquoted fields are returned unchanged."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
+    quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
+    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
@@ -64,6 +65,15 @@ def parse_decimal(text) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def parse_float(text) -> Column:
+    """Text to double when it is a plain decimal number or, in any case and with an optional
+    sign, ``nan``, ``inf`` or ``infinity``; else null."""
+    t = _col(text)
+    word = F.regexp_replace(F.lower(t), r"^\+|^-(?=nan$)", "")
+    special = word.rlike("^(nan|-?inf|-?infinity)$")
+    return F.when(special, word.try_cast("double")).otherwise(parse_decimal(t))
+
+
 def parse_integer(text) -> Column:
     """Text to a 64-bit integer when it is a plain integer that fits, else null."""
     t = _col(text)

@@ -30,6 +30,12 @@ def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFram
     return df.orderBy(*cols).limit(n)
 
 
+def ranked_preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """``preview`` with ``rank``, the 1-based position of each of the ``n`` rows."""
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
+    return preview(df, n).withColumn("rank", F.row_number().over(order).cast("long"))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: name, 1-based position, Spark type name, non-null count, and the table's
     row count.  One pass over the table."""

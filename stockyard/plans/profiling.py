@@ -1,7 +1,6 @@
 """Profiling and data-quality jobs over the raw inputs.
 
-Jobs that profile one table take ``table`` ("prices" by default, or "stocks"); jobs that
-profile both inputs return a ``table_name`` column first.
+Jobs that profile both inputs return a ``table_name`` column first.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +23,22 @@ def _per_table(spark: SparkSession, data_dir: str, fn) -> DataFrame:
     return out
 
 
-PROFILE_COLUMNS_SQL = """
-SELECT column_name, position, data_type, non_null, rows FROM (
-  SELECT unnest([
-    {'column_name': 'ticker', 'position': 1, 'data_type': 'string', 'non_null': count(ticker)},
-    {'column_name': 'open', 'position': 2, 'data_type': 'double', 'non_null': count(open)},
-    {'column_name': 'close', 'position': 3, 'data_type': 'double', 'non_null': count(close)},
-    {'column_name': 'adj_close', 'position': 4, 'data_type': 'double', 'non_null': count(adj_close)},
-    {'column_name': 'low', 'position': 5, 'data_type': 'double', 'non_null': count(low)},
-    {'column_name': 'high', 'position': 6, 'data_type': 'double', 'non_null': count(high)},
-    {'column_name': 'volume', 'position': 7, 'data_type': 'bigint', 'non_null': count(volume)},
-    {'column_name': 'date', 'position': 8, 'data_type': 'date', 'non_null': count(date)}
-  ], recursive := true), count(*) AS rows FROM prices)
-"""
+_COLUMNS = [
+    (table, field.name, position, field.dataType.simpleString())
+    for table, schema in (("prices", schemas.PRICES), ("stocks", schemas.STOCKS))
+    for position, field in enumerate(schema.fields, 1)
+]
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{name}' AS column_name, {position} AS position, "
+    f"'{kind}' AS data_type, count({name}) AS non_null, count(*) AS rows FROM {table}"
+    for table, name, position, kind in _COLUMNS
+)
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) - count({name}) AS nulls FROM {table}"
+    for table, name, _, _ in _COLUMNS
+)
 
 TICKER_YEAR_QUALITY_SQL = """
 WITH d AS (
@@ -52,10 +54,22 @@ FROM d GROUP BY ticker, year(date)
 """
 
 PREVIEW_ROWS_SQL = """
-SELECT * FROM prices
-ORDER BY ticker NULLS FIRST, open NULLS FIRST, close NULLS FIRST, adj_close NULLS FIRST,
-         low NULLS FIRST, high NULLS FIRST, volume NULLS FIRST, date NULLS FIRST
-LIMIT 5
+WITH p AS (
+  SELECT row_number() OVER (
+           ORDER BY ticker NULLS FIRST, open NULLS FIRST, close NULLS FIRST, adj_close NULLS FIRST,
+                    low NULLS FIRST, high NULLS FIRST, volume NULLS FIRST, date NULLS FIRST) AS rank, *
+  FROM prices
+), s AS (
+  SELECT row_number() OVER (
+           ORDER BY ticker NULLS FIRST, exchange NULLS FIRST, name NULLS FIRST, sector NULLS FIRST,
+                    industry NULLS FIRST) AS rank, *
+  FROM stocks
+)
+SELECT 'prices' AS table_name, *, NULL AS exchange, NULL AS name, NULL AS sector, NULL AS industry
+FROM p WHERE rank <= 5
+UNION ALL
+SELECT 'stocks', rank, ticker, NULL, NULL, NULL, NULL, NULL, NULL, NULL, exchange, name, sector, industry
+FROM s WHERE rank <= 5
 """
 
 DUPLICATE_COUNT_SQL = """
@@ -98,20 +112,6 @@ FROM prices p JOIN d USING (ticker) LEFT JOIN c USING (ticker)
 GROUP BY p.ticker
 """
 
-NULL_COUNTS_SQL = """
-SELECT column_name, nulls FROM (
-  SELECT unnest([
-    {'column_name': 'ticker', 'nulls': count(*) - count(ticker)},
-    {'column_name': 'open', 'nulls': count(*) - count(open)},
-    {'column_name': 'close', 'nulls': count(*) - count(close)},
-    {'column_name': 'adj_close', 'nulls': count(*) - count(adj_close)},
-    {'column_name': 'low', 'nulls': count(*) - count(low)},
-    {'column_name': 'high', 'nulls': count(*) - count(high)},
-    {'column_name': 'volume', 'nulls': count(*) - count(volume)},
-    {'column_name': 'date', 'nulls': count(*) - count(date)}
-  ], recursive := true) FROM prices)
-"""
-
 DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
        stddev_samp({c}) AS std, min({c})::DOUBLE AS min,
@@ -148,25 +148,24 @@ def _input_profile_sql() -> str:
 INPUT_PROFILE_REPORT_SQL = _input_profile_sql()
 
 
-def preview_rows(spark: SparkSession, data_dir: str, table: str = "prices") -> DataFrame:
-    """The first five rows of ``prices`` (or ``stocks``) ordered by all columns ascending,
-    nulls first."""
-    return profiling.preview(_both(spark, data_dir)[table], 5)
-
-
-def _table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return _both(spark, data_dir)[table]
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each input, ordered by all its columns ascending with nulls
+    first, and their rank; columns that only the other input has are null."""
+    first = {name: profiling.ranked_preview(df, 5) for name, df in _both(spark, data_dir).items()}
+    both = first["prices"].withColumn("table_name", F.lit("prices")).unionByName(
+        first["stocks"].withColumn("table_name", F.lit("stocks")), allowMissingColumns=True
+    )
+    return both.select("table_name", "rank", *schemas.MERGED_COLUMNS)
 
 
-def profile_columns(spark: SparkSession, data_dir: str, table: str = "prices") -> DataFrame:
-    """Per column of ``prices`` (or ``stocks``): position, type name, non-null count and
-    the table's row count."""
-    return profiling.profile_columns(_table(spark, data_dir, table))
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input and column: position, type name, non-null count and the table's row count."""
+    return _per_table(spark, data_dir, profiling.profile_columns)
 
 
-def null_counts(spark: SparkSession, data_dir: str, table: str = "prices") -> DataFrame:
-    """Per column of ``prices`` (or ``stocks``): number of nulls, in one pass."""
-    return profiling.null_counts(_table(spark, data_dir, table))
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input and column: number of nulls, in one pass over each input."""
+    return _per_table(spark, data_dir, profiling.null_counts)
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,14 +243,14 @@ def price_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows of the company list."""
-    return preview_rows(spark, data_dir, "stocks")
+    return profiling.preview(read_stocks(spark, data_dir), 5)
 
 
 def profile_stock_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the company list: its type, non-null values and the row count."""
-    return profile_columns(spark, data_dir, "stocks")
+    return profiling.profile_columns(read_stocks(spark, data_dir))
 
 
 def stock_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the company list: how many values are null."""
-    return null_counts(spark, data_dir, "stocks")
+    return profiling.null_counts(read_stocks(spark, data_dir))

@@ -20,6 +20,7 @@ from stockyard.functions.text import (
     clean_line,
     nullify_markers,
     parse_decimal,
+    parse_float,
     parse_integer,
     parse_iso_date,
     split_csv,
@@ -129,6 +130,43 @@ def read_price_files(feed: DataFrame, with_line_id: bool = False) -> DataFrame:
     return parsed.where(F.col("problem").isNull()).select(*keys, *schemas.PRICE_COLUMNS)
 
 
+def mixed_as(feed: DataFrame, prefix: str) -> DataFrame:
+    """The lines with mixed files named as files of one kind (for example ``"prices_"``), so
+    that its reader takes the lines of that kind from them and drops the rest."""
+    return feed.withColumn("file", F.regexp_replace("file", "^mixed_", f"{prefix}mixed_"))
+
+
+def latest_bars(feed: DataFrame) -> DataFrame:
+    """One bar per ticker and date from the price and mixed files: of several valid lines with
+    a close, the one with the largest ``line_id``."""
+    bars = read_price_files(mixed_as(feed, "prices_"), with_line_id=True).where(F.col("close").isNotNull())
+    values = [c for c in schemas.PRICE_COLUMNS if c not in ("ticker", "date")]
+    latest = bars.groupBy("ticker", "date").agg(F.max_by(F.struct(*values), "line_id").alias("bar"))
+    return latest.select("ticker", "date", "bar.*").select(*schemas.PRICE_COLUMNS)
+
+
+def bars_and_companies(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Complete price rows and company rows from the price, company and mixed files, whatever
+    the kind of the file.  A price line has 8 fields with numeric close, low and high, an
+    integer volume and a valid date; a company line has 5 fields, the second of them no
+    number (it would be a cut-off price line).  Lines starting with 'ticker' are skipped."""
+    text = F.col("text")
+    lines = with_text(feed).where(
+        F.col("file").rlike("^(prices|stocks|mixed)_") & (text != "") & ~text.startswith("ticker")
+    )
+    split = _parse_once(lines, split_csv("text"), lambda f: F.struct(f.alias("f"))).select("f")
+    typed = _price_fields(F.col("f"))
+    prices = (
+        split.where(F.size("f") == 8)
+        .select(*[typed[c].alias(c) for c in schemas.PRICE_COLUMNS])
+        .dropna(subset=["close", "low", "high", "volume", "date"])
+    )
+    stocks = split.where((F.size("f") == 5) & parse_decimal(F.get("f", 1)).isNull()).select(
+        *[F.get("f", i).alias(c) for i, c in enumerate(schemas.STOCK_COLUMNS)]
+    )
+    return prices, stocks
+
+
 def price_file_report(feed: DataFrame) -> DataFrame:
     """Per ``prices_*`` file: data lines (not blank, not header), lines kept and dropped."""
     parsed = _parse_once(
@@ -248,14 +286,13 @@ def positional_merged_fields(feed: DataFrame) -> DataFrame:
     """Fields picked by position from raw ``merged_*`` lines, split on every ';' without
     quote handling or trimming.  Each file's first line and lines equal to the header are
     skipped; a line is kept with at least 12 fields, a numeric third field and an eighth
-    field starting with four digits.  The third field is read the way a general-purpose
-    float parser reads it, so surrounding spaces, 'NaN' and 'inf' are accepted."""
+    field starting with four digits.  'NaN' and 'inf' are numbers here (see ``parse_float``)."""
     lines = lines_of_kind(feed, "merged_").where(
         (F.col("line_no") != 1) & (F.col("line") != schemas.MERGED_HEADER)
     )
     f = split_plain(F.col("line"), ";")
     parsed = lines.withColumn("f", f)
-    close = F.get(F.col("f"), 2).try_cast("double")
+    close = parse_float(F.get(F.col("f"), 2))
     date_text = F.get(F.col("f"), 7)
     kept = parsed.where(
         (F.size("f") >= 12) & close.isNotNull() & date_text.rlike("^[0-9]{4}")

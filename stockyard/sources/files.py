@@ -67,6 +67,17 @@ def read_lines(spark: SparkSession, path) -> DataFrame:
     return numbered.select("file", line_no.alias("line_no"), "line")
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder of delivered files as (file, line).  A delivery is a text file
+    named for its kind, such as ``prices_000001.csv``, or a folder of that name (or
+    ``file=`` and that name) holding part files.  Other files are left out."""
+    name = F.regexp_extract(
+        "_metadata.file_path", r"[/=]((?:prices|stocks|merged|mixed)_[^/]*)(?:/part-[^/]*)?$", 1
+    )
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(name.alias("file"), F.col("value").alias("line")).where(F.col("file") != "")
+
+
 def read_text_fields(spark: SparkSession, path, sep: str, positions: dict[str, int]) -> DataFrame:
     """Fields picked by 0-based position from lines split on every ``sep`` (no quoting)."""
     parts = split_plain("value", sep)
