@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stockyard.llm.words import batch_word_hashes, mix, text_slices, window_hashes
 from stockyard.operators.clusters import connected_components
-from stockyard.session import checkpointed
+from stockyard.session import checkpointed, stored
 
 TREES = 25
 LONGEST_PREFIX = 12
@@ -196,15 +196,18 @@ def ngram_join(
     )
     classes = connected_components(links.select("node", "root"))
     numbers = links.groupBy("node").agg(F.sum("links").alias("links"))
-    found = numbers.join(classes, "node").withColumnRenamed("node", "text_id")
+    # One row per text, stored as a plain table: joining the documents to it is the only step
+    # that meets all copies of a text, and Spark splits the partition of a text with many.
+    found = stored(
+        texts.select("content", "node").join(numbers.join(classes, "node"), "node", "left"), "similar_texts"
+    )
     return (
         sketches.select("doc_id", "content")
-        .join(texts.select("content", F.col("node").alias("text_id")), "content", "left")
-        .join(found, "text_id", "left")
+        .join(found, "content", "left")
         .select(
             "doc_id",
-            F.coalesce("component", "text_id", "doc_id").alias("class_id"),
-            F.coalesce("text_id", "doc_id").alias("text_id"),
+            F.coalesce("component", "node", "doc_id").alias("class_id"),
+            F.coalesce("node", "doc_id").alias("text_id"),
             F.coalesce("links", F.lit(0)).alias("links"),
         )
     )
