@@ -174,11 +174,10 @@ def ngram_join(
         .join(groups, "node")
         .distinct()
     )
-    extent = members.groupBy("component").agg(
-        F.greatest(
-            F.ceil(F.count(F.lit(1)) / CHUNK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / CHUNK_BYTES)
-        ).alias("chunks")
+    chunks = F.greatest(
+        F.ceil(F.count(F.lit(1)) / CHUNK_TEXTS), F.ceil(F.sum(F.octet_length("text")) / CHUNK_BYTES)
     )
+    extent = stored(members.groupBy("component").agg(chunks.alias("chunks")), "candidate_groups")
     every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     dealt = (
         members.join(extent, "component")

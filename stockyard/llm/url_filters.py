@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.operators.clusters import connected_components
+from stockyard.session import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL_TAG = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
@@ -109,7 +110,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     components = connected_components(alias_links(parsed.where("host <> ''")))
     blocked = judged.where("own_verdict = 'block'").select("node").distinct()
     reached = (
-        components.join(components.join(blocked, "node").select("component").distinct(), "component")
+        components.join(stored(components.join(blocked, "node").select("component").distinct(), "blocked_pages"), "component")
         .select("node", F.lit("block").alias("alias_verdict"))
     )
     verdict = F.coalesce("own_verdict", "alias_verdict", F.lit("allow"))
