@@ -1,81 +1,129 @@
 """Stupid-backoff language-model scores of documents, from counts over the whole corpus.
 
-The model is two count tables, of words and of word pairs, made from all documents.  Every
-document is then turned into one row per distinct word pair, joined to the pair table on the
-pair, and its rows are summed.  A pair that stands in other documents too scores
-``count(pair) / count(first word)``; a pair found nowhere else backs off to
-``0.4 * count(second word) / words in the corpus``.
-
-Words are numbered by hashing into 2**20 - 1 places, so a pair is one 64-bit key and the word
-table has a fixed largest size, which is what allows it to be broadcast.
+The model counts the words and word pairs of all documents.  A pair that stands in other
+documents too scores ``count(pair) / count(first word)``; a pair found nowhere else backs off
+to ``0.4 * count(second word) / words in the corpus``.
+
+In logarithms, the score of a text is a sum of weights: every word weighs its backed-off score,
+and every pair found elsewhere weighs what it scores above that.  So each word or pair has one
+weight, and a document needs one join.  Words and pairs are known by 64-bit hashes, and their
+table is partitioned by these, so it grows with the corpus.  Only the weights of very frequent
+ones, whose number is bounded, are handed to every task, which keeps their rows out of the join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.words import batch_word_hashes, text_slices
-from stockyard.session import new_run_dir
+from stockyard.llm.words import batch_word_hashes, mix, text_slices
+from stockyard.session import stored
 
-WORD_BITS = 20
-WORDS = 1 << WORD_BITS
-START = 0  # stands before the first word of a text
+START = np.uint64(xxhash.xxh3_64_intdigest(b" "))  # stands before the first word; no word is a space
+COMMON = 1 << 19  # words and pairs that are at least one in so many are handed to every task
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the pair (previous word, word) of every word of some texts."""
-    hashes, bounds = batch_word_hashes(texts)
-    words = (hashes % np.uint64(WORDS - 1)).astype(np.int64) + 1
-    before = np.append(START, words[:-1])[: len(words)]
-    before[bounds[:-1][np.diff(bounds) > 0]] = START
-    return np.repeat(np.arange(len(texts)), np.diff(bounds)), ((before + 1) << WORD_BITS) | words
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(words, firsts, pairs, bounds) of some texts: the hash of each word, of the word before
+    it, and of the two as a pair; text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    words, bounds = batch_word_hashes(texts)
+    firsts = np.append(START, words[:-1])[: len(words)]
+    firsts[bounds[:-1][np.diff(bounds) > 0]] = START
+    return words, firsts, (firsts << np.uint64(1) | firsts >> np.uint64(63)) ^ words, bounds
 
 
 def slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, times) of the words and word pairs of each slice of texts."""
+    """(key, first, times) of the words and word pairs of each slice of texts; ``first`` is the
+    first word of a pair, and null for a word."""
     for batch in batches:
         for start, length in text_slices(batch.column("text")):
-            _, pairs = word_pairs(batch.column("text").slice(start, length))
-            firsts = np.full(np.count_nonzero(pairs >> WORD_BITS == START + 1), START)
-            keys, times = np.unique(np.concatenate([pairs, pairs & (WORDS - 1), firsts]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], ["key", "times"])
-
-
-def document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, pair, times) rows; a text without words gives one row with a null pair."""
-    bits = 2 * WORD_BITS + 1
-    for batch in batches:
-        for start, length in text_slices(batch.column("text")):
-            part = batch.slice(start, length)
-            text, pairs = word_pairs(part.column("text"))
-            found, times = np.unique((text << bits) | pairs, return_counts=True)
-            empty = np.setdiff1d(np.arange(length), text)
+            words, firsts, pairs, _ = word_pairs(batch.column("text").slice(start, length))
+            pairs, at, pair_times = np.unique(pairs, return_index=True, return_counts=True)
+            words, times = np.unique(np.append(words, firsts[firsts == START]), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [
-                    part.column("doc_id").take(pa.array(np.concatenate([found >> bits, empty]))),
-                    pa.concat_arrays([pa.array(found & ((1 << bits) - 1)), pa.nulls(len(empty), pa.int64())]),
-                    pa.array(np.concatenate([times, np.zeros(len(empty), np.int64)]).astype(np.int32)),
+                    pa.array(np.concatenate([pairs, words]).view(np.int64)),
+                    pa.concat_arrays([pa.array(firsts[at].view(np.int64)), pa.nulls(len(words), pa.int64())]),
+                    pa.array(np.concatenate([pair_times, times])),
                 ],
-                ["doc_id", "pair", "times"],
+                ["key", "first", "times"],
             )
 
 
-def corpus_counts(documents: DataFrame) -> DataFrame:
-    """Counts of all words (keys below 2**20) and of the word pairs that occur twice or more.
+def ngram_weights(documents: DataFrame, backoff: float) -> tuple[DataFrame, int]:
+    """(key, below, weight) of words and word pairs, and the number of words in the corpus.
+
+    A weight counts in documents that hold its key fewer than ``below`` times: always for a
+    word, and for a pair if another document has it too.  Pairs that occur once are left out,
+    because no other document has them.
+    """
+    counted = documents.select("text").mapInArrow(slice_counts, "key long, first long, times long")
+    totals = counted.groupBy("key").agg(F.min("first").alias("first"), F.sum("times").alias("count"))
+    counts = stored(totals.where("first is null or count > 1"), "word_counts")
+    words = counts.where("first is null").select("key", "count")
+    total = words.where(F.col("key") != int(START.view(np.int64))).agg(F.sum("count")).first()[0] or 1
+    first_word = F.shiftleft("first", 1).bitwiseOR(F.shiftrightunsigned("first", 63))
+    backed_off = lambda count: F.log(F.col(count) * F.lit(backoff / total))
+    pairs = (
+        counts.where("first is not null")
+        .withColumn("second", F.col("key").bitwiseXOR(first_word))
+        .join(words.select(F.col("key").alias("first"), F.col("count").alias("first_count")), "first")
+        .join(words.select(F.col("key").alias("second"), F.col("count").alias("second_count")), "second")
+        .select(
+            "key",
+            F.col("count").alias("below"),
+            (F.log(F.col("count") / F.col("first_count")) - backed_off("second_count")).alias("weight"),
+        )
+    )
+    singles = words.select("key", (F.col("count") + 1).alias("below"), backed_off("count").alias("weight"))
+    return stored(singles.unionByName(pairs), "word_weights"), total
+
+
+def document_rows(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that gives (doc_id, key, times, n_words, score) rows of texts.
 
-    A pair that occurs once is left out because it stands in one document only, and a pair
-    that no other document has backs off there whatever its count.  The table is written to
-    the shared work folder, so that no later step counts the corpus again.
+    Each text gives a row for each of its words and pairs that is not in ``common``, and one
+    row with its number of words and the sum of the weights that are.
     """
-    spark = documents.sparkSession
-    path = f"{new_run_dir(spark, 'language_model')}/counts"
-    counted = documents.select("text").mapInArrow(slice_counts, "key long, times long")
-    totals = counted.groupBy("key").agg(F.sum("times").alias("count"))
-    totals.where((F.col("count") > 1) | (F.col("key") < WORDS)).write.parquet(path)
-    return spark.read.parquet(path)
+    order = np.argsort(common["key"].to_numpy().view(np.uint64))
+    keys = common["key"].to_numpy().view(np.uint64)[order]
+    below, weights = common["below"].to_numpy()[order], common["weight"].to_numpy()[order]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, length in text_slices(batch.column("text")):
+                part = batch.slice(start, length)
+                words, _, pairs, bounds = word_pairs(part.column("text"))
+                held = [
+                    np.unique(np.concatenate([words[a:b], pairs[a:b]]), return_counts=True)
+                    for a, b in zip(bounds[:-1], bounds[1:], strict=True)
+                ]
+                text = np.repeat(np.arange(length), [len(own) for own, _ in held])
+                found, times = (np.concatenate(column) for column in zip(*held, strict=True))
+                at = np.searchsorted(keys, found)
+                known = at < len(keys)
+                known[known] = keys[at[known]] == found[known]
+                at, own_times = at[known], times[known]
+                score = np.bincount(text[known], own_times * weights[at] * (own_times < below[at]), length)
+                # The row of the text itself holds no key; any number will do, as it counts 0 times,
+                # and different ones spread these rows over the partitions.
+                spread = mix(np.arange(length, dtype=np.uint64), 1)
+                rest = np.count_nonzero(~known)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id").take(pa.array(np.append(text[~known], np.arange(length)))),
+                        pa.array(np.append(found[~known], spread).view(np.int64)),
+                        pa.array(np.append(times[~known], np.zeros(length, np.int64)).astype(np.int32)),
+                        pa.array(np.append(np.zeros(rest, np.int64), np.diff(bounds))),
+                        pa.array(np.append(np.zeros(rest), score)),
+                    ],
+                    ["doc_id", "key", "times", "n_words", "score"],
+                )
+
+    return rows
 
 
 def backoff_scores(documents: DataFrame, backoff: float = 0.4) -> DataFrame:
@@ -86,32 +134,16 @@ def backoff_scores(documents: DataFrame, backoff: float = 0.4) -> DataFrame:
     are scored as one document.  A document without words has 0 words, log_score 0 and a
     null mean.
     """
-    counts = corpus_counts(documents)
-    words = counts.where(F.col("key") < WORDS)
-    total = words.where(F.col("key") != START).agg(F.sum("count")).first()[0] or 1
-    first = words.select(F.col("key").alias("first"), F.col("count").alias("first_count"))
-    second = words.select(F.col("key").alias("second"), F.col("count").alias("second_count"))
-    pairs = documents.select("doc_id", "text").mapInArrow(
-        document_pairs, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, pair long, times int"
-    )
-    joined = (
-        pairs.join(
-            counts.where(F.col("key") >= WORDS).select(F.col("key").alias("pair"), "count"), "pair", "left"
-        )
-        .withColumn("first", F.shiftright("pair", WORD_BITS) - 1)
-        .withColumn("second", F.col("pair").bitwiseAND(F.lit(WORDS - 1)))
-        .join(F.broadcast(first), "first", "left")
-        .join(F.broadcast(second), "second", "left")
-    )
-    seen = F.col("count") > F.col("times")
-    score = F.when(seen, F.col("count") / F.col("first_count")).otherwise(
-        F.col("second_count") * F.lit(backoff / total)
+    weights, total = ngram_weights(documents, backoff)
+    common = weights.where(F.col("below") > total / COMMON + 1).toArrow()
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    rows = documents.select("doc_id", "text").mapInArrow(
+        document_rows(common), f"doc_id {id_type}, key long, times int, n_words long, score double"
     )
+    joined = F.when(F.col("times") < F.col("below"), F.col("times") * F.col("weight")).otherwise(0.0)
     return (
-        joined.groupBy("doc_id")
-        .agg(
-            F.sum("times").alias("n_words"),
-            F.coalesce(F.sum(F.col("times") * F.log(score)), F.lit(0.0)).alias("log_score"),
-        )
+        rows.join(weights, "key", "left")
+        .groupBy("doc_id")
+        .agg(F.sum("n_words").alias("n_words"), F.sum(F.col("score") + joined).alias("log_score"))
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )

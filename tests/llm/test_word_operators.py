@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockyard.llm import decontamination, language_model, licenses, ngram_join, quality_rules
+from stockyard.llm.words import word_hashes
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -132,7 +133,9 @@ def test_similarity_join(spark, monkeypatch):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([*set(classes.values()), None])
 
 
-def test_language_model_scores(spark):
+@pytest.mark.parametrize("common", [language_model.COMMON, 20])
+def test_language_model_scores(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
     texts = made_up_texts(7, 30, ["a", "b", "c", "dé", "e"], [1, 4, 20]) + ["only here"]
     documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     singles, pairs, own = Counter(), Counter(), {}
@@ -155,6 +158,20 @@ def test_language_model_scores(spark):
         assert (row["mean_log_score"] is None) == (row["n_words"] == 0)
 
 
+def test_language_model_tells_all_words_apart(spark, monkeypatch):
+    places = {}
+    for word in (f"w{k}" for k in range(100_000)):  # two words whose hashes agree in a table of 2**20 - 1 places
+        other = places.setdefault(int(word_hashes(word.encode())[0]) % (2**20 - 1), word)
+        if other != word:
+            break
+    documents = spark.createDataFrame([(1, f"the {word}"), (2, f"the {other}")], "doc_id long, text string")
+    expected = np.log(2 / 2) + np.log(0.4 * 1 / 4)
+    for common in (language_model.COMMON, 1):  # weights handed to every task, and weights joined
+        monkeypatch.setattr(language_model, "COMMON", common)
+        scores = [row["log_score"] for row in language_model.backoff_scores(documents).collect()]
+        assert scores == pytest.approx([expected] * 2)
+
+
 def text_counts(text):
     own = re.findall("[^\x20\x09-\x0d]+", text or "")
     runs = [tuple(own[k : k + 3]) for k in range(len(own) - 2)]
