@@ -119,6 +119,22 @@ def test_page_verdicts(spark):
     assert url_filters.judge_pages(table.limit(0)).count() == 0
 
 
+def test_pages_addressed_by_query_are_judged_one_by_one(spark):
+    canonical = '<link rel="canonical" href="{}">'
+    pages = [
+        (1, "http://site.net/?p=1", canonical.format("https://bad.com/de/x?id=1&amp;l=2"), "block"),
+        (2, "http://site.net/?p=2", canonical.format("http://site.net/?p=2"), "allow"),
+        (3, "http://site.net/?p=3", canonical.format("?p=1"), "block"),
+        (4, "http://www.site.net/?utm_source=feed&p=1&gclid=x#top", None, "block"),
+        (5, "http://site.net/", None, "allow"),
+        (6, "http://site.net/go?to=a", canonical.format("/?p=2"), "allow"),
+        (7, "http://bad.com/de/x?id=1&l=2", None, "block"),
+    ]
+    table = spark.createDataFrame([page[:3] for page in pages], "page_id long, url string, html string")
+    found = {row["page_id"]: row["verdict"] for row in url_filters.judge_pages(table).collect()}
+    assert found == {page[0]: page[3] for page in pages}
+
+
 def test_pipeline(spark, sf001):
     documents = jobs.read_documents(spark, sf001)
     docs, before = documents, documents.count()
