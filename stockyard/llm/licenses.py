@@ -5,10 +5,14 @@ gives its matching statistics: at each word, the longest stretch ending there th
 some wording.  Long stretches of one wording that follow each other are chained into a span,
 whose score is the share of the wording that it covers; so a notice is still found when words
 were changed, cut or inserted.  The names of licences are found exactly, in the same pass.
+
+Related licences share most of their wording.  Where several notices fit the same words, only
+the one that explains the most of them counts.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,20 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# Creative Commons licences: the terms after "Attribution", each with its spellings.
+NON_COMMERCIAL = ("NonCommercial", "Non-Commercial")
+SHARE_ALIKE = ("ShareAlike", "Share-Alike")
+NO_DERIVATIVES = ("NoDerivatives", "NoDerivs", "No-Derivatives", "No-Derivative-Works")
+CREATIVE_COMMONS = {
+    "cc-by": (),
+    "cc-by-sa": (SHARE_ALIKE,),
+    "cc-by-nd": (NO_DERIVATIVES,),
+    "cc-by-nc": (NON_COMMERCIAL,),
+    "cc-by-nc-sa": (NON_COMMERCIAL, SHARE_ALIKE),
+    "cc-by-nc-nd": (NON_COMMERCIAL, NO_DERIVATIVES),
+}
+GNU_LICENSES = [("gpl", "General"), ("lgpl", "Lesser General"), ("lgpl", "Library General"), ("agpl", "Affero General")]
+
 # Common licence notices: (label, wording).
 NOTICES = [
     ("apache", "Licensed under the Apache License, Version 2.0"),
@@ -40,11 +58,14 @@ NOTICES = [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files, to deal in the Software without restriction",
     ),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    (
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU General Public License as published by the Free Software Foundation",
+    *((label, f"This work is licensed under the GNU {name} Public License, version 3") for label, name in GNU_LICENSES),
+    *(
+        (
+            label,
+            "This program is free software: you can redistribute it and/or modify it under the terms of"
+            f" the GNU {name} Public License as published by the Free Software Foundation",
+        )
+        for label, name in GNU_LICENSES
     ),
     (
         "bsd",
@@ -52,8 +73,22 @@ NOTICES = [
         " permitted provided that the following conditions are met",
     ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    *(
+        (label, f"This work is licensed under a Creative Commons {'-'.join(['Attribution', *names])} {version} License")
+        for label, terms in CREATIVE_COMMONS.items()
+        for names in product(*terms)
+        for version in ("4.0 International", "3.0 Unported")
+    ),
+    *((label, f"Licensed under {label} 4.0") for label in CREATIVE_COMMONS),
+    ("cc", "This work is licensed under a Creative Commons License"),  # does not say which one
+    ("cc0", "This work is licensed under a Creative Commons Zero v1.0 Universal License"),
+    ("cc0", "This work is licensed under a Creative Commons CC0 1.0 Universal License"),
+    ("cc0", "This work is marked with CC0 1.0 Universal"),
+    (
+        "cc0",
+        "To the extent possible under law, the author has waived all copyright and related or"
+        " neighboring rights to this work",
+    ),
 ]
 
 FOUND = pa.struct(
@@ -124,7 +159,7 @@ def suffix_automaton(wordings: list[list[int]]) -> list[State]:
 class LicenseScanner:
     """Finds licence names and notices in batches of texts."""
 
-    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]], long_match: int, max_gap: int):
+    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]], long_match: int, max_gap: int, min_score: float = 0.6):
         self.labels = [*phrases.values(), *(label for label, _ in notices)]
         self.names = len(phrases)
         texts = [word_hashes(text.encode()) for text in [*phrases, *(text for _, text in notices)]]
@@ -132,7 +167,7 @@ class LicenseScanner:
         wordings = [(np.searchsorted(self.vocabulary, text) + 1).tolist() for text in texts]
         self.sizes = [len(wording) for wording in wordings]
         self.least = [min(long_match, size) for size in self.sizes]
-        self.max_gap = max_gap
+        self.max_gap, self.min_score = max_gap, min_score
         self.states = suffix_automaton(wordings)
         # Names whose whole wording ends a stretch of this state, through its shorter suffixes.
         self.named: list[list[int]] = [[] for _ in self.states]
@@ -162,7 +197,11 @@ class LicenseScanner:
                     names.append((self.labels[name], place + 1 - self.sizes[name]))
 
     def chain(self, matches: list[tuple[int, int, int]]) -> list[dict]:
-        """Spans of notices: stretches of one wording in its order, at most ``max_gap`` words apart."""
+        """Spans of notices: stretches of one wording in its order, at most ``max_gap`` words apart.
+
+        Of those that reach ``min_score``, a span is left out if most of the words that it
+        explains are explained by one that explains more, or as many with less wording left over.
+        """
         chains, current = [], {}
         for end, state, length in matches:
             for number, wording_end in self.states[state].ends.items():
@@ -171,17 +210,29 @@ class LicenseScanner:
                 chain = current.get(number)
                 follows = chain and 0 <= end - length - chain["end"] <= self.max_gap
                 if not follows or wording_end - length < chain["wording_end"]:
-                    chain = current[number] = {"number": number, "start": end - length, "covered": 0}
+                    chain = current[number] = {"number": number, "start": end - length, "words": set()}
                     chains.append(chain)
-                chain |= {"end": end, "wording_end": wording_end, "covered": chain["covered"] + length}
+                chain |= {"end": end, "wording_end": wording_end}
+                chain["words"].update(range(end - length, end))
+        for chain in chains:
+            chain["score"] = len(chain["words"]) / self.sizes[chain["number"]]
+        spans, explained = [], defaultdict(list)  # word -> the likely spans that explain it
+        for chain in sorted(chains, key=lambda c: (-len(c["words"]), -c["score"])):
+            if chain["score"] >= self.min_score:
+                shared = Counter(span for word in chain["words"] for span in explained[word])
+                if 2 * max(shared.values(), default=0) > len(chain["words"]):
+                    continue
+                for word in chain["words"]:
+                    explained[word].append(len(spans))
+            spans.append(chain)
         return [
             {
                 "label": self.labels[c["number"]],
                 "start": c["start"],
                 "length": c["end"] - c["start"],
-                "score": c["covered"] / self.sizes[c["number"]],
+                "score": c["score"],
             }
-            for c in chains
+            for c in sorted(spans, key=lambda c: c["start"])
         ]
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -214,14 +265,16 @@ def find_licenses(
     notices: list[tuple[str, str]] = NOTICES,
     long_match: int = 4,
     max_gap: int = 8,
+    min_score: float = 0.6,
 ) -> Column:
     """Licence names and notices in whole texts.
 
     The result has n_words, names (label and first word of each place where a phrase stands
-    word for word) and spans (label, start, length and score of each chained notice).  Words
+    word for word) and spans (label, start, length and score of each chained notice).  Of the
+    notices with at least ``min_score`` that fit the same words, only the best is given.  Words
     count from 0.  A null or empty text has no words and nothing found.
     """
-    scanner = LicenseScanner(phrases, notices, long_match, max_gap)
+    scanner = LicenseScanner(phrases, notices, long_match, max_gap, min_score)
 
     @F.arrow_udf(
         "struct<n_words:long,names:array<struct<label:string,start:long>>,"
@@ -247,7 +300,7 @@ def license_report(documents: DataFrame, min_score: float = 0.6) -> DataFrame:
     likely = F.transform(F.filter(spans, lambda s: s["score"] >= min_score), lambda s: s["label"])
     best = F.coalesce(F.array_max(F.transform(spans, lambda s: s["score"])), F.lit(0.0))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    return documents.select("doc_id", find_licenses(F.col("text")).alias("found")).select(
+    return documents.select("doc_id", find_licenses(F.col("text"), min_score=min_score).alias("found")).select(
         "doc_id",
         "found.n_words",
         F.size(names).cast("long").alias("n_base"),

@@ -93,6 +93,43 @@ def test_license_report(spark):
     assert (report[3]["n_words"], report[3]["first_word"], report[3]["labels"], report[3]["score"]) == (0, None, "", 0.0)
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("a Creative Commons Attribution 4.0 International License", {"cc-by"}),
+        ("a Creative Commons Attribution 2.5 Generic License", {"cc-by"}),
+        ("a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc"}),
+        ("a Creative Commons Attribution-Non-Commercial 3.0 Unported License", {"cc-by-nc"}),
+        ("a Creative Commons Attribution-ShareAlike 2.0 License", {"cc-by-sa"}),
+        ("a Creative Commons Attribution-NoDerivs 3.0 Unported License", {"cc-by-nd"}),
+        ("the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", {"cc-by-nc-sa"}),
+        ("a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", {"cc-by-nc-nd"}),
+        ("a Creative Commons licence of some kind", {"cc"}),
+        ("a Creative Commons Zero v1.0 Universal License", {"cc0"}),
+        ("the GNU General Public License, version 2", {"gpl"}),
+        ("the GNU Lesser General Public License, version 2.1", {"lgpl"}),
+        ("the GNU Affero General Public License, version 3", {"agpl"}),
+        ("the Apache License, Version 2.0 and the GNU General Public License, version 3", {"apache", "gpl"}),
+    ],
+)
+def test_related_licenses_are_told_apart(text, labels):
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.NOTICES, 4, 8)
+    found = scanner.scan(pa.array([f"Some text. This work is licensed under {text}. More text."])).to_pylist()[0]
+    likely = {span["label"] for span in found["spans"] if span["score"] >= 0.6}
+    assert likely | {name["label"] for name in found["names"]} == labels
+
+
+def test_program_notices_of_related_licenses():
+    scanner = licenses.LicenseScanner(licenses.PHRASES, licenses.NOTICES, 4, 8)
+    notice = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the"
+        " GNU {} Public License as published by the Free Software Foundation; either version 3"
+    )
+    names = {"General": "gpl", "Lesser General": "lgpl", "Library General": "lgpl", "Affero General": "agpl"}
+    for found, label in zip(scanner.scan(pa.array([notice.format(n) for n in names])).to_pylist(), names.values(), strict=True):
+        assert {span["label"] for span in found["spans"] if span["score"] >= 0.6} == {label}
+
+
 def test_similarity_join(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "CHUNK_TEXTS", 7)  # many chunks for one group
     draw = random.Random(1)
