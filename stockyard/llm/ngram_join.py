@@ -28,6 +28,7 @@ LONGEST_PREFIX = 12
 SLICE = 1 << 15  # n-grams hashed at a time, so that they stay in the processor's cache
 CHUNK_TEXTS = 1_500
 CHUNK_BYTES = 8 << 20
+WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 
 def prefix_length(threshold: float, recall: float, trees: int = TREES) -> int:
@@ -213,8 +214,26 @@ def ngram_join(
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class of ``ngram_join``: the one with the smallest doc_id, with
-    all its columns.  Documents without an id are not compared and all stay."""
-    classes = ngram_join(documents)
-    repeats = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return documents.join(repeats, "doc_id", "left_anti").select(documents.columns)
+    """One row of each class of ``ngram_join``, with all its columns: the one with the smallest
+    doc_id, or any of them if none has an id.
+
+    Rows are compared by their texts alone.  So a row delivered twice stays once, a row without
+    an id goes if its text stands elsewhere, and different texts under one id are told apart.
+    Texts without words are not similar to anything; of these, only copies under one id go.
+    """
+    # The numbers are stored with the rows, because Spark may deal them anew in each job.
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    classes = ngram_join(rows.select(F.col("_row").alias("doc_id"), "text"))
+    wordless = ~F.coalesce(F.col("text").rlike(WORD_CHARACTER), F.lit(False))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    copy = F.when(wordless, F.to_json(F.struct("doc_id", "text")))
+    placed = stored(
+        rows.select("_row", order.alias("order"), copy.alias("copy"))
+        .join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+        .select("_row", "order", F.coalesce("copy", F.col("class_id").cast("string")).alias("class")),
+        "document_classes",
+    )
+    firsts = placed.groupBy("class").agg(F.min("order")["_row"].alias("first"), F.count(F.lit(1)).alias("rows"))
+    shared = stored(firsts.where("rows > 1").select("class", "first"), "shared_classes")
+    repeats = placed.join(shared, "class").where("_row <> first").select("_row")
+    return rows.join(repeats, "_row", "left_anti").select(documents.columns)

@@ -167,7 +167,22 @@ def test_similarity_join(spark, monkeypatch):
         different = {grams[other] for other in links[k]} - {grams[k]}
         assert (row["class_id"], row["links"]) == (classes[k], len(different))
     kept = ngram_join.drop_near_duplicates(documents)
-    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([*set(classes.values()), None])
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter(set(classes.values()))
+
+
+def test_near_duplicates_go_row_by_row(spark):
+    one, other, third = (" ".join(f"{letter}{k}" for k in range(40)) for letter in "abc")
+    rows = [
+        (5, one, "x"), (5, one, "x"),  # delivered twice
+        (7, f"{one} more", "x"), (7, other, "x"),  # a near copy and a text of its own under one id
+        (None, third, "x"), (None, third, "x"), (None, other, "x"),
+        (8, "", "x"), (8, "", "x"), (9, "", "x"),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
+    kept = ngram_join.drop_near_duplicates(documents)
+    assert kept.columns == documents.columns
+    expected = [(5, one, "x"), (7, other, "x"), (None, third, "x"), (8, "", "x"), (9, "", "x")]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
 
 
 @pytest.mark.parametrize("common", [language_model.COMMON, 20])
