@@ -1,9 +1,9 @@
 """Similarity join of documents on the Jaccard similarity of their word n-grams.
 
-Documents with the same n-grams are one text.  Candidates come from a MinHash LSH forest:
-each tree orders the texts by a signature of minimum hashes, so that texts under one trie
-node share a prefix of it.  The prefix is shortened, starting from its full length, until the
-chance that two texts at the threshold share a node in some tree reaches the target recall.
+Documents with the same n-grams are one text.  Candidates come from MinHash
+banding: texts whose minimum hashes all agree in one of several bands share a node.  All bands
+have one length, the longest with which the chance that two texts at the threshold share a node
+reaches the target recall.
 
 Texts that are linked through shared nodes form a candidate group, and within a group every
 pair is verified exactly.  Only counts and one link per text leave that step, never the pairs.
