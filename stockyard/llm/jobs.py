@@ -7,6 +7,7 @@ from stockyard.llm import (
     decontamination,
     language_model,
     licenses,
+    line_dedup,
     ngram_join,
     packing,
     quality_rules,
@@ -95,3 +96,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document under counts of the whole corpus."""
     return language_model.backoff_scores(read_documents(spark, data_dir))
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, those it loses because other documents have them, and a digest
+    of the rest."""
+    return line_dedup.line_report(read_documents(spark, data_dir))
