@@ -60,7 +60,7 @@ def test_report(spark):
     turns = [
         (1, 0, "user", "Where?"), (1, 1, "assistant", "Here."),
         (2, 0, "user", "Who?"), (2, 4, "user", "Who?"), (2, 5, "assistant", "Me"), (2, 6, "assistant", " \t"),
-        (3, None, None, "Hi!"), (3, None, "user", None), (3, None, "user", "x"),
+        (3, None, None, "Hi!"), (3, None, "user", None), (3, 5, "user", "x"),
         (None, 1, "system", "Be kind."), (4, 1, "tool", ""),
     ]
     table = spark.createDataFrame([(*turn, 1, "x") for turn in turns],
