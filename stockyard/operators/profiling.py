@@ -2,14 +2,19 @@
 
 Column-wise statistics are computed on a long form (column_name, value) of the table, so a
 single grouped aggregation serves every column and the work is spread over the cluster;
-only small summaries (a few split points per column) are brought to Spark's driver.
+only small summaries (counts of a fixed number of value ranges) are brought to Spark's driver.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.session import checkpointed
 
+RANGE_CELLS = 256  # parts that a value range is cut into at a time
+SORTED_VALUES = 1 << 17  # distinct values that one task sorts at most
+
 
 def _type_name(df: DataFrame, col: str) -> str:
     return df.schema[col].dataType.simpleString()
@@ -162,99 +167,85 @@ def value_counts_long(long_df: DataFrame) -> DataFrame:
     )
 
 
-def range_split_points(counts: DataFrame, buckets: int = 64) -> dict[str, list[float]]:
-    """Approximate split points cutting each column's distinct values into ``buckets``
-    ranges of similar size.  The result is a small summary (at most ``buckets - 1`` numbers
-    per column) brought to the driver so that every later step sees the same ranges."""
-    probs = [i / buckets for i in range(1, buckets)]
-    rows = counts.groupBy("column_name").agg(F.percentile_approx("value", probs, 1000).alias("s")).collect()
-    return {r["column_name"]: sorted(set(r["s"])) for r in rows}
-
-
-def _bucket_of(splits: dict[str, list[float]]):
-    """Index of the value range of each (column_name, value): the number of split points at
-    or below the value, found by a balanced tree of comparisons (a handful per row, inside
-    generated code)."""
+def magnitude(value: Column) -> Column:
+    """A whole number that never falls as a double grows: its sign and its power of two.  Zero
+    is 0, infinities are beyond all other numbers, and NaN comes last."""
+    size = F.abs(value)
+    power = F.when(size == float("inf"), 3000).otherwise(F.floor(F.log2(size)) + 1200)
+    return F.when(F.isnan(value), 4000).when(value == 0, 0).otherwise(F.signum(value) * power).cast("int")
 
-    def tree(points: list[float], lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.col("value") < F.lit(float(points[mid])), tree(points, lo, mid)).otherwise(
-            tree(points, mid + 1, hi)
-        )
 
-    expr = F.lit(0)
-    for column, points in splits.items():
-        expr = F.when(F.col("column_name") == column, tree(points, 0, len(points))).otherwise(expr)
-    return expr
+def _holding(cells: list, positions: dict[str, list[int]]) -> list[tuple]:
+    """Of some value ranges in ascending order, (column_name, low, high, before, values) of those
+    that hold a wanted position; ``before`` counts the values below a range."""
+    held, before, within = [], 0, None
+    for cell in cells:
+        if within != (cell["column_name"], cell["start"]):
+            within, before = (cell["column_name"], cell["start"]), cell["start"]
+        end = before + cell["rows"]
+        if any(before <= position < end for position in positions[cell["column_name"]]):
+            held.append((cell["column_name"], cell["low"], cell["high"], before, cell["values"]))
+        before = end
+    return held
 
 
-def exact_quantiles(counts: DataFrame, probs=(0.25, 0.5, 0.75), buckets: int = 64) -> DataFrame:
+def exact_quantiles(counts: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (0-based position
     p * (count - 1)), per column, from (column_name, value, n) counts.
 
-    Work is spread over the cluster: the distinct values are cut into value ranges, whose
-    totals (a few rows per column) show where each range starts.  Only ranges that hold a
-    wanted position are sorted and get running counts.
+    The values of each column are counted by magnitude, and the ranges that hold a wanted
+    position are cut again into ``RANGE_CELLS`` cells, until none has more than ``SORTED_VALUES``
+    values.  Only these are sorted, so no task sorts more as the table grows.  The driver gets
+    counts of cells, whose number does not depend on the table either.
     """
-    bucketed = counts.withColumn("bucket", _bucket_of(range_split_points(counts, buckets)))
-    chunk = bucketed.groupBy("column_name", "bucket").agg(F.sum("n").alias("chunk_n"))
-    before = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk.select(
-        "column_name",
-        "bucket",
-        "chunk_n",
-        F.coalesce(F.sum("chunk_n").over(before), F.lit(0)).alias("offset"),
-        F.sum("chunk_n").over(Window.partitionBy("column_name")).alias("total"),
+    spark = counts.sparkSession
+    summary = [
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("rows"), F.count("n").alias("values")
+    ]
+    cells = (
+        counts.groupBy("column_name", magnitude(F.col("value")).alias("cell"))
+        .agg(*summary).withColumn("start", F.lit(0)).orderBy("column_name", "cell").collect()
     )
-    # Only ranges that hold a wanted position, or the one after it, are sorted.
-    holds = F.lit(False)
-    for p in probs:
-        at = F.lit(p) * (F.col("total") - 1)
-        holds = holds | ((F.ceil(at) >= F.col("offset")) & (F.floor(at) < F.col("offset") + F.col("chunk_n")))
-    offsets = offsets.where(holds).drop("chunk_n")
-    within = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    # One row per column and value range: small, and broadcast by adaptive execution.
-    placed = (
-        bucketed.join(offsets, ["column_name", "bucket"])
-        .withColumn("cum", F.sum("n").over(within))
-        .select(
-            "column_name",
-            "value",
-            "total",
-            (F.col("offset") + F.col("cum") - F.col("n")).alias("start"),
-            (F.col("offset") + F.col("cum")).alias("end"),
+    totals: dict[str, int] = {}
+    for cell in cells:
+        totals[cell["column_name"]] = totals.get(cell["column_name"], 0) + cell["rows"]
+    positions = {
+        column: sorted({round_(p * (total - 1)) for p in probs for round_ in (math.floor, math.ceil)})
+        for column, total in totals.items()
+    }
+    schema = "column_name string, low double, high double, start long, values long"
+
+    def inside(ranges: list[tuple]) -> DataFrame:
+        table = F.broadcast(spark.createDataFrame(ranges, schema).drop("values")).alias("range")
+        same = (F.col("counts.column_name") == F.col("range.column_name")) & F.col("value").between(F.col("low"), F.col("high"))
+        return counts.alias("counts").join(table, same).select("counts.*", "low", "high", "start")
+
+    ranges = _holding(cells, positions)
+    while large := [one for one in ranges if one[4] > SORTED_VALUES]:
+        share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
+        cell = F.least(F.floor(share * RANGE_CELLS), F.lit(RANGE_CELLS - 1)).alias("cell")
+        cells = (
+            inside(large).groupBy("column_name", "start", cell).agg(*summary)
+            .orderBy("column_name", "start", "cell").collect()
         )
-    )
-    targets = []
-    for p in probs:
-        pos = F.lit(p) * (F.col("total") - 1)
-        targets.append(
-            F.struct(
-                F.lit(p).alias("p"),
-                F.floor(pos).alias("lo"),
-                F.ceil(pos).alias("hi"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
-        )
-    hits = placed.select("column_name", "value", "start", "end", F.explode(F.array(*targets)).alias("t"))
-    at_lo = (F.col("start") <= F.col("t.lo")) & (F.col("t.lo") < F.col("end"))
-    at_hi = (F.col("start") <= F.col("t.hi")) & (F.col("t.hi") < F.col("end"))
+        ranges = [one for one in ranges if one[4] <= SORTED_VALUES] + _holding(cells, positions)
+
+    order = Window.partitionBy("column_name", "start").orderBy("value")
+    end = F.col("start") + F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    placed = inside(ranges).select("column_name", "value", (end - F.col("n")).alias("first"), end.alias("end"))
+    wanted = [
+        (column, p, math.floor(at), math.ceil(at), at - math.floor(at))
+        for column, total in totals.items() for p in probs for at in [p * (total - 1)]
+    ]
+    targets = spark.createDataFrame(wanted, "column_name string, p double, below long, above long, share double")
+    holds = lambda position: (F.col("first") <= F.col(position)) & (F.col(position) < F.col("end"))
     picked = (
-        hits.where(at_lo | at_hi)
-        .groupBy("column_name", F.col("t.p").alias("p"))
-        .agg(
-            F.max(F.when(at_lo, F.col("value"))).alias("v_lo"),
-            F.max(F.when(at_hi, F.col("value"))).alias("v_hi"),
-            F.max("t.frac").alias("frac"),
-        )
-    )
-    return picked.select(
-        "column_name", "p", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("quantile")
+        placed.join(F.broadcast(targets), "column_name")
+        .where(holds("below") | holds("above"))
+        .groupBy("column_name", "p", "share")
+        .agg(F.max(F.when(holds("below"), F.col("value"))).alias("low"), F.max(F.when(holds("above"), F.col("value"))).alias("high"))
     )
+    return picked.select("column_name", "p", (F.col("low") + (F.col("high") - F.col("low")) * F.col("share")).alias("quantile"))
 
 
 def moments(counts: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Cleaning, merged-table and row-level jobs."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard import schemas
 from stockyard.operators import cleaning, daily_rows, quality, yearly
 from stockyard.session import new_run_dir
-from stockyard.sources import catalog, sinks
+from stockyard.sources import sinks
+from stockyard.sources.published import MERGED_TEXT, publish, text_options
 from stockyard.sources.tables import read_prices, read_stocks, table_path
 
 _NULLED = """
@@ -102,14 +101,12 @@ def ticker_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.ticker_names(read_stocks(spark, data_dir))
 
 
-def prepare_merged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_merged_dataset(spark: SparkSession, data_dir: str, table: str = "merged_prices") -> DataFrame:
     """The merged table: every price row joined to each classified company row of its
-    ticker.  It is written as semicolon-separated text with a header in a fresh run folder
-    and returned as read back from there with the declared schema."""
+    ticker.  It is stored as semicolon-separated text with a header, shown by the table
+    ``table`` in place of an earlier run's rows, and returned as read back from there."""
     merged = cleaning.prepare_merged(read_prices(spark, data_dir), read_stocks(spark, data_dir))
-    folder = new_run_dir(spark, "merged")
-    sinks.write_merged_csv(merged, folder)
-    return read_merged_csv(spark, folder)
+    return publish(spark, table, merged, sinks.write_merged_csv, "csv", text_options(MERGED_TEXT))
 
 
 def read_merged_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -137,15 +134,10 @@ def merged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_with_year(spark: SparkSession, data_dir: str, table: str = "prices_with_year") -> DataFrame:
-    """Every price row with its calendar year, stored as the named table ``table`` and read
-    back from it.  The table lives in a database of this run, under the shared work
-    folder."""
-    database = f"stockyard_{uuid.uuid4().hex[:10]}"
-    catalog.create_database(spark, database, f"{new_run_dir(spark, 'prices_with_year')}/{database}.db")
-    name = f"`{database}`.{table}"
+    """Every price row with its calendar year, stored as the named table ``table`` in place of
+    an earlier run's rows, and read back from it."""
     rows = yearly.prices_with_year(read_prices(spark, data_dir))
-    rows.write.mode("overwrite").saveAsTable(name)
-    return spark.table(name)
+    return publish(spark, table, rows, lambda df, folder: df.write.parquet(folder))
 
 
 def trading_day_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,11 +168,9 @@ def hot_ticker_dedup_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_delivery(prices, ["_time", "_file", "_row"])
 
 
-def yearly_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_range_stats(spark: SparkSession, data_dir: str, table: str = "yearly_range_stats") -> DataFrame:
     """Per stock, name and year: close spread, price extremes and whole-number mean volume,
-    exported as JSON lines in a fresh run folder and read back, ordered by ticker, year."""
+    stored as JSON lines, which the table ``table`` shows in place of an earlier run's; read
+    back from there, ordered by ticker, year."""
     stats = yearly.yearly_range_stats(read_prices(spark, data_dir), read_stocks(spark, data_dir))
-    folder = new_run_dir(spark, "yearly_range_stats")
-    sinks.write_json(stats, folder)
-    schema = "ticker string, name string, year int, range_percent double, min_price double, max_price double, avg_volume double"
-    return spark.read.schema(schema).json(folder).orderBy("ticker", "year", "name")
+    return publish(spark, table, stats, sinks.write_json, "json").orderBy("ticker", "year", "name")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from stockyard.functions.numeric import format_fixed
 from stockyard.operators import industry
 from stockyard.operators.ordering import rank_rows
-from stockyard.plans.cleaning import prepare_merged_dataset
+from stockyard.plans.cleaning import read_merged_csv
 from stockyard.session import checkpointed, new_run_dir
 from stockyard.sources import sinks
+from stockyard.sources.published import LIST_TEXT, publish, text_options
 from stockyard.sources.tables import read_prices, read_stocks
 
 
@@ -169,11 +170,10 @@ def industry_yearly_report(spark: SparkSession, data_dir: str, order: str = "cha
     return out
 
 
-def industry_report_from_merged_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per industry-year report made from the merged table's text files alone, without
-    the price and company tables, ordered by industry change descending."""
-    merged = prepare_merged_dataset(spark, data_dir)
-    return industry.industry_yearly_report(merged, None).orderBy(
+def industry_report_from_merged_file(spark: SparkSession, path: str) -> DataFrame:
+    """The per industry-year report made from the text files of a merged table at ``path``
+    alone, without the price and company tables, ordered by industry change descending."""
+    return industry.industry_yearly_report(read_merged_csv(spark, path), None).orderBy(
         F.desc("industry_change"), "sector", "industry", "year"
     )
 
@@ -200,25 +200,21 @@ def industry_sector_order_report(spark: SparkSession, data_dir: str) -> DataFram
     return ranked.select("rank", *REPORT_LINE_FIELDS)
 
 
-def industry_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The industry-year report as tab-separated lines ordered by change descending,
-    written as one text file in a fresh run folder and returned with each line's rank."""
+def industry_report_text(spark: SparkSession, data_dir: str, table: str = "industry_report_text") -> DataFrame:
+    """The industry-year report as tab-separated lines ordered by change descending, returned
+    with each line's rank.  The lines are stored as one text file, which the table ``table``
+    shows in place of an earlier run's."""
     out = industry.industry_yearly_report(*_inputs(spark, data_dir))
     ranked = rank_rows(out, [F.desc("industry_change"), "sector", "industry", "year"])
     lines = report_line(ranked).select("rank", "line")
-    sinks.write_text_file(lines.orderBy("rank").select("line"), new_run_dir(spark, "industry_report"))
+    publish(spark, table, lines.orderBy("rank").select(F.col("line").alias("value")), sinks.write_text_file, "text")
     return lines
 
 
-def industry_ticker_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_ticker_report(spark: SparkSession, data_dir: str, table: str = "industry_ticker_report") -> DataFrame:
     """Per industry-year and ticker: day-weighted industry change, peak gain and volume,
-    ordered by industry change descending, written as comma-separated text without header
-    in a fresh run folder and returned as read back from it."""
-    out = industry.industry_ticker_report(*_inputs(spark, data_dir)).orderBy(
-        F.desc("industry_change"), "sector", "industry", "year", "ticker"
-    )
-    folder = new_run_dir(spark, "industry_ticker_report")
-    sinks.write_csv(out, folder, header=False)
-    schema = "sector string, industry string, year int, ticker string, industry_change double, peak_gain double, total_volume bigint"
-    written = spark.read.schema(schema).options(quote='"', escape='"', multiLine=True).csv(folder)
-    return written.orderBy(F.desc("industry_change"), "sector", "industry", "year", "ticker")
+    ordered by industry change descending.  Stored as comma-separated text without header,
+    which the table ``table`` shows in place of an earlier run's, and read back from there."""
+    order = [F.desc("industry_change"), "sector", "industry", "year", "ticker"]
+    out = industry.industry_ticker_report(*_inputs(spark, data_dir)).orderBy(*order)
+    return publish(spark, table, out, sinks.write_csv, "csv", text_options(LIST_TEXT)).orderBy(*order)

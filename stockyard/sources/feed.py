@@ -139,7 +139,12 @@ def mixed_as(feed: DataFrame, prefix: str) -> DataFrame:
 def latest_bars(feed: DataFrame) -> DataFrame:
     """One bar per ticker and date from the price and mixed files: of several valid lines with
     a close, the one with the largest ``line_id``."""
-    bars = read_price_files(mixed_as(feed, "prices_"), with_line_id=True).where(F.col("close").isNotNull())
+    return newest_bars(read_price_files(mixed_as(feed, "prices_"), with_line_id=True))
+
+
+def newest_bars(bars: DataFrame) -> DataFrame:
+    """Of the bars with a close, those with the largest ``line_id`` of their ticker and date."""
+    bars = bars.where(F.col("close").isNotNull())
     values = [c for c in schemas.PRICE_COLUMNS if c not in ("ticker", "date")]
     latest = bars.groupBy("ticker", "date").agg(F.max_by(F.struct(*values), "line_id").alias("bar"))
     return latest.select("ticker", "date", "bar.*").select(*schemas.PRICE_COLUMNS)
@@ -201,35 +206,32 @@ def read_stock_files(feed: DataFrame) -> DataFrame:
 def read_merged_files(feed: DataFrame) -> DataFrame:
     """Typed rows from ``merged_*`` files: exactly 12 ';' fields (CSV-style quoting), close a
     number and date valid; other numbers parse or become null; empty text becomes null."""
-
-    def build(f: Column) -> Column:
-        typed = _price_fields(f)
-        text = [F.get(f, i) for i in range(8, 12)]
-        return F.struct(
-            F.size(f).alias("n"),
-            _empty_null(typed["ticker"]).alias("ticker"),
-            *[typed[c].alias(c) for c in PRICE_NUMBERS],
-            typed["volume"].alias("volume"),
-            typed["date"].alias("date"),
-            *[_empty_null(c).alias(n) for c, n in zip(text, schemas.STOCK_TEXT_COLUMNS)],
-        )
-
     lines = with_text(lines_of_kind(feed, "merged_")).where(
         (F.col("text") != "") & ~F.col("text").startswith("ticker;")
     )
-    parsed = _parse_once(lines, split_csv("text", ";"), build)
-    kept = parsed.where(
-        (F.col("n") == 12) & F.col("close").isNotNull() & F.col("date").isNotNull()
-    )
-    return kept.select(
-        "file",
-        "line_no",
-        "ticker",
-        *PRICE_NUMBERS,
-        "volume",
-        "date",
-        F.year("date").alias("year"),
-        *schemas.STOCK_TEXT_COLUMNS,
+    return _merged_rows(_parse_once(lines, split_csv("text", ";"), lambda f: F.struct(f.alias("fields"))))
+
+
+def merged_rows(classified: DataFrame) -> DataFrame:
+    """The rows of ``read_merged_files`` from classified lines."""
+    return _merged_rows(classified.where((F.col("kind") == "merged") & (F.col("status") == "data")))
+
+
+def _merged_rows(split: DataFrame) -> DataFrame:
+    fields = F.col("fields")
+    typed = _price_fields(fields)
+    text = {name: _empty_null(F.get(fields, i)) for i, name in enumerate(schemas.STOCK_TEXT_COLUMNS, 8)}
+    return (
+        split.where(F.size(fields) == 12)
+        .select(
+            "file",
+            "line_no",
+            _empty_null(typed["ticker"]).alias("ticker"),
+            *[typed[name].alias(name) for name in (*PRICE_NUMBERS, "volume", "date")],
+            F.year(typed["date"]).alias("year"),
+            *[value.alias(name) for name, value in text.items()],
+        )
+        .where(F.col("close").isNotNull() & F.col("date").isNotNull())
     )
 
 
@@ -312,8 +314,8 @@ def positional_merged_fields(feed: DataFrame) -> DataFrame:
 
 def classify_lines(feed: DataFrame) -> DataFrame:
     """Every delivered line with its file ``kind`` (prices, stocks, merged, mixed), its
-    ``status`` ('blank', 'header' or 'data') and, for data lines that are not a valid row of
-    their kind, the first ``reason``: 'field_count', 'bad_number' or 'bad_date'.
+    ``status`` ('blank', 'header' or 'data'), its ``fields`` and, for data lines that are not a
+    valid row of their kind, the first ``reason``: 'field_count', 'bad_number' or 'bad_date'.
 
     Lines are trimmed of spaces, a trailing carriage return and a leading byte-order mark,
     and split CSV-style once.  Company lines fail only on field count; mixed files accept
@@ -340,30 +342,55 @@ def classify_lines(feed: DataFrame) -> DataFrame:
             )
             .otherwise(F.lit("unknown_kind"))
         )
-        return F.struct(reason.alias("reason"))
+        return F.struct(f.alias("fields"), reason.alias("reason"))
 
     parsed = _parse_once(lines.withColumn("status", status), split, build)
     reason = F.when(F.col("status") == "data", F.col("reason"))
-    return parsed.select("line_id", "file", "line_no", "line", "kind", "status", reason.alias("reason"))
+    return parsed.select("line_id", "file", "line_no", "line", "kind", "status", "fields", reason.alias("reason"))
+
+
+def valid_bars(classified: DataFrame) -> DataFrame:
+    """(line_id, bar) of the valid price lines among classified ones, mixed files included."""
+    fields = F.col("fields")
+    typed = _price_fields(fields)
+    return classified.where(
+        F.col("kind").isin("prices", "mixed") & (F.col("status") == "data") & F.col("reason").isNull() & (F.size(fields) == 8)
+    ).select("line_id", *[typed[name].alias(name) for name in schemas.PRICE_COLUMNS])
+
+
+def valid_companies(classified: DataFrame) -> DataFrame:
+    """The company lines among classified ones, mixed files included, with missing markers nulled."""
+    fields = F.col("fields")
+    return classified.where(
+        F.col("kind").isin("stocks", "mixed") & (F.col("status") == "data") & (F.size(fields) == 5)
+    ).select(
+        "file", "line_no", F.get(fields, 0).alias("ticker"),
+        *[nullify_markers(F.get(fields, i)).alias(name) for i, name in enumerate(schemas.STOCK_TEXT_COLUMNS, 1)],
+    )
 
 
 def quarantine_malformed_lines(feed: DataFrame) -> DataFrame:
     """Every data line that is not a valid row of its file kind, with the first reason:
     'field_count', 'bad_number' or 'bad_date' (see ``classify_lines``).  Headers and blank
     lines are not data and are not listed."""
-    return (
-        classify_lines(feed)
-        .where(F.col("reason").isNotNull())
-        .select("line_id", "file", "line_no", "line", "reason")
-    )
+    return malformed(classify_lines(feed))
+
+
+def malformed(classified: DataFrame) -> DataFrame:
+    """The lines with a reason among classified ones."""
+    return classified.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "line", "reason")
 
 
 def delivered_file_counts(feed: DataFrame) -> DataFrame:
     """Per delivered file: its kind, lines, blank lines, header lines, valid data lines and
     quarantined data lines, the latter split by reason."""
-    c = classify_lines(feed)
+    return file_counts(classify_lines(feed))
+
+
+def file_counts(classified: DataFrame) -> DataFrame:
+    """The counts of ``delivered_file_counts`` from classified lines."""
     data = F.col("status") == "data"
-    return c.groupBy("file", "kind").agg(
+    return classified.groupBy("file", "kind").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == "blank").alias("blank"),
         F.count_if(F.col("status") == "header").alias("headers"),

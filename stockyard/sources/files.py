@@ -26,8 +26,9 @@ def read_csv_inferred(spark: SparkSession, path) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path, schema: T.StructType, sep: str = ",", header: bool = True) -> DataFrame:
-    """Delimited files with a declared schema; quoted fields may hold the separator and
-    doubled quotes.  Rows that do not fit the schema become nulls in the affected fields."""
+    """Delimited files with a declared schema; quoted fields may hold the separator, doubled
+    quotes and line breaks.  Rows that do not fit the schema become nulls in the affected
+    fields.  Because of the line breaks a file is read by one task."""
     return (
         spark.read.schema(schema)
         .option("sep", sep)
@@ -35,6 +36,7 @@ def read_delimited(spark: SparkSession, path, schema: T.StructType, sep: str = "
         .option("quote", '"')
         .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", "true")
         .csv(path)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # CSV options that keep text exactly: doubled inner quotes, no trimming of spaces.
-_CSV_EXACT = {
+CSV_EXACT = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -29,7 +29,7 @@ def write_csv(
     inner quotes, nulls are empty fields and empty text is written as ``""``."""
     (
         df.write.mode(mode)
-        .options(**_CSV_EXACT)
+        .options(**CSV_EXACT)
         .option("sep", sep)
         .option("header", "true" if header else "false")
         .csv(path)

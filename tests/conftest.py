@@ -5,7 +5,10 @@ import tempfile
 import duckdb
 import pytest
 
-from stockyard.session import build_session
+from stockyard.operators.cleaning import prepare_merged
+from stockyard.session import build_session, new_run_dir
+from stockyard.sources.sinks import write_merged_csv
+from stockyard.sources.tables import read_prices, read_stocks
 
 
 def _data_root() -> str:
@@ -58,6 +61,17 @@ def duck(data_dir: str, tables=("prices", "stocks", "feed_lines")):
     return con
 
 
+def from_merged_file(job):
+    """A job that takes the path of a merged table, as one that takes a data folder."""
+
+    def run(spark, data_dir):
+        path = new_run_dir(spark, "merged_file")
+        write_merged_csv(prepare_merged(read_prices(spark, data_dir), read_stocks(spark, data_dir)), path)
+        return job(spark, path)
+
+    return run
+
+
 def rows_of(df):
     return [tuple(r) for r in df.collect()]
 

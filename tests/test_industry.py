@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from conftest import approx_equal_rows, duck, rows_of
+from conftest import approx_equal_rows, duck, from_merged_file, rows_of
 from stockyard import schemas
 from stockyard.operators import industry
 from stockyard.plans import industry as plans
@@ -13,7 +13,7 @@ from stockyard.plans import industry as plans
     "job,sql",
     [
         (plans.industry_yearly_report, plans.INDUSTRY_YEARLY_REPORT_SQL),
-        (plans.industry_report_from_merged_file, plans.INDUSTRY_YEARLY_REPORT_SQL),
+        (from_merged_file(plans.industry_report_from_merged_file), plans.INDUSTRY_YEARLY_REPORT_SQL),
         (plans.industry_basket_change, plans.INDUSTRY_BASKET_CHANGE_SQL),
         (plans.industry_top_gainer, plans.INDUSTRY_TOP_GAINER_SQL),
         (plans.industry_most_traded, plans.INDUSTRY_MOST_TRADED_SQL),

@@ -1,6 +1,7 @@
 """Reports that promise an order return their rows in it."""
 
 import pytest
+from conftest import from_merged_file
 
 from stockyard.plans import industry, trends, yearly
 
@@ -9,9 +10,9 @@ from stockyard.plans import industry, trends, yearly
     "job,key",
     [
         (yearly.yearly_stock_stats, lambda r: (r.ticker, r.year)),
-        (industry.industry_report_from_merged_file, lambda r: (r.industry_change is None, -(r.industry_change or 0))),
+        (from_merged_file(industry.industry_report_from_merged_file), lambda r: (r.industry_change is None, -(r.industry_change or 0))),
         (trends.shared_trends_observed, lambda r: (r.year1, -r.change1)),
-        (trends.shared_trends_from_merged_file, lambda r: (r.year1, -r.change1)),
+        (from_merged_file(trends.shared_trends_from_merged_file), lambda r: (r.year1, -r.change1)),
     ],
 )
 def test_rows_come_in_order(spark, sf01, job, key):

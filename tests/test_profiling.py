@@ -1,8 +1,9 @@
 import datetime
+import math
 import os
+import random
 
 import pytest
-
 from conftest import approx_equal_rows, duck, rows_of
 from stockyard import schemas
 from stockyard.operators import profiling, quality
@@ -93,3 +94,27 @@ def test_latest_delivery(spark):
         "ticker string, date date, close double, pos long")
     got = {r.ticker: (r.close, r.deliveries) for r in quality.latest_delivery(df, ["pos"]).collect()}
     assert got == {"A": (2.0, 3), "B": (9.0, 1)}
+
+
+def test_exact_quantiles_over_many_refinements(spark, monkeypatch):
+    """Small limits make the value ranges shrink several times; values differ by many powers of ten."""
+    monkeypatch.setattr(profiling, "RANGE_CELLS", 4)
+    monkeypatch.setattr(profiling, "SORTED_VALUES", 2)
+    draw = random.Random(4)
+    columns = {
+        "wide": [draw.choice([-1, 1]) * 10 ** draw.uniform(-300, 300) for _ in range(400)] + [0.0] * 30,
+        "close": [1 + draw.random() * 1e-9 for _ in range(301)],
+        "odd": [float("inf")] * 3 + [float("-inf")] + [5e-324, -5e-324, 1.7e308],
+        "one": [7.0],
+    }
+    rows = [(name, value) for name, values in columns.items() for value in values]
+    counts = profiling.value_counts_long(spark.createDataFrame(rows, "column_name string, value double"))
+    probs = (0.0, 0.1, 0.5, 0.75, 1.0)
+    got = {(row["column_name"], row["p"]): row["quantile"] for row in profiling.exact_quantiles(counts, probs).collect()}
+    for name, values in columns.items():
+        values = sorted(values)
+        for p in probs:
+            at = p * (len(values) - 1)
+            low, high = values[math.floor(at)], values[math.ceil(at)]
+            want = low + (high - low) * (at - math.floor(at))
+            assert got[name, p] == want or (math.isnan(got[name, p]) and math.isnan(want))

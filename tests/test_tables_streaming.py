@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import approx_equal_rows, duck, rows_of
 from stockyard import schemas
-from stockyard.operators import cleaning, daily_rows, industry, yearly
+from stockyard.operators import cleaning, daily_rows, history, industry, yearly
 from stockyard.operators.incremental import YearPartitionedStore
 from stockyard.plans import cleaning as plans
 from stockyard.plans import tables as table_jobs
@@ -239,8 +239,7 @@ def test_refresh_outputs_match_jobs(spark, sf001):
     results = refresh.end_to_end_refresh(spark, sf001).collect()
     out, at = {r.output: r.rows for r in results}, {r.output: r.path for r in results}
     lines = read_feed_lines(spark, sf001)
-    delivered = spark.read.parquet(at["delivered_prices"]).select(schemas.PRICE_COLUMNS)
-    prices = read_prices(spark, sf001).unionByName(delivered)
+    prices = history.with_corrections(read_prices(spark, sf001), feed.latest_bars(lines))
     companies = spark.read.parquet(at["delivered_stocks"]).select(schemas.STOCK_COLUMNS)
     stocks = read_stocks(spark, sf001).unionByName(companies)
     stats = yearly.yearly_stock_stats(prices, stocks)
@@ -267,6 +266,26 @@ def test_refresh_reports_hold_tonights_lines(spark, tmp_path):
     assert stats["percent_change"] == 50.0
 
 
+def test_refresh_applies_corrected_prices_once(spark, tmp_path):
+    from stockyard.plans import refresh
+
+    # Made-up prices: the close of June is first 20, then corrected twice.
+    days = [("AAA", 1.0, close, 1.0, 1.0, 1.0, 5, datetime.date(2015, month, 2)) for month, close in ((1, 10.0), (6, 20.0))]
+    prices = spark.createDataFrame([*days, days[1]], schemas.PRICES)
+    stocks = spark.createDataFrame([("AAA", "NYSE", "A CO", "S", "I")], schemas.STOCKS)
+    texts = ["AAA,1,17,1,1,1,5,2015-06-02", "AAA,1,15,1,1,1,5,2015-06-02", "AAA,1,99,1,1,1,5,2015-06-", "AAA,NYSE,A CO,S,I"]
+    lines = spark.createDataFrame(
+        [(k, "mixed_1.txt", k, text) for k, text in enumerate(texts)], schemas.FEED_LINES
+    )
+    for run in ("one", "two"):
+        outputs = {r["output"]: r for r in refresh.refresh(spark, prices, stocks, lines, str(tmp_path / run)).collect()}
+        (stats,) = spark.read.parquet(outputs["yearly_stock_stats"]["path"]).collect()
+        assert stats["percent_change"] == 50.0
+        assert (outputs["delivered_prices"]["rows"], outputs["quarantine"]["rows"]) == (2, 1)
+        prices = spark.read.csv(str(tmp_path / run / "merged_csv"), sep=";", header=True, schema=schemas.MERGED)
+        prices = prices.select(schemas.PRICE_COLUMNS).distinct()
+
+
 def test_streaming_jobs_read_folder_tables(spark, sf001):
     """The streaming jobs accept tables that are folders of Parquet files or single files."""
     from stockyard.plans import streaming as stream_jobs

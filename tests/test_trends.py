@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from conftest import approx_equal_rows, duck, rows_of
+from conftest import approx_equal_rows, duck, from_merged_file, rows_of
 from stockyard import schemas
 from stockyard.operators import clusters, trends
 from stockyard.plans import trends as plans
@@ -26,7 +26,7 @@ def _series(rows):
         (plans.observed_year_windows, plans.OBSERVED_YEAR_WINDOWS_SQL),
         (plans.calendar_year_windows, plans.CALENDAR_YEAR_WINDOWS_SQL),
         (plans.shared_trends_observed, plans.SHARED_TRENDS_OBSERVED_SQL),
-        (plans.shared_trends_from_merged_file, plans.SHARED_TRENDS_OBSERVED_SQL),
+        (from_merged_file(plans.shared_trends_from_merged_file), plans.SHARED_TRENDS_OBSERVED_SQL),
         (plans.shared_trends_calendar, plans.SHARED_TRENDS_CALENDAR_SQL),
         (plans.trend_matching_pairs, plans.TREND_MATCHING_PAIRS_SQL),
         (plans.shared_trends_pairwise, plans.SHARED_TRENDS_PAIRWISE_SQL),
