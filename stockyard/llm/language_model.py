@@ -23,6 +23,8 @@ from stockyard.llm.words import batch_word_hashes, mix, text_slices
 from stockyard.session import stored
 
 START = np.uint64(xxhash.xxh3_64_intdigest(b" "))  # stands before the first word; no word is a space
+SLICE_BYTES = 1 << 20  # of text at a time, each byte of which gives about 12 bytes of rows
+FILTER_BITS = 27  # the filter of keys that have a weight takes 2^27 bits
 COMMON = 1 << 19  # words and pairs that are at least one in so many are handed to every task
 
 
@@ -39,7 +41,7 @@ def slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, first, times) of the words and word pairs of each slice of texts; ``first`` is the
     first word of a pair, and null for a word."""
     for batch in batches:
-        for start, length in text_slices(batch.column("text")):
+        for start, length in text_slices(batch.column("text"), SLICE_BYTES):
             words, firsts, pairs, _ = word_pairs(batch.column("text").slice(start, length))
             pairs, at, pair_times = np.unique(pairs, return_index=True, return_counts=True)
             words, times = np.unique(np.append(words, firsts[firsts == START]), return_counts=True)
@@ -82,11 +84,31 @@ def ngram_weights(documents: DataFrame, backoff: float) -> tuple[DataFrame, int]
     return stored(singles.unionByName(pairs), "word_weights"), total
 
 
-def document_rows(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+class KeyFilter:
+    """A bit for each range of keys: whether any key there has a weight.  It spares the join most of
+    the pairs that no other document has.  Its size is fixed, so a very large corpus sets all bits;
+    then it spares no rows, and changes no score either."""
+
+    def __init__(self, keys: DataFrame):
+        place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+        words = (
+            keys.groupBy(F.shiftright(place, 6).cast("int").alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, %d) & 63 AS int))" % (64 - FILTER_BITS))).alias("bits"))
+            .toArrow()
+        )
+        self.bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        self.bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        place = keys >> np.uint64(64 - FILTER_BITS)
+        return self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+
+
+def document_rows(common: pa.Table, known_keys: KeyFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function that gives (doc_id, key, times, n_words, score) rows of texts.
 
-    Each text gives a row for each of its words and pairs that is not in ``common``, and one
-    row with its number of words and the sum of the weights that are.
+    Each text gives a row for each of its words and pairs that may have a weight and is not in
+    ``common``, and one row with its number of words and the sum of the weights that are.
     """
     order = np.argsort(common["key"].to_numpy().view(np.uint64))
     keys = common["key"].to_numpy().view(np.uint64)[order]
@@ -94,7 +116,7 @@ def document_rows(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in text_slices(batch.column("text")):
+            for start, length in text_slices(batch.column("text"), SLICE_BYTES):
                 part = batch.slice(start, length)
                 words, _, pairs, bounds = word_pairs(part.column("text"))
                 held = [
@@ -103,6 +125,8 @@ def document_rows(common: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 ]
                 text = np.repeat(np.arange(length), [len(own) for own, _ in held])
                 found, times = (np.concatenate(column) for column in zip(*held, strict=True))
+                weighs = known_keys.may_hold(found)
+                text, found, times = text[weighs], found[weighs], times[weighs]
                 at = np.searchsorted(keys, found)
                 known = at < len(keys)
                 known[known] = keys[at[known]] == found[known]
@@ -138,7 +162,7 @@ def backoff_scores(documents: DataFrame, backoff: float = 0.4) -> DataFrame:
     common = weights.where(F.col("below") > total / COMMON + 1).toArrow()
     id_type = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", "text").mapInArrow(
-        document_rows(common), f"doc_id {id_type}, key long, times int, n_words long, score double"
+        document_rows(common, KeyFilter(weights.select("key"))), f"doc_id {id_type}, key long, times int, n_words long, score double"
     )
     joined = F.when(F.col("times") < F.col("below"), F.col("times") * F.col("weight")).otherwise(0.0)
     return (

@@ -26,14 +26,14 @@ def utf8_texts(column: pa.Array) -> Iterator[bytes]:
         yield value.as_buffer().to_pybytes() if value.is_valid else b""
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """(start, length) of runs of rows with a bounded amount of text, or with one text that is
     larger, so that the memory a step needs does not depend on how rows are batched."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends, start = np.cumsum(sizes), 0
     while start < len(column):
         read = ends[start] - sizes[start]
-        end = max(start + 1, int(np.searchsorted(ends, read + SLICE_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(ends, read + size, "right")))
         yield start, end - start
         start = end
 
