@@ -1,11 +1,14 @@
 """Benchmark passages in training documents, found with suffix arrays of the documents.
 
-Each slice of the documents is a shard with a suffix array of its own.  Every window of every
-benchmark text is looked up in it by binary search, which gives all places where the window
-stands word for word.  Words that the benchmark never uses cannot be part of a match, so a
-shard's array holds only runs of known words that are long enough for a whole window.
+Each slice of the documents is a shard with a suffix array of its own.  The start of every suffix
+of every benchmark text is looked up in it by binary search, which gives all places where it stands
+word for word.  Hits that follow each other in both texts are joined to the longest match that
+they are part of.  Words that the benchmark never uses cannot be part of a match, so a shard's array
+holds only runs of known words that are long enough for a match.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,17 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockyard.llm.words import batch_word_hashes, text_slices, word_hashes
+from stockyard.llm.words import batch_word_hashes, text_slices, unused_name, word_hashes
+from stockyard.session import stored
 
 MATCHES = (
-    "struct<n_words:long,n_hit:long,spans:array<struct<start:long,length:long>>,items:array<string>>"
+    "struct<n_words:long,n_hit:long,spans:array<struct<start:long,length:long>>,items:array<string>,"
+    "matches:array<struct<item:string,item_start:long,start:long,length:long>>>"
 )
+NUMBER = pa.int64()
 MATCH_TYPE = pa.struct(
     [
-        ("n_words", pa.int64()),
-        ("n_hit", pa.int64()),
-        ("spans", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
+        ("n_words", NUMBER),
+        ("n_hit", NUMBER),
+        ("spans", pa.list_(pa.struct([("start", NUMBER), ("length", NUMBER)]))),
         ("items", pa.list_(pa.string())),
+        ("matches", pa.list_(pa.struct([("item", pa.string()), ("item_start", NUMBER), ("start", NUMBER), ("length", NUMBER)]))),
     ]
 )
 
@@ -34,36 +41,48 @@ class Benchmark:
 
     vocabulary: np.ndarray  # sorted word hashes; the word at place i has number i + 1
     windows: dict[int, np.ndarray]
-    holders: dict[int, tuple[np.ndarray, np.ndarray]]  # items of each window: (bounds, item places)
-    item_ids: np.ndarray
+    holders: dict[int, tuple[np.ndarray, np.ndarray]]  # of each window: (bounds, (item, place in it) rows)
+    item_ids: list
 
 
-def read_benchmark(benchmark: DataFrame, window: int, max_bytes: int) -> Benchmark:
-    """Collect the benchmark's windows.  A benchmark is a stated test set that does not grow
-    with the documents; one of more than ``max_bytes`` of text is refused before any of it
-    is collected, and can be checked in parts."""
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark holds {size} bytes of text, over {max_bytes}; check it in parts")
+def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """A benchmark in parts of at most ``max_bytes`` of text.  Items that share the hash of
+    their text stay together, so a part can't be smaller than its largest item."""
+    sizes = F.sum(F.octet_length("text"))
+    parts = 1
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+        largest, items = benchmark.groupBy(part).agg(sizes.alias("size"), F.count_distinct("item_id", "text").alias("items")).agg(
+            F.max("size"), F.max(F.when(F.col("size") > max_bytes, F.col("items")))
+        ).first()
+        if (largest or 0) <= max_bytes:
+            return [benchmark.where(part == k) for k in range(parts)]
+        if items <= 1:
+            raise ValueError(f"a benchmark text holds {largest} bytes, more than the {max_bytes} of a part")
+        parts = max(parts * 2, math.ceil(largest / max_bytes))
+
+
+def read_benchmark(benchmark: DataFrame, window: int) -> Benchmark:
+    """Collect the windows of one part of a benchmark, whose size has been checked."""
     rows = benchmark.select(F.col("item_id").cast("string"), "text").distinct().collect()
     words = [word_hashes((row["text"] or "").encode()) for row in rows]
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]))
     by_length: dict[int, list] = {}
-    for place, item in enumerate(words):
+    for number, item in enumerate(words):
         if len(item):
             length = min(window, len(item))
             numbers = np.searchsorted(vocabulary, item) + 1
             found = np.lib.stride_tricks.sliding_window_view(numbers, length)
-            by_length.setdefault(length, []).append((found, np.full(len(found), place)))
+            places = np.stack([np.full(len(found), number), np.arange(len(found))], 1)
+            by_length.setdefault(length, []).append((found, places))
     windows, holders = {}, {}
     for length, parts in by_length.items():
-        all_windows = np.concatenate([found for found, _ in parts])
         places = np.concatenate([place for _, place in parts])
-        windows[length], own = np.unique(all_windows, axis=0, return_inverse=True)
+        windows[length], own = np.unique(np.concatenate([found for found, _ in parts]), axis=0, return_inverse=True)
         order = np.argsort(own.ravel(), kind="stable")
         bounds = np.searchsorted(own.ravel()[order], np.arange(len(windows[length]) + 1))
         holders[length] = (bounds, places[order])
-    return Benchmark(vocabulary, windows, holders, np.array([row["item_id"] for row in rows], object))
+    return Benchmark(vocabulary, windows, holders, [row["item_id"] for row in rows])
 
 
 def word_numbers(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -135,62 +154,109 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[owner], owner
 
 
+def longest_matches(hits: np.ndarray, length: int) -> np.ndarray:
+    """(text, item, place in the item, place in the text, length) of the longest matches, from the
+    places of all windows of ``length`` words as (text, item, place in the item, place in the text)."""
+    text, item, item_place, place = hits.T
+    order = np.lexsort((place, place - item_place, item, text))
+    hits = hits[order]
+    step = np.diff(hits, axis=0)
+    follows = (step[:, 0] == 0) & (step[:, 1] == 0) & (step[:, 2] == 1) & (step[:, 3] == 1)
+    first = np.flatnonzero(np.append(True, ~follows)[: len(hits)])
+    sizes = np.diff(np.append(first, len(hits)))
+    return np.column_stack([hits[first], sizes + length - 1])
+
+
 def match_texts(texts: pa.Array, benchmark: Benchmark) -> list[dict]:
     """The matches of each text of a shard, as in ``MATCHES``."""
     words, bounds = batch_word_hashes(texts)
-    change = np.zeros(len(words) + 1, np.int64)
-    found = [np.zeros((0, 2), np.int64)]
+    found = [np.zeros((0, 5), np.int64)]
     if benchmark.windows and len(words):
         numbers = word_numbers(words, benchmark.vocabulary)
         kept, places = known_runs(numbers, bounds, min(benchmark.windows))
         suffixes = suffix_array(kept, max(benchmark.windows))
+        present = np.zeros(len(benchmark.vocabulary) + 1, bool)
+        present[kept] = True
         for length, windows in benchmark.windows.items():
-            first = search(kept, suffixes, windows, right=False)
-            hit, window = ranges(first, search(kept, suffixes, windows, right=True))
+            likely = np.flatnonzero(present[windows].all(axis=1))  # only these can stand here
+            first = search(kept, suffixes, windows[likely], right=False)
+            hit, window = ranges(first, search(kept, suffixes, windows[likely], right=True))
             at = places[suffixes[hit]]
-            np.add.at(change, at, 1)
-            np.add.at(change, at + length, -1)
             text = np.searchsorted(bounds, at, "right") - 1
-            pairs = np.unique(np.stack([text, window], 1), axis=0)
             item_bounds, items = benchmark.holders[length]
-            held, pair = ranges(item_bounds[pairs[:, 1]], item_bounds[pairs[:, 1] + 1])
-            found.append(np.stack([pairs[pair, 0], items[held]], 1))
-    pairs = np.unique(np.concatenate(found), axis=0)
-    items = np.split(benchmark.item_ids[pairs[:, 1]], np.searchsorted(pairs[:, 0], np.arange(1, len(texts))))
-    covered = np.cumsum(change) > 0
-    out = []
-    for k in range(len(texts)):
-        row = {"n_words": int(bounds[k + 1] - bounds[k]), "n_hit": 0, "spans": [], "items": []}
-        if len(items[k]):
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], covered[bounds[k] : bounds[k + 1]], [0]])))
-            row["spans"] = [{"start": int(a), "length": int(b - a)} for a, b in edges.reshape(-1, 2)]
-            row["n_hit"] = sum(span["length"] for span in row["spans"])
-            row["items"] = sorted({item for item in items[k] if item is not None})
-        out.append(row)
-    return out
-
-
-def benchmark_matches(
-    text: Column, benchmark: DataFrame, window: int = 13, max_bytes: int = 1 << 28
-) -> Column:
-    """Where whole texts repeat benchmark passages word for word.
+            window = likely[window]
+            held, pair = ranges(item_bounds[window], item_bounds[window + 1])
+            hits = np.column_stack([text[pair], items[held], (at - bounds[text])[pair]])
+            found.append(longest_matches(hits, length))
+    found = np.concatenate(found)
+    found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 3], found[:, 0]))]
+    edges = np.searchsorted(found[:, 0], np.arange(len(texts) + 1))
+    return [
+        as_matches(
+            int(bounds[k + 1] - bounds[k]),
+            [
+                {"item": benchmark.item_ids[item], "item_start": item_start, "start": start, "length": length}
+                for _, item, item_start, start, length in found[edges[k] : edges[k + 1]].tolist()
+            ],
+        )
+        for k in range(len(texts))
+    ]
+
+
+def as_matches(n_words: int, matches: list[dict]) -> dict:
+    """A value of ``MATCHES`` from matches in the order of their place in the text."""
+    spans = []
+    for match in matches:
+        end = match["start"] + match["length"]
+        if spans and match["start"] <= spans[-1]["start"] + spans[-1]["length"]:
+            spans[-1]["length"] = max(spans[-1]["length"], end - spans[-1]["start"])
+        else:
+            spans.append({"start": match["start"], "length": match["length"]})
+    items = sorted({match["item"] for match in matches if match["item"] is not None})
+    n_hit = sum(span["length"] for span in spans)
+    return {"n_words": n_words, "n_hit": n_hit, "spans": spans, "items": items, "matches": matches}
+
+
+def with_matches(
+    documents: DataFrame, benchmark: DataFrame, name: str, window: int = 13, max_bytes: int = 1 << 28
+) -> DataFrame:
+    """``documents`` with one more column ``name``: where their texts repeat benchmark passages
+    word for word.
 
     ``benchmark`` needs ``item_id`` and ``text``.  A passage is ``window`` consecutive words
-    of an item, or all words of a shorter item.  The result has n_words, n_hit (words inside
-    any passage), spans (start and length of each stretch of such words) and items (ids of
-    the items with a passage in the text, as sorted strings).  A null or empty text has no
-    words; an item without words matches nothing; an item without an id marks words but is
-    not listed.
+    of an item or more, or all words of a shorter item.  The column has n_words, n_hit (words inside
+    any passage), spans (start and length of each stretch of such words), items (ids of
+    the items with a passage in the text, as sorted strings) and matches (the longest passages: their
+    item, first word there, first word in the text, and length).  A null or empty text has no
+    words; an item without words matches nothing; an item without an id has matches but is not
+    listed in items.  Repeated items match once.
+
+    A benchmark is a stated test set that does not grow with the documents.  One of more than
+    ``max_bytes`` of text is searched in parts: the documents are read and stored once for each.
     """
-    spark = benchmark.sparkSession
-    shared = spark.sparkContext.broadcast(read_benchmark(benchmark, window, max_bytes))
+    parts = benchmark_parts(benchmark, max_bytes)
+    table = documents.withColumn(name, F.lit(None).cast(MATCHES))
+    for k, part in enumerate(parts, 1):
+        table = table.withColumn(name, matcher(part, window)("text", name))
+        if k < len(parts):
+            table = stored(table, "benchmark_matches")
+    return table
+
+
+def matcher(benchmark: DataFrame, window: int) -> Callable[[str, str], Column]:
+    """A function of a text and what earlier parts of the benchmark matched there: all matches."""
+    shared = benchmark.sparkSession.sparkContext.broadcast(read_benchmark(benchmark, window))
 
     @F.arrow_udf(MATCHES)
-    def matched(texts: pa.Array) -> pa.Array:
-        parts = (match_texts(texts.slice(*part), shared.value) for part in text_slices(texts))
-        return pa.array([row for part in parts for row in part], MATCH_TYPE)
+    def matched(texts: pa.Array, before: pa.Array) -> pa.Array:
+        rows = [row for part in text_slices(texts) for row in match_texts(texts.slice(*part), shared.value)]
+        if before.null_count < len(before):
+            for k, (row, earlier) in enumerate(zip(rows, before.to_pylist(), strict=True)):
+                matches = sorted(row["matches"] + earlier["matches"], key=lambda match: match["start"])
+                rows[k] = as_matches(row["n_words"], matches)
+        return pa.array(rows, MATCH_TYPE)
 
-    return matched(text)
+    return matched
 
 
 def is_contaminated(matches: Column, one_in: int = 20) -> Column:
@@ -199,6 +265,10 @@ def is_contaminated(matches: Column, one_in: int = 20) -> Column:
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, with all their columns."""
-    matched = documents.withColumn("_benchmark_matches", benchmark_matches(F.col("text"), benchmark))
-    return matched.where(~is_contaminated(F.col("_benchmark_matches"))).drop("_benchmark_matches")
+    """The documents that are not contaminated, with all their columns.
+
+    Null and empty texts are clean; equal rows stay or go together; with an empty benchmark all
+    stay.  Other columns may have any names.
+    """
+    name = unused_name(documents, "matches")
+    return with_matches(documents, benchmark, name).where(~is_contaminated(F.col(name))).drop(name)

@@ -64,11 +64,10 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that stand in benchmark passages, and the items concerned."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    matches = decontamination.benchmark_matches(F.col("text"), benchmark)
     found = F.col("found")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return (
-        read_documents(spark, data_dir)
-        .select("doc_id", matches.alias("found"))
+        decontamination.with_matches(documents, benchmark, "found")
         .select(
             "doc_id",
             "found.n_words",
@@ -77,6 +76,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
             decontamination.is_contaminated(found).alias("contaminated"),
             "found.spans",
+            "found.matches",
         )
     )
 

@@ -30,6 +30,9 @@ PHRASES = {
     "mit license": "mit",
 }
 
+# Words that name a licence.  A notice with any of them is found only if the text has one too.
+NAMING = ("apache", "boost", "cc", "cc0", "commons", "eclipse", "gnu", "isc", "mit", "mozilla", "unlicense")
+
 # Creative Commons licences: the terms after "Attribution", each with its spellings.
 NON_COMMERCIAL = ("NonCommercial", "Non-Commercial")
 SHARE_ALIKE = ("ShareAlike", "Share-Alike")
@@ -72,6 +75,27 @@ NOTICES = [
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
     ),
+    (
+        "apache",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual,"
+        " worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license",
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    (
+        "boost",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software"
+        " and accompanying documentation covered by this license",
+    ),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    (
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     *(
         (label, f"This work is licensed under a Creative Commons {'-'.join(['Attribution', *names])} {version} License")
@@ -166,6 +190,8 @@ class LicenseScanner:
         self.vocabulary = np.unique(np.concatenate(texts))
         wordings = [(np.searchsorted(self.vocabulary, text) + 1).tolist() for text in texts]
         self.sizes = [len(wording) for wording in wordings]
+        naming = set(word_hashes(" ".join(NAMING).encode()).tolist())
+        self.naming = [{k for k, word in enumerate(text.tolist()) if word in naming} for text in texts]
         self.least = [min(long_match, size) for size in self.sizes]
         self.max_gap, self.min_score = max_gap, min_score
         self.states = suffix_automaton(wordings)
@@ -197,7 +223,8 @@ class LicenseScanner:
                     names.append((self.labels[name], place + 1 - self.sizes[name]))
 
     def chain(self, matches: list[tuple[int, int, int]]) -> list[dict]:
-        """Spans of notices: stretches of one wording in its order, at most ``max_gap`` words apart.
+        """Spans of notices: stretches of one wording in its order, at most ``max_gap`` words apart,
+        that hold a word which names the licence if the wording has any.
 
         Of those that reach ``min_score``, a span is left out if most of the words that it
         explains are explained by one that explains more, or as many with less wording left over.
@@ -210,10 +237,12 @@ class LicenseScanner:
                 chain = current.get(number)
                 follows = chain and 0 <= end - length - chain["end"] <= self.max_gap
                 if not follows or wording_end - length < chain["wording_end"]:
-                    chain = current[number] = {"number": number, "start": end - length, "words": set()}
+                    chain = current[number] = {"number": number, "start": end - length, "words": set(), "read": set()}
                     chains.append(chain)
                 chain |= {"end": end, "wording_end": wording_end}
                 chain["words"].update(range(end - length, end))
+                chain["read"].update(range(wording_end - length, wording_end))
+        chains = [c for c in chains if not self.naming[c["number"]] or self.naming[c["number"]] & c["read"]]
         for chain in chains:
             chain["score"] = len(chain["words"]) / self.sizes[chain["number"]]
         spans, explained = [], defaultdict(list)  # word -> the likely spans that explain it

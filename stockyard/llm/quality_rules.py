@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.llm.words import unused_name
 from stockyard.session import checkpointed
 
 SPACE = r"[ \t-\r]"
+SHORT_BITS = 16
 # Thresholds tried for each measure: these quantiles of the poor and of the good texts.
 QUANTILES = [0.0, 0.001, 0.01, *(k / 20 for k in range(1, 20)), 0.99, 0.999, 1.0]
 
@@ -27,28 +29,16 @@ def let(value: Column, body) -> Column:
 def repeated_window_words(words: Column, size: int = 3) -> Column:
     """How many words stand in a run of ``size`` words that the text holds twice or more.
 
-    Each run becomes one number: its hash in the upper bits and its place in the lower ones,
-    as many as the text's length needs.  In sorted order equal runs are neighbours.
+    The runs are sorted by hash and place, so that equal ones are neighbours.  Up to 2^16 words,
+    hash and place fit into one number, which sorts faster; 48 bits of the hash are left then.
     """
     at = lambda array, k: F.get(array, k)
-    bits = F.length(F.bin(F.size(words))).cast("int")
-    keys = let(
-        bits,
-        lambda b: F.sort_array(
-            F.transform(
-                F.sequence(F.lit(0), F.size(words) - size),
-                lambda k: F.call_function(
-                    "shiftleft", F.xxhash64(*(at(words, k + i) for i in range(size))), b
-                ).bitwiseOR(k.cast("long")),
-            )
-        ),
-    )
+    run_hash = lambda k: F.xxhash64(*(at(words, k + i) for i in range(size)))
+    runs = lambda key: F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - size), key))
 
-    def counted(keys: Column) -> Column:
-        run = lambda key: F.call_function("shiftright", key, bits)
+    def counted(keys: Column, run, place) -> Column:
         same = lambda key, k: F.coalesce(run(key) == run(at(keys, k)), F.lit(False))
         repeated = F.filter(keys, lambda key, k: same(key, k - 1) | same(key, k + 1))
-        place = lambda key: key.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
         return let(
             F.sort_array(F.transform(repeated, place)),
             lambda places: F.aggregate(
@@ -58,7 +48,21 @@ def repeated_window_words(words: Column, size: int = 3) -> Column:
             ),
         )
 
-    return F.when(F.size(words) < size, F.lit(0).cast("long")).otherwise(let(keys, counted))
+    short = let(
+        runs(lambda k: F.shiftleft(run_hash(k), SHORT_BITS).bitwiseOR(k.cast("long"))),
+        lambda keys: counted(
+            keys, lambda key: F.shiftright(key, SHORT_BITS), lambda key: key.bitwiseAND(F.lit((1 << SHORT_BITS) - 1))
+        ),
+    )
+    long = let(
+        runs(lambda k: F.struct(run_hash(k).alias("run"), k.cast("long").alias("place"))),
+        lambda keys: counted(keys, lambda key: key["run"], lambda key: key["place"]),
+    )
+    return (
+        F.when(F.size(words) < size, F.lit(0).cast("long"))
+        .when(F.size(words) <= 1 << SHORT_BITS, short)
+        .otherwise(long)
+    )
 
 
 def text_statistics(text: Column) -> Column:
@@ -88,11 +92,11 @@ def text_statistics(text: Column) -> Column:
     return let(F.coalesce(text, F.lit("")), counts)
 
 
-def with_statistics(documents: DataFrame, *columns: str) -> DataFrame:
-    """The given columns and ``_statistics``.  They come out of a generator, so that Spark
+def with_statistics(documents: DataFrame, *columns: str, name: str = "_statistics") -> DataFrame:
+    """The given columns and the statistics under ``name``.  They come out of a generator, so that Spark
     computes them once for each text, whatever reads them afterwards."""
     statistics = F.explode(F.array(text_statistics(F.col("text"))))
-    return documents.select(*columns, statistics.alias("_statistics"))
+    return documents.select(*columns, statistics.alias(name))
 
 
 def base_failed(s: Column) -> Column:
@@ -246,11 +250,16 @@ def judge_quality(documents: DataFrame, labels: DataFrame, most_texts: int = 12_
 
 
 def drop_poor(documents: DataFrame, labels: DataFrame, most_texts: int = 12_000) -> DataFrame:
-    """The documents that pass the fixed checks and the learned rules, with all their columns."""
+    """The documents that pass the fixed checks and the learned rules, with all their columns.
+
+    Null and empty texts don't pass; equal rows stay or go together, and an empty table stays
+    empty.  Other columns may have any names.
+    """
     rules = learn_rules(labelled_measures(documents, labels, most_texts))
-    s = F.col("_statistics")
+    name = unused_name(documents, "statistics")
+    s = F.col(name)
     return (
-        with_statistics(documents, "*")
+        with_statistics(documents, "*", name=name)
         .where(~base_failed(s) & rejecting_rule(rules, s).isNull())
-        .drop("_statistics")
+        .drop(name)
     )

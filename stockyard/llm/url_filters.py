@@ -103,7 +103,7 @@ def alias_links(pages: DataFrame, rules: list[Rule]) -> DataFrame:
             longest_rule(rules, "verdict", url_host(address), url_path(address)).eqNullSafe("block").alias("blocked"),
         )
     )
-    plain = page_key(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, "/+$", ""), query)
+    plain = page_key(F.regexp_replace(host, r"^(www|m)\.(?=[^.]+\.)", ""), F.regexp_replace(path, "/+$", ""), query)
     own = pages.select(page_key(host, path, query).alias("node"), plain.alias("root"), F.lit(False).alias("blocked"))
     return own.unionByName(stated).where("node <> root")
 

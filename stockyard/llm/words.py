@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -88,3 +89,11 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(1, size):
         out = mix(out ^ words[k : k + n], k)
     return out
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``table`` has such a column."""
+    held = {column.lower() for column in table.columns}
+    while name in held:
+        name += "_"
+    return name

@@ -146,3 +146,11 @@ def test_pipeline(spark, sf001):
         before = docs.count()
     packed = corpus_pipeline.run(spark, sf001)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_hosts_that_are_only_called_www_are_different_sites(spark):
+    rules = [url_filters.Rule("block", "www.com", "/a")]
+    urls = ["http://www.com/a", "http://m.com/a", "http://com/a", "http://www.a.com/b", "http://m.a.com/b"]
+    pages = spark.createDataFrame([(k, url, None) for k, url in enumerate(urls)], "page_id long, url string, html string")
+    verdicts = {row["page_id"]: row["verdict"] for row in url_filters.judge_pages(pages, rules).collect()}
+    assert verdicts == {0: "block", 1: "allow", 2: "allow", 3: "allow", 4: "allow"}

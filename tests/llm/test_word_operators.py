@@ -25,38 +25,52 @@ def made_up_texts(seed, count, vocabulary, sizes):
     return [*texts, None, "", texts[0], texts[0]]
 
 
-def test_benchmark_matches(spark):
+def longest_common_runs(own, item, shortest):
+    """(place in the item, place in the text, length) of all runs that can't be made longer."""
+    for i in range(len(item)):
+        for k in range(len(own)):
+            if item[i] == own[k] and (not i or not k or item[i - 1] != own[k - 1]):
+                length = 0
+                while i + length < len(item) and k + length < len(own) and item[i + length] == own[k + length]:
+                    length += 1
+                if length >= shortest:
+                    yield i, k, length
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 60], ids=["whole", "in parts"])
+def test_benchmark_matches(spark, max_bytes):
     vocabulary = ["a", "B,", "cé", "dd", "zz"]
     texts = made_up_texts(1, 60, vocabulary[:3], [0, 1, 5, 30]) + made_up_texts(2, 20, vocabulary, [40])
-    items = [(str(k), text) for k, text in enumerate(made_up_texts(3, 8, vocabulary, [1, 2, 3, 6]))]
+    items = [(str(k), text) for k, text in enumerate(made_up_texts(3, 8, vocabulary, [1, 2, 3, 6, 9]))]
     documents = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    matches = decontamination.benchmark_matches(F.col("text"), benchmark, window=4)
-    for row in documents.select("text", matches.alias("m")).collect():
-        own, hit, found = words(row["text"]), set(), set()
-        for item, text in items:
-            item_words = words(text)
-            size = min(4, len(item_words))
-            windows = {tuple(item_words[k : k + size]) for k in range(len(item_words) - size + 1)} if size else set()
-            for k in range(len(own) - size + 1):
-                if tuple(own[k : k + size]) in windows:
-                    hit |= set(range(k, k + size))
-                    found.add(item)
-        assert (row["m"]["n_words"], row["m"]["n_hit"], row["m"]["items"]) == (len(own), len(hit), sorted(found))
-        assert sum(span["length"] for span in row["m"]["spans"]) == len(hit)
+    parts = decontamination.benchmark_parts(benchmark, max_bytes)
+    assert (len(parts) > 1) == (max_bytes == 60) and sum(part.count() for part in parts) == len(items)
+    for row in decontamination.with_matches(documents, benchmark, "m", 4, max_bytes).collect():
+        own = words(row["text"])
+        want = {
+            (item, *run)
+            for item, text in items if words(text)
+            for run in longest_common_runs(own, words(text), min(4, len(words(text))))
+        }
+        hit = {k for _, _, start, length in want for k in range(start, start + length)}
+        assert {tuple(match) for match in row["m"]["matches"]} == want and len(row["m"]["matches"]) == len(want)
+        assert (row["m"]["n_words"], row["m"]["n_hit"]) == (len(own), len(hit))
+        assert row["m"]["items"] == sorted({item for item, *_ in want})
+        assert {k for span in row["m"]["spans"] for k in range(span["start"], span["start"] + span["length"])} == hit
 
 
 def test_contaminated_documents_go_and_columns_stay(spark):
     passage = " ".join(f"w{k}" for k in range(13))
     rows = [(1, passage, "a"), (2, f"{passage} " + "other " * 300, "b"), (3, None, "c"), (4, "w1 w2", "d")]
-    documents = spark.createDataFrame(rows, "doc_id long, text string, n_hit string")
+    documents = spark.createDataFrame(rows, "doc_id long, text string, matches string")
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
     kept = decontamination.remove_contaminated(documents, benchmark)
     assert kept.columns == documents.columns
     assert sorted(row["doc_id"] for row in kept.collect()) == [2, 3, 4]
     assert decontamination.remove_contaminated(documents, benchmark.limit(0)).count() == 4
     with pytest.raises(ValueError):
-        decontamination.read_benchmark(benchmark, 13, max_bytes=5)
+        decontamination.benchmark_parts(benchmark, max_bytes=5)
 
 
 def test_license_names_and_notices():
@@ -241,3 +255,53 @@ def test_text_statistics(spark):
     documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     for row in documents.select("text", quality_rules.text_statistics(F.col("text")).alias("s")).collect():
         assert tuple(row["s"])[:5] == text_counts(row["text"])
+
+
+def test_pages_of_one_template_are_not_compared(spark):
+    """Pages that share under half of their n-grams don't become candidates, however many they are."""
+    draw = random.Random(5)
+    frame = [f"t{k}" for k in range(120)]
+    pages = [(k, " ".join([*frame[:64], *(f"x{draw.random()}" for _ in range(36)), *frame[64:]])) for k in range(1500)]
+    pages += [(5000 + k, f"{pages[k][1]} and more") for k in range(50)]
+    texts = ngram_join.same_texts(spark.createDataFrame(pages, "doc_id long, text string"), 5)
+    links = ngram_join.candidate_links(texts.withColumnRenamed("doc_id", "node"), 0.8, 0.995)
+    assert sorted(map(tuple, links.collect())) == [(5000 + k, k) for k in range(50)]
+
+
+def test_crowded_nodes_keep_their_links(spark, monkeypatch):
+    """Near copies that overfill every node are planted again and cut, and still form one class."""
+    monkeypatch.setattr(ngram_join, "NODE_TEXTS", 20)
+    words = [f"w{k}" for k in range(300)]
+    rows = [(k, " ".join([*words[: k % 290], f"new{k}", *words[k % 290 :]])) for k in range(200)]
+    classes = ngram_join.ngram_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["class_id"] for row in classes} == {0} and {row["links"] for row in classes} == {199}
+
+
+def test_repeated_words_of_a_very_long_text(spark):
+    rows = [(" ".join(map(str, range(1_000_000))),), (" ".join(map(str, [*range(100_000), 7, 8, 9, 10])),)]
+    table = spark.createDataFrame(rows, "text string").select(quality_rules.text_statistics(F.col("text")).alias("s"))
+    assert sorted((row["s"]["n_words"], row["s"]["n_repeat_words"]) for row in table.collect()) == [(100_004, 8), (1_000_000, 0)]
+
+
+def test_licences_are_told_by_their_names(spark):
+    texts = {
+        "This work is licensed under a special agreement.": "",
+        "This work is licensed under a Creative Commons License": "cc",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Distributed under the Boost Software License, Version 1.0.": "boost",
+        "This program and its accompanying materials are made available under the terms of the Eclipse Public License.":
+            "epl",
+    }
+    table = spark.createDataFrame([(k, text) for k, text in enumerate(texts)], "doc_id int, text string")
+    got = {row["doc_id"]: row["labels"] for row in licenses.license_report(table).collect()}
+    assert [got[k] for k in range(len(texts))] == list(texts.values())
+
+
+def test_other_columns_may_have_any_names(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    row = (1, " ".join(f"word{k}" for k in range(60)), "x", "y", "z")
+    table = spark.createDataFrame([row, (2, None, "x", "y", "z")], "doc_id long, text string, statistics string, row_number string, place string")
+    assert [tuple(r) for r in quality_rules.drop_poor(table, labels).collect()] == [row]
+    assert sorted(map(tuple, ngram_join.drop_near_duplicates(table).collect())) == sorted(map(tuple, table.collect()))
