@@ -4,6 +4,11 @@ benchmark decontamination and packing into token sequences.
 Each stage takes (spark, docs, data_dir) and works on all documents that the stage before it
 kept.  All but the last return documents with their columns; the last returns the place of
 each piece of each document.
+
+Null and empty texts are clean but too short, so the quality filter drops them.  Equal rows are
+judged alike until near-duplicate removal keeps one of each group.  Rows without an id are judged
+by their text like all others.  Empty tables give empty results, and further columns stay as they
+are, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
