@@ -241,9 +241,8 @@ def train_on_labels(
     documents: DataFrame, labels: DataFrame, most_texts: int = 12_000, most_bytes: int = 12_000
 ) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents that are not held out: at most
-    ``most_texts`` of them, chosen by a hash of the id.  Of a clean text over ``most_bytes``, a
-    piece of that size is taken, from a place that depends on the id.  A toxic one is taken whole, as
-    a piece may miss what makes it toxic, unless it is over ten times that size.  ``labels`` needs doc_id and toxic (0 or 1); an id with several labels
+    ``most_texts`` of them, chosen by a hash of the id, and only texts of up to
+    ``most_bytes``, in which a label says most about each word.  ``labels`` needs doc_id and toxic (0 or 1); an id with several labels
     is toxic if any of them says so."""
     sample = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
@@ -252,15 +251,10 @@ def train_on_labels(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most_texts)
     )
-    size = F.octet_length("text")
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - most_bytes, F.lit(1))).cast("int") + 1
-    piece = F.when((size > most_bytes) & (F.col("toxic") == 0), F.substring(F.col("text"), start, F.lit(most_bytes)))
     rows = (
         documents.select("doc_id", "text")
+        .where(F.octet_length("text") <= most_bytes)
         .join(F.broadcast(sample), "doc_id")
-        .where((F.col("toxic") == 0) | (size <= 10 * most_bytes))
-        .select("doc_id", F.coalesce(piece, "text").alias("text"), "toxic")
-        .where("text is not null")
         .orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
         .limit(most_texts)
         .select("text", "toxic")
