@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import history
+from stockyard.operators import history, yearly
 from stockyard.session import stored
 from stockyard.sources.feed import latest_bars
-from stockyard.sources.tables import read_feed_lines, read_prices
+from stockyard.sources.tables import read_feed_lines, read_prices, read_stocks
 
 PRICE_HISTORY_GAPS_SQL = """
 WITH days AS (
@@ -33,6 +33,40 @@ SELECT ticker, year, count(*) AS trading_days, stddev_samp(r) AS volatility, min
 FROM returns GROUP BY ticker, year
 """
 
+MARKET_BREADTH_SQL = """
+WITH closes AS (
+  SELECT ticker, date, (date - DATE '1970-01-01')::INTEGER AS day, max(close) AS c
+  FROM prices WHERE close > 0 GROUP BY ticker, date
+), days AS (
+  SELECT date, day, c, lag(c) OVER w AS p, min(day) OVER (PARTITION BY ticker) AS first_day,
+         max(c) OVER y AS hi, min(c) OVER y AS lo
+  FROM closes
+  WINDOW w AS (PARTITION BY ticker ORDER BY day),
+         y AS (PARTITION BY ticker ORDER BY day RANGE BETWEEN 364 PRECEDING AND 1 PRECEDING)
+)
+SELECT date, count(*) AS stocks, count(*) FILTER (c > p) AS advancing, count(*) FILTER (c < p) AS declining,
+       count(*) FILTER (c = p) AS unchanged, count(*) FILTER (c > hi AND day - first_day >= 364) AS new_highs,
+       count(*) FILTER (c < lo AND day - first_day >= 364) AS new_lows
+FROM days GROUP BY date
+"""
+
+YEARLY_MOMENTUM_REPORT_SQL = """
+WITH ends AS (
+  SELECT ticker, year(date)::INTEGER AS year, first(close ORDER BY date, close) AS a,
+         first(close ORDER BY date DESC, close DESC) AS b
+  FROM prices WHERE close IS NOT NULL GROUP BY ALL HAVING count(*) >= 3
+), changes AS (SELECT ticker, year, CASE WHEN a = 0 THEN 0 ELSE (b - a) / a * 100 END AS change FROM ends
+), placed AS (
+  SELECT *, (1 + floor(5 * (row_number() OVER (PARTITION BY year ORDER BY change, ticker) - 1)
+                       / count(*) OVER (PARTITION BY year)))::INTEGER AS fifth
+  FROM changes
+)
+SELECT p.year, p.fifth, count(*) AS stocks, avg(p.change) AS mean_change, count(n.change) AS followed,
+       avg(n.change) AS mean_next_change, count(*) FILTER (n.fifth = p.fifth) AS stayed
+FROM placed p LEFT JOIN placed n ON n.ticker = p.ticker AND n.year = p.year + 1
+GROUP BY p.year, p.fifth
+"""
+
 
 def price_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each ticker's history: runs of market days on which it has no price."""
@@ -50,3 +84,21 @@ def merge_delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     size when it joins them to the history."""
     bars = stored(latest_bars(read_feed_lines(spark, data_dir)), "delivered_bars")
     return stored(history.with_corrections(read_prices(spark, data_dir), bars), "price_history")
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trading date: stocks that rose and fell, and those at a 52-week high or low."""
+    return history.market_breadth(read_prices(spark, data_dir))
+
+
+def yearly_momentum_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a year's winners keep winning: next year's change of each fifth of the stocks, over
+    stocks with three closes a year or more."""
+    changes = yearly.yearly_change(read_prices(spark, data_dir)).where("quotes >= 3")
+    return history.yearly_momentum(changes)
+
+
+def restated_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published yearly statistics that delivered price corrections change."""
+    bars = stored(latest_bars(read_feed_lines(spark, data_dir)), "delivered_bars")
+    return history.restated_yearly_stats(read_prices(spark, data_dir), read_stocks(spark, data_dir), bars)

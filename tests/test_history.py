@@ -10,9 +10,10 @@ import pytest
 from conftest import approx_equal_rows, duck, rows_of
 
 from stockyard import schemas
-from stockyard.operators import history
+from stockyard.operators import history, yearly
 from stockyard.plans import history as plans
 from stockyard.sources import feed
+from stockyard.sources.tables import read_feed_lines, read_prices, read_stocks
 
 DAY = datetime.date
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
@@ -23,6 +24,8 @@ NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
     [
         (plans.price_history_gaps, plans.PRICE_HISTORY_GAPS_SQL),
         (plans.yearly_risk_report, plans.YEARLY_RISK_REPORT_SQL),
+        (plans.market_breadth, plans.MARKET_BREADTH_SQL),
+        (plans.yearly_momentum_report, plans.YEARLY_MOMENTUM_REPORT_SQL),
     ],
 )
 def test_jobs_match_sql(spark, sf01, job, sql):
@@ -76,3 +79,23 @@ def test_delivered_bars_replace_their_days_once(spark, sf01):
     approx_equal_rows(rows_of(merged), [r for r in stored if (r[0], r[-1]) not in want] + list(want.values()))
     again = history.with_corrections(merged, feed.latest_bars(spark.read.parquet(os.path.join(sf01, "feed_lines.parquet"))))
     assert again.exceptAll(merged).isEmpty() and merged.exceptAll(again).isEmpty()
+
+
+def test_restated_figures_are_those_that_change(spark, sf01):
+    prices, stocks = read_prices(spark, sf01), read_stocks(spark, sf01)
+    bars = feed.latest_bars(read_feed_lines(spark, sf01)).cache()
+    corrected = history.with_corrections(prices, bars).cache()
+    before, after = (
+        {(r["ticker"], r["year"]): tuple(r)[3:] for r in yearly.yearly_stock_stats(rows, stocks).collect()}
+        for rows in (prices, corrected)
+    )
+    want = {key: (before.get(key, (None,) * 4), new) for key, new in after.items() if before.get(key) != new}
+    rows = plans.restated_yearly_stats(spark, sf01).collect()
+    got = {(r["ticker"], r["year"]): (tuple(r)[3:11:2], tuple(r)[4:11:2]) for r in rows}
+    assert got == want and len(rows) == len(want) > 0
+    days = {(r["ticker"], r["date"]) for r in prices.select("ticker", "date").distinct().collect()}
+    delivered = [(r["ticker"], r["date"]) for r in bars.collect()]
+    for r in rows:
+        own = [day in days for day in delivered if day[0] == r["ticker"] and day[1].year == r["year"]]
+        assert (r["corrected_days"], r["added_days"]) == (sum(own), len(own) - sum(own))
+    assert history.restated_yearly_stats(corrected, stocks, bars).count() == 0
