@@ -242,8 +242,8 @@ def train_on_labels(
 ) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents that are not held out: at most
     ``most_texts`` of them, chosen by a hash of the id, and only texts of up to
-    ``most_bytes``, in which a label says most about each word.  ``labels`` needs doc_id and toxic (0 or 1); an id with several labels
-    is toxic if any of them says so."""
+    ``most_bytes``, in which a label says most about each word.  ``labels`` needs doc_id and
+    toxic (0 or 1); an id with several labels is toxic if any of them says so."""
     sample = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
