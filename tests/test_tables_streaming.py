@@ -241,7 +241,8 @@ def test_refresh_outputs_match_jobs(spark, sf001):
     lines = read_feed_lines(spark, sf001)
     prices = history.with_corrections(read_prices(spark, sf001), feed.latest_bars(lines))
     companies = spark.read.parquet(at["delivered_stocks"]).select(schemas.STOCK_COLUMNS)
-    stocks = read_stocks(spark, sf001).unionByName(companies)
+    stocks = read_stocks(spark, sf001)
+    stocks = stocks.unionByName(companies.subtract(stocks))
     stats = yearly.yearly_stock_stats(prices, stocks)
     approx_equal_rows(rows_of(spark.read.parquet(at["yearly_stock_stats"])), rows_of(stats), tol=0.0)
     assert out["yearly_range_stats"] == yearly.yearly_range_stats(prices, stocks).count()
