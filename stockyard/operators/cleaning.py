@@ -59,3 +59,40 @@ def industry_memberships(stocks: DataFrame) -> DataFrame:
     return classified_stocks(stocks).groupBy("ticker", "sector", "industry").agg(
         F.count(F.lit(1)).alias("copies")
     )
+
+
+def complete_company_list(stocks: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per ticker of the company list and of delivered company records (which have a
+    ``line_id``, larger when newer): the newest exchange and name that aren't missing, and the
+    newest sector and industry that stand together.  The company list counts as oldest; of its
+    own values the smallest is taken.  ``recovered`` marks tickers that only the records classify.
+    """
+    line = F.col("line_id")
+    both = F.col("sector").isNotNull() & F.col("industry").isNotNull()
+    pair = F.when(both, F.struct("sector", "industry"))
+
+    def listed(value):
+        return F.min(F.when(line.isNull(), value))
+
+    def newest(value):
+        return F.coalesce(F.max_by(value, F.when(value.isNotNull(), line)), listed(value))
+
+    return (
+        nullify_stock_markers(stocks)
+        .unionByName(records.select("line_id", *schemas.STOCK_COLUMNS), allowMissingColumns=True)
+        .groupBy("ticker")
+        .agg(
+            newest(F.col("exchange")).alias("exchange"),
+            newest(F.col("name")).alias("name"),
+            newest(pair).alias("pair"),
+            listed(pair).alias("listed_pair"),
+        )
+        .select(
+            "ticker",
+            "exchange",
+            "name",
+            "pair.sector",
+            "pair.industry",
+            (F.col("pair").isNotNull() & F.col("listed_pair").isNull()).alias("recovered"),
+        )
+    )

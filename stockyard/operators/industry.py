@@ -8,7 +8,7 @@ never meets a join or a window as raw rows.  Every report can also be made from
 merged table: pass it as ``prices`` and None as ``stocks``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.numeric import percent_change
@@ -153,3 +153,25 @@ def industry_ticker_report(
     return weighted.join(totals, GROUP).select(
         *GROUP, "ticker", "industry_change", "peak_gain", "total_volume"
     )
+
+
+def industry_daily_index(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per industry and date: its stocks with a close, and an index that starts at 100 and moves with
+    the summed closes of the stocks that also have an earlier close, so that entering and
+    leaving stocks don't move it.  Of several closes on one date the largest counts; closes of
+    0 or less don't.  The running window holds one row per date of an industry."""
+    close, before = F.col("close"), F.col("before")
+    days = (
+        prices.where(close > 0)
+        .groupBy("ticker", "date")
+        .agg(F.max("close").alias("close"))
+        .withColumn("before", F.lag("close").over(Window.partitionBy("ticker").orderBy("date")))
+    )
+    growth = F.sum(F.when(before.isNotNull(), close)) / F.sum(before)
+    order = Window.partitionBy("sector", "industry").orderBy("date")
+    return (
+        days.join(industry_memberships(stocks), "ticker")
+        .groupBy("sector", "industry", "date")
+        .agg(F.count(F.lit(1)).alias("members"), F.coalesce(growth, F.lit(1.0)).alias("growth"))
+        .select("sector", "industry", "date", "members", (100 * F.product("growth").over(order)).alias("index_level"))
+    )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from stockyard import schemas
 from stockyard.operators import cleaning, daily_rows, quality, yearly
 from stockyard.session import new_run_dir
-from stockyard.sources import sinks
+from stockyard.sources import feed, sinks
 from stockyard.sources.published import MERGED_TEXT, publish, text_options
-from stockyard.sources.tables import read_prices, read_stocks, table_path
+from stockyard.sources.tables import read_feed_lines, read_prices, read_stocks, table_path
 
 _NULLED = """
 cs AS (
@@ -150,6 +150,13 @@ def daily_year_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_rows.daily_year_endpoints(read_prices(spark, data_dir))
 
 
+def complete_company_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per ticker from the company list and the delivered company lines, so that reports
+    can keep companies whose listed record lacks a sector or industry."""
+    records = feed.company_records(read_feed_lines(spark, data_dir))
+    return cleaning.complete_company_list(read_stocks(spark, data_dir), records)
+
+
 def daily_ytd_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quoted price row with its year-to-date change and the year's volume."""
     return daily_rows.daily_ytd_change(read_prices(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockyard.operators import history, yearly
+from stockyard.operators import history, peers, yearly
 from stockyard.session import stored
 from stockyard.sources.feed import latest_bars
 from stockyard.sources.tables import read_feed_lines, read_prices, read_stocks
@@ -67,6 +67,27 @@ FROM placed p LEFT JOIN placed n ON n.ticker = p.ticker AND n.year = p.year + 1
 GROUP BY p.year, p.fifth
 """
 
+CLOSEST_PEERS_SQL = """
+WITH months AS (
+  SELECT ticker, (12 * year(date) + month(date))::INTEGER AS m, last(close ORDER BY date, close) AS c
+  FROM prices WHERE close > 0 GROUP BY ALL
+), returns AS (
+  SELECT b.ticker, b.m, (b.c - a.c) / a.c AS r FROM months a JOIN months b ON a.ticker = b.ticker AND a.m = b.m - 1
+), members AS (
+  SELECT DISTINCT ticker, sector, industry FROM stocks
+  WHERE sector NOT IN ('', 'N/A', 'NaN') AND industry NOT IN ('', 'N/A', 'NaN')
+), peers AS (
+  SELECT DISTINCT a.ticker, b.ticker AS peer FROM members a JOIN members b USING (sector, industry)
+  WHERE a.ticker <> b.ticker
+), pairs AS (
+  SELECT p.ticker, p.peer, round(corr(x.r, y.r), 6) AS correlation, count(*) AS months
+  FROM peers p JOIN returns x ON x.ticker = p.ticker JOIN returns y ON y.ticker = p.peer AND y.m = x.m
+  GROUP BY ALL HAVING count(*) >= 24 AND min(x.r) < max(x.r) AND min(y.r) < max(y.r)
+)
+SELECT ticker, (row_number() OVER w)::INTEGER AS rank, peer, correlation, months FROM pairs
+WINDOW w AS (PARTITION BY ticker ORDER BY correlation DESC, peer) QUALIFY rank <= 5
+"""
+
 
 def price_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each ticker's history: runs of market days on which it has no price."""
@@ -102,3 +123,8 @@ def restated_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published yearly statistics that delivered price corrections change."""
     bars = stored(latest_bars(read_feed_lines(spark, data_dir)), "delivered_bars")
     return history.restated_yearly_stats(read_prices(spark, data_dir), read_stocks(spark, data_dir), bars)
+
+
+def closest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock, the five stocks of its industry whose monthly returns move most like its own."""
+    return peers.closest_peers(read_prices(spark, data_dir), read_stocks(spark, data_dir))

@@ -114,6 +114,22 @@ SELECT row_number() OVER (ORDER BY sector DESC, industry_change DESC, industry,
 FROM r
 """
 
+INDUSTRY_DAILY_INDEX_SQL = """
+WITH closes AS (SELECT ticker, date, max(close) AS c FROM prices WHERE close > 0 GROUP BY ticker, date
+), days AS (SELECT *, lag(c) OVER (PARTITION BY ticker ORDER BY date) AS p FROM closes
+), members AS (
+  SELECT DISTINCT ticker, sector, industry FROM stocks
+  WHERE sector NOT IN ('', 'N/A', 'NaN') AND industry NOT IN ('', 'N/A', 'NaN')
+), moves AS (
+  SELECT sector, industry, date, count(*) AS members, coalesce(sum(c) FILTER (p > 0) / sum(p), 1) AS growth
+  FROM days JOIN members USING (ticker) GROUP BY ALL
+)
+SELECT sector, industry, date, members,
+       100 * exp(sum(ln(growth)) OVER (PARTITION BY sector, industry ORDER BY date)) AS index_level
+FROM moves
+"""
+
+
 def _two_decimals(x: str) -> str:
     return f"printf('%.2f', round_even(({x}) * 100.0, 0) / 100.0 + 0.0)"
 
@@ -218,3 +234,8 @@ def industry_ticker_report(spark: SparkSession, data_dir: str, table: str = "ind
     order = [F.desc("industry_change"), "sector", "industry", "year", "ticker"]
     out = industry.industry_ticker_report(*_inputs(spark, data_dir)).orderBy(*order)
     return publish(spark, table, out, sinks.write_csv, "csv", text_options(LIST_TEXT)).orderBy(*order)
+
+
+def industry_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily price index per industry that stays comparable while companies enter and leave."""
+    return industry.industry_daily_index(*_inputs(spark, data_dir))

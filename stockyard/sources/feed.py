@@ -172,6 +172,29 @@ def bars_and_companies(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prices, stocks
 
 
+def company_records(feed: DataFrame) -> DataFrame:
+    """The company fields of all delivered lines, with their ``line_id`` and missing markers nulled:
+    5-field lines of company and mixed files (the second field no number, or it would be a
+    cut-off price line) and 12-field lines of merged files, whatever their price fields hold.
+    Lines starting with 'ticker' are skipped."""
+    merged, fields = F.col("file").startswith("merged_"), F.col("fields")
+    lines = with_text(feed).where(F.col("file").rlike("^(stocks|mixed|merged)_") & ~F.col("text").startswith("ticker"))
+    split = F.when(merged, split_csv("text", ";")).otherwise(split_csv("text"))
+    company = (F.size(fields) == 5) & parse_decimal(F.get(fields, 1)).isNull()
+    return (
+        _parse_once(lines, split, lambda f: F.struct(f.alias("fields")))
+        .where(F.when(merged, F.size(fields) == 12).otherwise(company))
+        .select(
+            "line_id",
+            F.get(fields, 0).alias("ticker"),
+            *[
+                nullify_markers(F.try_element_at(fields, F.lit(place))).alias(name)
+                for place, name in enumerate(schemas.STOCK_TEXT_COLUMNS, -4)
+            ],
+        )
+    )
+
+
 def price_file_report(feed: DataFrame) -> DataFrame:
     """Per ``prices_*`` file: data lines (not blank, not header), lines kept and dropped."""
     parsed = _parse_once(

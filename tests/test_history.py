@@ -26,6 +26,7 @@ NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
         (plans.yearly_risk_report, plans.YEARLY_RISK_REPORT_SQL),
         (plans.market_breadth, plans.MARKET_BREADTH_SQL),
         (plans.yearly_momentum_report, plans.YEARLY_MOMENTUM_REPORT_SQL),
+        (plans.closest_peers, plans.CLOSEST_PEERS_SQL),
     ],
 )
 def test_jobs_match_sql(spark, sf01, job, sql):

@@ -20,6 +20,7 @@ from stockyard.plans import industry as plans
         (plans.industry_ticker_report, plans.INDUSTRY_TICKER_REPORT_SQL),
         (plans.industry_sector_order_report, plans.INDUSTRY_SECTOR_ORDER_REPORT_SQL),
         (plans.industry_report_text, plans.INDUSTRY_REPORT_TEXT_SQL),
+        (plans.industry_daily_index, plans.INDUSTRY_DAILY_INDEX_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -82,3 +83,15 @@ def test_day_weighted_change(spark):
     prices, stocks = _frames(spark, {"T": [10.0, 20.0, 5.0, 8.0]})
     (r,) = industry.industry_ticker_report(prices, stocks).collect()
     assert r.peak_gain == 100.0 and r.industry_change == pytest.approx(7.5)
+
+
+def test_daily_index_ignores_entries_and_leaves(spark):
+    """Made-up closes: A doubles, B enters at any price and halves after A has left."""
+    days = [datetime.date(2011, 1, d) for d in range(3, 8)]
+    closes = [("A", 10.0, 0), ("A", 20.0, 1), ("A", 20.0, 2), ("B", 900.0, 2), ("B", 0.0, 3), ("B", 450.0, 4), ("C", 5.0, 0)]
+    prices = spark.createDataFrame([(t, None, c, None, None, None, None, days[d]) for t, c, d in closes], schemas.PRICES)
+    stocks = spark.createDataFrame([(t, "NYSE", None, "S", "I") for t in ("A", "B", "B")] + [("C", "NYSE", None, "S", "N/A")], schemas.STOCKS)
+    got = industry.industry_daily_index(prices.union(prices), stocks).orderBy("date")
+    want = [(days[0], 1, 100.0), (days[1], 1, 200.0), (days[2], 2, 200.0), (days[4], 1, 100.0)]
+    assert rows_of(got.drop("sector", "industry")) == want
+    assert industry.industry_daily_index(prices.limit(0), stocks).count() == 0
