@@ -163,6 +163,35 @@ def test_corrected_batch_leaves_no_rows_of_years_it_dropped(spark):
     assert days == [datetime.date(2002, 3, 4), datetime.date(2003, 3, 1)]
 
 
+def test_merged_batches_keep_reads_few_and_can_be_corrected(spark):
+    stocks = spark.createDataFrame([("A", "NYSE", "ONE", "S", "I")], schemas.STOCKS)
+
+    def rows(day, *closes):
+        dates = [datetime.date(2001, 1, day), datetime.date(2002, 1, day)]
+        return spark.createDataFrame([("A", None, c, None, c, c, 10, d) for c, d in zip(closes, dates)], schemas.PRICES)
+
+    store = YearPartitionedStore(spark, tempfile.mkdtemp(prefix="store-"), stocks, merge_after=3)
+
+    def figures():
+        days = {r.date: r.rows for r in store.daily_activity().collect()}
+        return {r.year: (r.percent_change, r.max_price) for r in store.yearly_stats().collect()}, days
+
+    for day in range(1, 6):
+        store.add_batch(rows(day, float(day), 5.0), str(day))
+        for parts in (store.bars, store.activity):
+            unmerged = parts._unmerged(parts._held([2001]), [2001])
+            assert unmerged.select("batch").distinct().count() == day % 3
+    stats, days = figures()
+    assert stats == {2001: (400.0, 5.0), 2002: (0.0, 5.0)}
+    assert len(days) == 10 and set(days.values()) == {1}
+    store.add_batch(rows(1, 2.0), "1")  # merged before; the new version has no row in 2002
+    stats, days = figures()
+    assert stats == {2001: (150.0, 5.0), 2002: (0.0, 5.0)}
+    assert len(days) == 9 and set(days.values()) == {1}
+    store.add_batch(rows(9, 9.0, 10.0), "late")
+    assert figures()[0] == {2001: (350.0, 9.0), 2002: (100.0, 10.0)}
+
+
 def _chunked_copy(spark, src, name, n):
     """Write ``name`` of ``src`` as ``n`` folders of Parquet files in arrival order, and
     return a glob naming them (a stream source that yields one folder per trigger)."""
