@@ -5,49 +5,50 @@ place in the shuffled order.  Shard and slot are plain arithmetic on that place,
 computed for any row number without looking at other rows, and shards differ by one row at most.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 12
 COPIES_AT_ONCE = 1 << 16
 ROUNDS = 4
-SIDES_TRIED = 4096
 
 
-def feistel_sides(rows: int) -> tuple[int, int]:
-    """Two numbers whose product is at least ``rows``, by as little as can be found: the
-    permutation works on pairs (left, right) below them."""
-    root = math.isqrt(max(rows - 1, 0)) + 1
-    sides = ((left, -(-max(rows, 1) // left)) for left in range(max(1, root - SIDES_TRIED), root + 1))
-    return min(sides, key=lambda side: side[0] * side[1])
+def feistel(value: Column, bits: int, seed: int) -> Column:
+    """A Feistel network: a permutation of all numbers of ``bits`` bits.  Each round changes one
+    half of the bits by a keyed hash of the other half."""
+    right_bits = bits // 2
+    left_mask, right_mask = (1 << (bits - right_bits)) - 1, (1 << right_bits) - 1
+    left, right = F.shiftright(value, right_bits), value.bitwiseAND(F.lit(right_mask))
+    for turn in range(ROUNDS):
+        if turn % 2:
+            right = right.bitwiseXOR(F.xxhash64(left, F.lit(seed + turn)).bitwiseAND(F.lit(right_mask)))
+        else:
+            left = left.bitwiseXOR(F.xxhash64(right, F.lit(seed + turn)).bitwiseAND(F.lit(left_mask)))
+    return F.shiftleft(left, right_bits).bitwiseOR(right)
 
 
 def permuted(number: Column, rows: int, seed: int) -> Column:
     """The place of a row number from 0 to ``rows`` - 1 in the shuffled order.
 
-    The permutation covers slightly more numbers than there are rows.  A number that lands
-    outside is permuted again until it is back inside (cycle walking); as no number outside
-    can come up twice on the way, as many steps as there are numbers outside always suffice.
+    The network permutes the numbers below the next power of two.  A number that lands at
+    ``rows`` or above goes through it again until it is back below (cycle walking), mostly after
+    one or two steps.  No number outside can come up twice on the way, so as many steps as there are
+    numbers outside always suffice.  They are taken in stretches that double in length, and
+    those after the way back aren't begun.
     """
-    left_side, right_side = feistel_sides(rows)
-
-    def once(value: Column) -> Column:
-        left, right = F.floor(value / right_side).cast("long"), value % right_side
-        for turn in range(ROUNDS):
-            if turn % 2:
-                right = (right + F.pmod(F.xxhash64(left, F.lit(seed + turn)), F.lit(right_side))) % right_side
-            else:
-                left = (left + F.pmod(F.xxhash64(right, F.lit(seed + turn)), F.lit(left_side))) % left_side
-        return left * right_side + right
-
-    place, outside = once(number), left_side * right_side - rows
-    if not outside:
+    bits = max(rows - 1, 0).bit_length()
+    place = feistel(number, bits, seed)
+    if rows in (0, 1 << bits):
         return place
-    steps = F.sequence(F.lit(1), F.lit(outside))
-    walked = F.aggregate(steps, place, lambda at, _: F.when(at < rows, at).otherwise(once(at)))
-    return F.when(place < rows, place).otherwise(walked)
+    stretches = F.array(*[F.lit(1 << k).cast("long") for k in range(bits)])
+
+    def step(at: Column, _: Column) -> Column:
+        return F.when(at < rows, at).otherwise(feistel(at, bits, seed))
+
+    def stretch(at: Column, length: Column) -> Column:
+        return F.when(at < rows, at).otherwise(F.aggregate(F.sequence(F.lit(1).cast("long"), length), at, step))
+
+    return F.when(place < rows, place).otherwise(F.aggregate(stretches, place, stretch))
 
 
 def numbered_rows(rows: DataFrame) -> DataFrame:

@@ -82,6 +82,19 @@ def test_permutation_is_one_to_one(spark):
         assert sorted(places) == list(range(rows))
 
 
+def test_numbers_outside_walk_back_through_the_network(spark):
+    for rows, bits in ((5, 3), (100, 7), (900, 10), (1024, 10)):
+        numbers = spark.range(1 << bits)
+        network = dict(numbers.select("id", sharding.feistel(F.col("id"), bits, 1)).collect())
+        assert sorted(network.values()) == list(range(1 << bits))
+        places = dict(numbers.where(F.col("id") < rows).select("id", sharding.permuted(F.col("id"), rows, 1)).collect())
+        for number, place in places.items():
+            at = network[number]
+            while at >= rows:
+                at = network[at]
+            assert place == at
+
+
 def test_shards_are_even_and_reproducible(spark, monkeypatch):
     monkeypatch.setattr(sharding, "COPIES_AT_ONCE", 8)
     rows = [(k, f"text {k}") for k in range(100)] + [(7, "copy")] * 50 + [(None, None)] * 3
