@@ -32,3 +32,10 @@ def test_industry_report_from_bounded_files(spark, sf001, merged_folder):
     assert_bounded(cleaning.read_merged_csv(spark, merged_folder))
     report = industry.industry_report_from_merged_file(spark, merged_folder)
     approx_equal_rows(rows_of(report), rows_of(industry.industry_yearly_report(spark, sf001).select(report.columns)))
+
+
+def test_round_trip_over_bounded_files(spark, sf001, small_files):
+    back = cleaning.merged_csv_round_trip(spark, sf001)
+    assert_bounded(back)
+    merged = prepare_merged(read_prices(spark, sf001), read_stocks(spark, sf001))
+    assert back.exceptAll(merged).count() == merged.exceptAll(back).count() == 0
