@@ -39,3 +39,9 @@ def test_round_trip_over_bounded_files(spark, sf001, small_files):
     assert_bounded(back)
     merged = prepare_merged(read_prices(spark, sf001), read_stocks(spark, sf001))
     assert back.exceptAll(merged).count() == merged.exceptAll(back).count() == 0
+
+
+def test_merged_table_shows_bounded_files(spark, sf001, small_files):
+    shown = cleaning.prepare_merged_dataset(spark, sf001, f"merged_{uuid.uuid4().hex[:8]}")
+    assert_bounded(shown)
+    assert shown.count() == prepare_merged(read_prices(spark, sf001), read_stocks(spark, sf001)).count()
