@@ -45,3 +45,11 @@ def test_merged_table_shows_bounded_files(spark, sf001, small_files):
     shown = cleaning.prepare_merged_dataset(spark, sf001, f"merged_{uuid.uuid4().hex[:8]}")
     assert_bounded(shown)
     assert shown.count() == prepare_merged(read_prices(spark, sf001), read_stocks(spark, sf001)).count()
+
+
+def test_published_merged_table_shows_bounded_files(spark, sf001, small_files):
+    database = f"reports_{uuid.uuid4().hex[:8]}"
+    counts = {r["report"]: r["row_count"] for r in publishing.publish_reports(spark, sf001, database).collect()}
+    shown = spark.table(f"{database}.prepare_merged_dataset")
+    assert_bounded(shown)
+    assert counts["prepare_merged_dataset"] == shown.count()
