@@ -53,3 +53,9 @@ def test_published_merged_table_shows_bounded_files(spark, sf001, small_files):
     shown = spark.table(f"{database}.prepare_merged_dataset")
     assert_bounded(shown)
     assert counts["prepare_merged_dataset"] == shown.count()
+
+
+def test_shared_trends_from_bounded_files(spark, sf001, merged_folder):
+    assert_bounded(cleaning.read_merged_csv(spark, merged_folder))
+    groups = trends.shared_trends_from_merged_file(spark, merged_folder)
+    approx_equal_rows(rows_of(groups), rows_of(trends.shared_trends_observed(spark, sf001).select(groups.columns)))
