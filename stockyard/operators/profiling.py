@@ -251,7 +251,8 @@ def exact_quantiles(counts: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
 def moments(counts: DataFrame) -> DataFrame:
     """Per column from (column_name, value, n): count, mean, sample standard deviation
     (null below two values), min and max.  The deviation uses the two-pass form: squared
-    distances from the mean, summed over distinct values."""
+    distances from the mean, summed over distinct values.  The means, one a column, are sent
+    to the counts, so that no task gets all values of a column."""
     first = counts.groupBy("column_name").agg(
         F.sum("n").alias("count"),
         (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
@@ -259,7 +260,7 @@ def moments(counts: DataFrame) -> DataFrame:
         F.max("value").alias("max"),
     )
     spread = (
-        counts.join(first.select("column_name", "mean"), "column_name")
+        counts.join(F.broadcast(first.select("column_name", "mean")), "column_name")
         .groupBy("column_name")
         .agg(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("m2"))
     )

@@ -4,6 +4,8 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
+
 from conftest import approx_equal_rows, duck, rows_of
 from stockyard import schemas
 from stockyard.operators import profiling, quality
@@ -81,6 +83,19 @@ def test_exact_quantiles_small(spark):
     assert r.mean == pytest.approx(3.6)
 
 
+def test_deviation_spreads_the_values_of_a_column(spark):
+    column = F.when(F.col("id") < 1000, "x").otherwise("y")
+    values = spark.range(2000).select(column.alias("column_name"), F.col("id").cast("double").alias("value"), F.lit(2).alias("n"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no size were known
+    try:
+        found = profiling.moments(values)
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert found.where("column_name = 'x'").first()["std"] == pytest.approx(math.sqrt(2 * sum((k - 499.5) ** 2 for k in range(1000)) / 1999))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_duplicate_count_nulls_equal(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("a", None), ("b", 1)], "k string, v int")
     (r,) = profiling.duplicate_count(df).collect()
