@@ -294,6 +294,9 @@ def test_refresh_reports_hold_tonights_lines(spark, tmp_path):
     refresh.refresh(spark, prices, stocks, lines, str(tmp_path / "out"))
     (stats,) = spark.read.parquet(str(tmp_path / "out" / "yearly_stock_stats")).collect()
     assert stats["percent_change"] == 50.0
+    merged = plans.read_merged_csv(spark, str(tmp_path / "out" / "merged_csv"))
+    assert sorted(r["close"] for r in merged.collect()) == [10.0, 15.0]
+    assert all(name.endswith(".csv.gz") for name in merged.inputFiles())
 
 
 def test_refresh_applies_corrected_prices_once(spark, tmp_path):
